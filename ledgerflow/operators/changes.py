@@ -47,8 +47,13 @@ EMPTY_OBJECT = r"^\s*\{\s*\}\s*$"
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per record identity; redelivered copies are exact repeats."""
-    return messages.dropDuplicates(RECORD_KEY)
+    """One row per record identity.
+
+    Landed rows that agree on (topic, partition, offset) are exact copies, so a
+    whole-row ``distinct`` removes them; it plans as a hash aggregation, where
+    keeping one arbitrary row per key would need a sort-based one.
+    """
+    return messages.distinct()
 
 
 def topic_records(messages: DataFrame, entity: str) -> DataFrame:

@@ -190,3 +190,36 @@ def test_ingest_stream_equals_model_and_restart_adds_nothing(spark, tables):
     got = sorted((r.kafka_partition, r.kafka_offset, r.id, r.quantity, r.price)
                  for r in streams.ingest_order_items(spark, d).collect())
     assert got == want
+
+
+def test_ingest_restart_neither_loses_nor_repeats(spark, tables):
+    """Stop after part of the topic, restart on the same checkpoint with the rest."""
+    from ledgerflow.streaming import ingest
+    from ledgerflow.streaming.runner import run_to_end
+    from ledgerflow.sinks.tables import read_batches
+    d = tables["odd"]
+    work = tempfile.mkdtemp(prefix="restart-", dir="/tmp")
+    src = os.path.join(work, "in")
+    os.makedirs(src)
+    all_rows = spark.read.parquet(os.path.join(d, "cdc_messages.parquet"))
+    # Split in arrival order, as a broker would deliver it.
+    first = all_rows.filter("kafka_ts < timestamp'2025-05-01 00:00:00'")
+    second = all_rows.filter("kafka_ts >= timestamp'2025-05-01 00:00:00'")
+    first.write.parquet(os.path.join(src, "part1"))
+
+    def run():
+        q = ingest.start_ingest(read_topic_stream(spark, src + "/*"), "order_items", f"{work}/table",
+                                f"{work}/dead", f"{work}/ck", once=True)
+        run_to_end(q)
+
+    run()
+    n1 = read_batches(spark, f"{work}/table").count()
+    run()
+    assert read_batches(spark, f"{work}/table").count() == n1
+    second.write.parquet(os.path.join(src, "part2"))
+    run()
+    got = sorted((r.kafka_partition, r.kafka_offset) for r in
+                 read_batches(spark, f"{work}/table").select("kafka_partition", "kafka_offset").collect())
+    rows = M.decoded(M.load(os.path.join(d, "cdc_messages.parquet")), ITEMS)
+    want = sorted((r["kafka_partition"], r["kafka_offset"]) for r in rows if not r["reason"])
+    assert got == want
