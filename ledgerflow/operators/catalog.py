@@ -70,11 +70,16 @@ def snapshot_events(current_products: DataFrame) -> DataFrame:
 ITEM_IMAGE = ["order_id", "product_id", "quantity", "price", "cost_price", "created_at", "updated_at"]
 
 
-def change_feed(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Net insert/update/delete events that turn snapshot ``old`` into ``new``."""
-    o = old.select("id", F.struct(*ITEM_IMAGE).alias("before"))
-    n = new.select("id", F.struct(*ITEM_IMAGE).alias("after"))
-    both = o.join(n, "id", "full_outer")
+def change_feed(snapshots: DataFrame) -> DataFrame:
+    """Net insert/update/delete events that turn the ``old`` snapshot into ``new``.
+
+    ``snapshots`` holds per id the ``old`` and ``new`` rows (NULL when absent),
+    as ``versions.snapshots_at`` computes them in a single aggregation.
+    """
+    def image(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.struct(*[F.col(f"{name}.{c}").alias(c) for c in ITEM_IMAGE]))
+
+    both = snapshots.select("id", image("old").alias("before"), image("new").alias("after"))
     op = (F.when(F.col("before").isNull(), F.lit("c"))
           .when(F.col("after").isNull(), F.lit("d"))
           .when(~F.col("before").eqNullSafe(F.col("after")), F.lit("u")))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.versions import ambiguous_keys
 
 # Values the order status ENUM accepts, exactly (case and spaces matter).
 ORDER_STATUSES = ["pending", "completed", "canceled"]
@@ -32,19 +31,14 @@ def _money_out_of_range(c: str) -> Column:
     return F.coalesce(F.abs(F.col(c)) >= F.lit(MONEY_LIMIT), F.lit(False))
 
 
-def _flag_ambiguous(current: DataFrame, versions: DataFrame) -> DataFrame:
-    amb = ambiguous_keys(versions).withColumn("_ambiguous", F.lit(True))
-    return current.join(amb, "id", "left").withColumn(
-        "_ambiguous", F.coalesce(F.col("_ambiguous"), F.lit(False)))
-
-
 def _broken(df: DataFrame, rules: list[tuple[str, Column]], cols: list[str]) -> DataFrame:
     out = df.withColumn("violations", violations(rules))
     return out.filter(F.size("violations") > 0).select(*cols, "violations")
 
 
-def order_violations(current_orders: DataFrame, order_versions: DataFrame) -> DataFrame:
-    df = _flag_ambiguous(current_orders, order_versions)
+def order_violations(df: DataFrame) -> DataFrame:
+    """Broken rules per current row; ``df`` carries ``_ambiguous`` from
+    ``latest_with_ambiguity``."""
     rules = [
         ("null_customer_name", F.col("customer_name").isNull()),
         ("long_customer_name", F.coalesce(F.char_length("customer_name") > MAX_NAME_CHARS, F.lit(False))),
@@ -55,8 +49,9 @@ def order_violations(current_orders: DataFrame, order_versions: DataFrame) -> Da
     return _broken(df, rules, ["id", "customer_name", "status", "total_amount"])
 
 
-def item_violations(current_items: DataFrame, item_versions: DataFrame) -> DataFrame:
-    df = _flag_ambiguous(current_items, item_versions)
+def item_violations(df: DataFrame) -> DataFrame:
+    """Broken rules per current row; ``df`` carries ``_ambiguous`` from
+    ``latest_with_ambiguity``."""
     rules = [
         ("bad_quantity", F.coalesce((F.col("quantity") < 0) | (F.col("quantity") > MAX_QUANTITY),
                                     F.lit(False))),
@@ -67,8 +62,9 @@ def item_violations(current_items: DataFrame, item_versions: DataFrame) -> DataF
     return _broken(df, rules, ["id", "quantity", "price", "cost_price"])
 
 
-def product_violations(current_products: DataFrame, product_versions: DataFrame) -> DataFrame:
-    df = _flag_ambiguous(current_products, product_versions)
+def product_violations(df: DataFrame) -> DataFrame:
+    """Broken rules per current row; ``df`` carries ``_ambiguous`` from
+    ``latest_with_ambiguity``."""
     rules = [
         ("null_name", F.col("name").isNull()),
         ("long_name", F.coalesce(F.char_length("name") > MAX_NAME_CHARS, F.lit(False))),

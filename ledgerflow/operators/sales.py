@@ -129,12 +129,18 @@ def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame
     )
 
 
-def reversed_completions(order_versions: DataFrame, current_orders: DataFrame) -> DataFrame:
-    """Orders completed at some point whose current status is not 'completed'."""
-    first_done = (order_versions.filter(F.col("status") == F.lit(COMPLETED))
-                  .groupBy("id").agg(F.min("updated_at").alias("first_completed_at")))
-    now = current_orders.filter(F.col("status") != F.lit(COMPLETED)).select(
-        "id", F.col("status").alias("current_status"),
-        F.col("updated_at").alias("current_updated_at"))
-    return now.join(first_done, "id", "inner").select(
-        "id", "current_status", "first_completed_at", "current_updated_at")
+def reversed_completions(order_versions: DataFrame) -> DataFrame:
+    """Orders completed at some point whose current status is not 'completed'.
+
+    One aggregation per order id gives both the current version and the first
+    completion time, so the version table is shuffled once.
+    """
+    from ledgerflow.operators.versions import ORDER_TIE_BREAK, VERSION_ORDER
+    order = VERSION_ORDER + ORDER_TIE_BREAK
+    per_id = order_versions.groupBy("id").agg(
+        F.max(F.struct(*[F.col(c) for c in order])).alias("_cur"),
+        F.min(F.when(F.col("status") == F.lit(COMPLETED), F.col("updated_at"))).alias("first_completed_at"))
+    reversed_ = per_id.filter(F.col("first_completed_at").isNotNull()
+                              & (F.col("_cur.status") != F.lit(COMPLETED)))
+    return reversed_.select("id", F.col("_cur.status").alias("current_status"), "first_completed_at",
+                            F.col("_cur.updated_at").alias("current_updated_at"))

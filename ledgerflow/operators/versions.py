@@ -53,16 +53,62 @@ def versions_as_of(versions: DataFrame, at: Column) -> DataFrame:
     return versions.filter(F.col("updated_at") <= at)
 
 
-def ambiguous_keys(versions: DataFrame, key: str = "id") -> DataFrame:
-    """Keys whose latest (updated_at, kafka_timestamp) is shared by two or more
-    different rows. Exact repeats of one row do not count.
+def latest_with_ambiguity(versions: DataFrame, order: list[str], key: str = "id") -> DataFrame:
+    """Current version per key plus ``_ambiguous``: whether two or more different
+    rows share the key's latest (updated_at, kafka_timestamp).
 
-    Two chained aggregations and no self-join: distinct rows per
-    (key, updated_at, kafka_timestamp), then the count at each key's latest stamp.
+    One shuffle: the versions are hash-partitioned on the key once, and the
+    de-duplication, the per-stamp aggregation and the per-key choice all reuse
+    that partitioning.
     """
-    rest = [c for c in versions.columns if c not in (key, "updated_at", "kafka_timestamp")]
-    per_stamp = (versions.groupBy(key, "updated_at", "kafka_timestamp")
-                 .agg(F.count_distinct(F.struct(*rest)).alias("_n")))
-    top = per_stamp.groupBy(key).agg(
-        F.max_by("_n", F.struct("updated_at", "kafka_timestamp")).alias("_n"))
-    return top.filter(F.col("_n") >= 2).select(key)
+    cols = versions.columns
+    stamp = order[:2]
+    tie = order[2:]
+    rest = [c for c in cols if c != key and c not in order]
+    rows = versions.repartition(key).distinct()
+    per_stamp = rows.groupBy(key, *stamp).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.struct(*[F.col(c).alias(f"t{i}") for i, c in enumerate(tie)],
+                       *[F.col(c) for c in rest])).alias("_row"))
+    best = per_stamp.groupBy(key).agg(F.max_by(
+        F.struct(*[F.col(c) for c in stamp], "_n", "_row"),
+        F.struct(*[F.col(c) for c in stamp])).alias("_b"))
+    picked = {c: (F.col(f"_b.{c}") if c in stamp else
+                  F.col(f"_b._row.t{tie.index(c)}") if c in tie else F.col(f"_b._row.{c}"))
+              for c in cols if c != key}
+    return best.select(*[F.col(key) if c == key else picked[c].alias(c) for c in cols],
+                       (F.col("_b._n") >= 2).alias("_ambiguous"))
+
+
+def latest_items_checked(item_versions: DataFrame) -> DataFrame:
+    return latest_with_ambiguity(item_versions, VERSION_ORDER + ITEM_TIE_BREAK)
+
+
+def latest_orders_checked(order_versions: DataFrame) -> DataFrame:
+    return latest_with_ambiguity(order_versions, VERSION_ORDER + ORDER_TIE_BREAK)
+
+
+def latest_products_checked(product_versions: DataFrame) -> DataFrame:
+    return latest_with_ambiguity(product_versions, VERSION_ORDER + PRODUCT_TIE_BREAK)
+
+
+def snapshots_at(versions: DataFrame, order: list[str], t1: Column, t2: Column,
+                 key: str = "id") -> DataFrame:
+    """Each key's current version as of ``t1`` and as of ``t2``, in one aggregation.
+
+    Returns ``key``, ``old`` and ``new`` (structs of the remaining columns,
+    NULL where the key had no version yet).
+    """
+    cols = [c for c in versions.columns if c != key]
+    ranked = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+                      *[F.col(c) for c in cols if c not in order])
+    agg = versions.groupBy(key).agg(
+        F.max(F.when(F.col("updated_at") <= t1, ranked)).alias("_old"),
+        F.max(F.when(F.col("updated_at") <= t2, ranked)).alias("_new"))
+
+    def unpack(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.struct(*[
+            (F.col(f"{name}.o{order.index(c)}") if c in order else F.col(f"{name}.{c}")).alias(c)
+            for c in cols]))
+
+    return agg.select(key, unpack("_old").alias("old"), unpack("_new").alias("new"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import as_instant
 from ledgerflow.operators import catalog
-from ledgerflow.operators.versions import latest_items, latest_products, versions_as_of
+from ledgerflow.operators.versions import (ITEM_TIE_BREAK, VERSION_ORDER, latest_products,
+                                           snapshots_at)
 from ledgerflow.sources.tables import read_table
 
 DEFAULT_FEED_SPAN = dt.timedelta(days=7)
@@ -41,6 +42,5 @@ def cdc_change_feed(spark: SparkSession, tables_dir: str, t1: dt.datetime | str
         t2_col = as_instant(t2)
         default_t1 = t2_col - F.expr("INTERVAL 7 DAYS")
     t1_col = as_instant(t1) if t1 is not None else default_t1
-    old = latest_items(versions_as_of(versions, t1_col))
-    new = latest_items(versions_as_of(versions, t2_col))
-    return catalog.change_feed(old, new)
+    order = VERSION_ORDER + ITEM_TIE_BREAK
+    return catalog.change_feed(snapshots_at(versions, order, t1_col, t2_col))

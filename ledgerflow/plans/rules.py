@@ -5,23 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import rules as ops
-from ledgerflow.operators.versions import latest_items, latest_orders, latest_products
+from ledgerflow.operators.versions import (latest_items, latest_items_checked,
+                                           latest_orders_checked, latest_products_checked)
 from ledgerflow.sources.tables import read_table
 
 
 def check_order_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    versions = read_table(spark, tables_dir, "order_versions")
-    return ops.order_violations(latest_orders(versions), versions)
+    return ops.order_violations(latest_orders_checked(read_table(spark, tables_dir, "order_versions")))
 
 
 def check_item_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    versions = read_table(spark, tables_dir, "item_versions")
-    return ops.item_violations(latest_items(versions), versions)
+    return ops.item_violations(latest_items_checked(read_table(spark, tables_dir, "item_versions")))
 
 
 def check_product_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    versions = read_table(spark, tables_dir, "product_versions")
-    return ops.product_violations(latest_products(versions), versions)
+    return ops.product_violations(
+        latest_products_checked(read_table(spark, tables_dir, "product_versions")))
 
 
 def find_orphan_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from ledgerflow.sinks.tables import read_batches
 from ledgerflow.sources.tables import read_table, table_path
 from ledgerflow.sources.topics import read_topic_stream
 from ledgerflow.streaming import daily as daily_stream
-from ledgerflow.streaming import dedup, ingest, state, windows
+from ledgerflow.streaming import dedup, ingest, pipelines, state, windows
 from ledgerflow.streaming.runner import run_to_end, start
 
 INGEST_DDL = {
@@ -87,16 +87,10 @@ def _batch_counted(spark: SparkSession, tables_dir: str, first_only: bool) -> Da
 
 def _hourly(spark: SparkSession, tables_dir: str, keys: list[str], first_only: bool) -> DataFrame:
     run = run_folder(spark, "hourly")
+    grouping = {(): "shop", ("order_id",): "order", ("product_id",): "product"}[tuple(keys)]
     stream = read_topic_stream(spark, topic_file(tables_dir))
-    decoded = ch.decode(ch.topic_records(stream, "order_items"), "order_items")
-    if first_only:
-        counted = windows.watermarked(dedup.first_arrivals(dedup.candidates(decoded)),
-                                      drop_copies=False)
-    else:
-        counted = windows.watermarked(windows.counted_records(decoded))
-    figures = windows.hourly_figures(counted, keys)
-    writer = figures.writeStream.format("parquet").outputMode("append")
-    query = start(writer, f"{run}/checkpoint", once=True, path=f"{run}/hourly")
+    query = pipelines.start_hourly(stream, grouping, f"{run}/hourly", f"{run}/checkpoint",
+                                   first_only=first_only, once=True)
     run_to_end(query)
     ddl = HOURLY_DDL.format(keys="".join(f"{k} long, " for k in keys))
     emitted = spark.read.schema(ddl).parquet(f"{run}/hourly")
@@ -143,14 +137,9 @@ def dedup_item_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First arrival per item id, kept forever; rejected records to dead letters."""
     run = run_folder(spark, "dedup-ingest")
     stream = read_topic_stream(spark, topic_file(tables_dir))
-    decoded = ch.decode(ch.topic_records(stream, "order_items"), "order_items")
-    kept = dedup.first_arrivals(dedup.candidates(decoded))
-    q1 = start(kept.writeStream.format("parquet").outputMode("append"), f"{run}/checkpoint-kept",
-               once=True, path=f"{run}/items")
-    q2 = start(ch.rejected(decoded).writeStream.format("parquet").outputMode("append"),
-               f"{run}/checkpoint-dead", once=True, path=f"{run}/dead_letters")
-    run_to_end(q1)
-    run_to_end(q2)
+    for query in pipelines.start_dedup_ingest(stream, f"{run}/items", f"{run}/dead_letters",
+                                              f"{run}/checkpoint", once=True):
+        run_to_end(query)
     return spark.read.schema(dedup.KEPT_SCHEMA).parquet(f"{run}/items")
 
 
