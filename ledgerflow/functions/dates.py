@@ -49,3 +49,8 @@ def lookback_start(as_of: dt.date, lookback_days: int | None) -> Column | None:
         return None
     start = as_of - dt.timedelta(days=int(lookback_days))
     return utc_midnight(F.lit(start))
+
+
+def epoch_millis(ts: Column) -> Column:
+    """An instant as epoch milliseconds (event time as a number)."""
+    return F.unix_millis(ts)

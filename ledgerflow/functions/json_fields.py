@@ -84,3 +84,39 @@ def money(v: Column, path: str, envelope: Column) -> Column:
         .when(k == "STRING", truncate_money(F.trim(t).try_cast(WIDE)))
     )
     return F.coalesce(decoded, F.lit(0).cast("decimal(15,2)"))
+
+
+def is_number_kind(k: Column) -> Column:
+    return F.coalesce(F.startswith(k, F.lit("DECIMAL")) | k.isin(*NUMBER_PREFIXES), F.lit(False))
+
+
+def integer_from(k: Column, t: Column) -> Column:
+    """BIGINT from a value's kind and text; NULL unless an integer or digit string."""
+    ok = F.coalesce(k.isin(INT_KINDS) | ((k == "STRING") & t.rlike(DIGITS)), F.lit(False))
+    return F.when(ok, t.try_cast("long"))
+
+
+def count_from(k: Column, t: Column) -> Column:
+    n = integer_from(k, t)
+    return F.when(n >= 0, n).otherwise(F.lit(0).cast("long"))
+
+
+def money_from(k: Column, t: Column, envelope: Column) -> Column:
+    """Money from a value's kind and text (see ``money``)."""
+    decoded = (
+        F.when(is_number_kind(k), truncate_money(t.try_cast(WIDE)))
+        .when((k == "STRING") & envelope & t.rlike(BASE64), money_from_base64(t))
+        .when(k == "STRING", truncate_money(F.trim(t).try_cast(WIDE)))
+    )
+    return F.coalesce(decoded, F.lit(0).cast("decimal(15,2)"))
+
+
+def record_map(text_col: Column) -> Column:
+    """A whole JSON object as ``map<string,string>`` without a schema: nested
+    values come back as their JSON text; NULL for text that is not an object."""
+    return F.from_json(text_col, "map<string,string>")
+
+
+def record_keys(text_col: Column) -> Column:
+    """The keys of a JSON object, in order; NULL when it is not one."""
+    return F.json_object_keys(text_col)

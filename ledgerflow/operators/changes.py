@@ -86,24 +86,47 @@ def with_image(messages: DataFrame) -> DataFrame:
     )
 
 
-def field_value(field: str, img: Column, env: Column) -> Column:
+NEEDS_KIND = {"key", "count", "money"}
+
+
+def field_parts(fields: list[str], img: Column, presence: bool = False) -> list[Column]:
+    """Per field, the value's type name and text, read once from the row image.
+
+    Later projections type these columns; keeping the variant reads in their
+    own projection means each is evaluated once per record and the generated
+    code for the typing step stays small.
+    """
+    parts = []
+    for f in fields:
+        path = f"$.{f}"
+        if FIELD_KINDS[f] in NEEDS_KIND:
+            parts.append(J.kind(img, path).alias(f"_k_{f}"))
+        parts.append(J.text(img, path).alias(f"_s_{f}"))
+        if presence:
+            parts.append(J.node(img, path).isNotNull().alias(f"_p_{f}"))
+            parts.append(F.is_variant_null(J.node(img, path)).alias(f"_n_{f}"))
+    return parts
+
+
+def field_value(field: str, env: Column) -> Column:
+    """The typed value of ``field`` from its extracted parts."""
     k = FIELD_KINDS[field]
-    path = f"$.{field}"
+    t = F.col(f"_s_{field}")
     if k == "key":
-        return J.integer(img, path)
+        return J.integer_from(F.col(f"_k_{field}"), t)
     if k == "count":
-        return J.count_or_zero(img, path)
+        return J.count_from(F.col(f"_k_{field}"), t)
     if k == "money":
-        return J.money(img, path, env)
+        return J.money_from(F.col(f"_k_{field}"), t, env)
     if k == "text":
-        return J.text_or_empty(img, path)
-    return parse_change_time(J.text(img, path))
+        return F.coalesce(t, F.lit(""))
+    return parse_change_time(t)
 
 
-def reject_reason(img: Column, obj: Column, created: Column, updated: Column) -> Column:
+def reject_reason(obj: Column, rid: Column, created: Column, updated: Column) -> Column:
     """First failing rule, or NULL for an accepted record."""
     return (F.when(~obj, F.lit("malformed_json"))
-            .when(J.integer(img, "$.id").isNull(), F.lit("bad_id"))
+            .when(rid.isNull(), F.lit("bad_id"))
             .when(created.isNull() | updated.isNull(), F.lit("bad_timestamp")))
 
 
@@ -116,23 +139,22 @@ def decode(messages: DataFrame, entity: str, item_defaults: Column | None = None
     instead: an absent quantity is 1 (JSON null stays NULL) and absent times
     take that timestamp.
     """
-    df = with_image(messages).filter(~F.col("_skip"))
-    img, env = F.col("_img"), F.col("_env")
     fields = ENTITY_FIELDS[entity]
-    values = {f: field_value(f, img, env) for f in fields}
+    df = with_image(messages).filter(~F.col("_skip"))
+    staged = df.select(*messages.columns, "op", "_env", "_object",
+                       *field_parts(fields, F.col("_img"), presence=item_defaults is not None))
+    env = F.col("_env")
+    values = {f: field_value(f, env) for f in fields}
     if item_defaults is not None:
         for t in ("created_at", "updated_at"):
-            values[t] = F.when(J.node(img, f"$.{t}").isNull(), item_defaults).otherwise(values[t])
+            values[t] = F.when(~F.col(f"_p_{t}"), item_defaults).otherwise(values[t])
         if "quantity" in values:
-            q = J.node(img, "$.quantity")
-            values["quantity"] = (F.when(q.isNull(), F.lit(1).cast("long"))
-                                  .when(F.is_variant_null(q), F.lit(None).cast("long"))
+            values["quantity"] = (F.when(~F.col("_p_quantity"), F.lit(1).cast("long"))
+                                  .when(F.col("_n_quantity"), F.lit(None).cast("long"))
                                   .otherwise(values["quantity"]))
-    typed = df.select(
-        *[c for c in messages.columns], "op", "_img", "_object",
-        *[values[f].alias(f) for f in fields])
-    reason = reject_reason(F.col("_img"), F.col("_object"), F.col("created_at"), F.col("updated_at"))
-    return typed.withColumn("reason", reason).drop("_img", "_object")
+    typed = staged.select(*messages.columns, "op", "_object", *[values[f].alias(f) for f in fields])
+    reason = reject_reason(F.col("_object"), F.col("id"), F.col("created_at"), F.col("updated_at"))
+    return typed.withColumn("reason", reason).drop("_object")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -150,12 +172,15 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     Only the id and the two times decide rejection, so the other fields are
     never decoded here.
     """
+    checked = ["id", "created_at", "updated_at"]
     df = with_image(distinct_records(messages)).filter(~F.col("_skip"))
-    img = F.col("_img")
-    created = parse_change_time(J.text(img, "$.created_at"))
-    updated = parse_change_time(J.text(img, "$.updated_at"))
-    out = df.select("topic", "kafka_partition", "kafka_offset", "payload",
-                    reject_reason(img, F.col("_object"), created, updated).alias("reason"))
+    staged = df.select("topic", "kafka_partition", "kafka_offset", "payload", "_object",
+                       *field_parts(checked, F.col("_img")))
+    env = F.lit(False)
+    out = staged.select("topic", "kafka_partition", "kafka_offset", "payload",
+                        reject_reason(F.col("_object"), field_value("id", env),
+                                      field_value("created_at", env),
+                                      field_value("updated_at", env)).alias("reason"))
     return out.filter(F.col("reason").isNotNull())
 
 

@@ -48,9 +48,14 @@ def topic_file(tables_dir: str) -> str:
     return table_path(tables_dir, "cdc_messages")
 
 
+def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed topic as a stream."""
+    return read_topic_stream(spark, topic_file(tables_dir))
+
+
 def _ingest(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     run = run_folder(spark, f"ingest-{entity}")
-    stream = read_topic_stream(spark, topic_file(tables_dir))
+    stream = topic_stream(spark, tables_dir)
     query = ingest.start_ingest(stream, entity, f"{run}/table", f"{run}/dead_letters",
                                 f"{run}/checkpoint", once=True)
     run_to_end(query)
@@ -88,7 +93,7 @@ def _batch_counted(spark: SparkSession, tables_dir: str, first_only: bool) -> Da
 def _hourly(spark: SparkSession, tables_dir: str, keys: list[str], first_only: bool) -> DataFrame:
     run = run_folder(spark, "hourly")
     grouping = {(): "shop", ("order_id",): "order", ("product_id",): "product"}[tuple(keys)]
-    stream = read_topic_stream(spark, topic_file(tables_dir))
+    stream = topic_stream(spark, tables_dir)
     query = pipelines.start_hourly(stream, grouping, f"{run}/hourly", f"{run}/checkpoint",
                                    first_only=first_only, once=True)
     run_to_end(query)
@@ -136,7 +141,7 @@ def late_item_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_item_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First arrival per item id, kept forever; rejected records to dead letters."""
     run = run_folder(spark, "dedup-ingest")
-    stream = read_topic_stream(spark, topic_file(tables_dir))
+    stream = topic_stream(spark, tables_dir)
     for query in pipelines.start_dedup_ingest(stream, f"{run}/items", f"{run}/dead_letters",
                                               f"{run}/checkpoint", once=True):
         run_to_end(query)
@@ -150,7 +155,7 @@ def dead_letters_of(spark: SparkSession, run: str) -> DataFrame:
 def dedup_items_within_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeats of an item id dropped within the 10-second bound (bounded state)."""
     run = run_folder(spark, "dedup-watermark")
-    stream = read_topic_stream(spark, topic_file(tables_dir))
+    stream = topic_stream(spark, tables_dir)
     decoded = ch.decode(ch.topic_records(stream, "order_items"), "order_items")
     kept = dedup.within_watermark(dedup.candidates(decoded))
     query = start(kept.writeStream.format("parquet").outputMode("append"), f"{run}/checkpoint",
@@ -162,7 +167,7 @@ def dedup_items_within_watermark(spark: SparkSession, tables_dir: str) -> DataFr
 def upsert_order_items_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "item-state")
     root = f"{run}/state"
-    stream = ch.topic_records(read_topic_stream(spark, topic_file(tables_dir)), "order_items")
+    stream = ch.topic_records(topic_stream(spark, tables_dir), "order_items")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         state.upsert_batch(batch, batch_id, "order_items", root)
@@ -174,7 +179,7 @@ def upsert_order_items_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "daily-stream")
-    stream = read_topic_stream(spark, topic_file(tables_dir))
+    stream = topic_stream(spark, tables_dir)
     query = daily_stream.start_daily_sales(stream, f"{run}/state", f"{run}/checkpoint", once=True)
     run_to_end(query)
     return daily_stream.read_daily(spark, f"{run}/state")

@@ -13,7 +13,7 @@ from ledgerflow.operators import catalog
 from ledgerflow.operators import changes as ch
 from ledgerflow.operators.versions import latest_products
 from ledgerflow.schemas import ITEM_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, spread
 
 # Tables captured by default, as db.table, and the prefix of their topics.
 DEFAULT_ALLOW = ["shop.products", "shop.orders", "shop.order_items"]
@@ -28,8 +28,7 @@ def accepted_records(spark: SparkSession, tables_dir: str, entity: str,
                      distinct: bool = False) -> DataFrame:
     """Accepted, decoded records of one topic (copies kept unless ``distinct``)."""
     recs = ch.topic_records(messages(spark, tables_dir), entity)
-    if distinct:
-        recs = ch.distinct_records(recs)
+    recs = ch.distinct_records(recs) if distinct else spread(recs)
     return ch.accepted(ch.decode(recs, entity))
 
 

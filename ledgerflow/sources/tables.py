@@ -18,3 +18,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition a scan that yields fewer splits than the cluster has cores.
+
+    A landed file with a single row group is read by one task; decoding its
+    records is CPU-bound, so it is spread first. Scans of many files already
+    have enough splits and pass through without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str,
+                    lower: int, upper: int, num_partitions: int,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read an operational table over JDBC in ``num_partitions`` parallel key ranges."""
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                           upperBound=upper, numPartitions=num_partitions,
+                           properties=properties or {})

@@ -24,18 +24,24 @@ def _kafka_columns(df: DataFrame) -> DataFrame:
 
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                       topics: list[str] | None = None, options: dict[str, str] | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      min_partitions: int | None = None) -> DataFrame:
     """A streaming DataFrame of landed records.
 
     For ``fmt='kafka'``, ``source`` is the bootstrap servers and ``topics`` the
     subscription; the first start reads from the latest offsets and the
     checkpoint decides every later start. For file formats ``source`` is a
     folder or a single file of landed records.
+
+    ``min_partitions`` spreads each micro-batch over at least that many tasks:
+    Kafka splits offset ranges, file sources repartition round-robin.
     """
     opts = dict(options or {})
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", source)
                   .option("subscribe", ",".join(topics or [])).option("startingOffsets", "latest"))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         for k, v in opts.items():
             reader = reader.option(k, v)
         return _kafka_columns(reader.load())
@@ -49,6 +55,26 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     for k, v in opts.items():
         reader = reader.option(k, v)
     df = reader.load(path)
+    if min_partitions:
+        df = df.repartition(min_partitions)
     if topics:
         df = df.filter(F.col("topic").isin(topics))
     return df
+
+
+def from_offsets(records: DataFrame, start: dict[int, int]) -> DataFrame:
+    """Skip the backlog of a landed topic: keep records at or after each
+    partition's start offset (partitions not listed are skipped entirely)."""
+    if not start:
+        return records.limit(0)
+    cond = None
+    for partition, offset in sorted(start.items()):
+        c = (F.col("kafka_partition") == F.lit(int(partition))) & (F.col("kafka_offset") >= F.lit(int(offset)))
+        cond = c if cond is None else cond | c
+    return records.filter(cond)
+
+
+def latest_offsets(records: DataFrame) -> DataFrame:
+    """Per partition, the next offset after the newest landed record (where a
+    consumer that skips the backlog starts)."""
+    return records.groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("start_offset"))

@@ -56,3 +56,24 @@ def test_refresh_entry_point(spark, tables):
     assert stored >= len(old)
     again = refresh_daily_sales(spark, tables["odd"], root, as_of=as_of)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
+
+
+def test_seed_insert_fills_defaults_and_ids(spark):
+    from decimal import Decimal
+    from ledgerflow.schemas import ORDER_VERSIONS
+    from ledgerflow.sinks.seed import insert_rows
+    now = dt.datetime(2025, 6, 1, 10, 0, 0)
+    existing = spark.createDataFrame([], ORDER_VERSIONS).drop("kafka_timestamp")
+    # Made-up customers for the test.
+    rows = [{"customer_name": "John Doe", "status": "completed", "total_amount": Decimal("59.98")},
+            {"customer_name": "Jane Smith", "total_amount": Decimal("29.99")}]
+    out = insert_rows(spark, "orders", rows, existing, now=now).orderBy("id").collect()
+    assert [(r.id, r.status, r.created_at) for r in out] == [(1, "completed", now), (2, "pending", now)]
+
+
+def test_offsets_skip_the_backlog(spark, tables):
+    from ledgerflow.sources.topics import from_offsets, latest_offsets
+    recs = spark.read.parquet(os.path.join(tables["odd"], "cdc_messages.parquet"))
+    start = {r.kafka_partition: r.start_offset for r in latest_offsets(recs).collect()}
+    assert from_offsets(recs, start).count() == 0
+    assert from_offsets(recs, {p: 0 for p in start}).count() == recs.count()
