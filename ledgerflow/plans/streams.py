@@ -90,17 +90,23 @@ def _batch_counted(spark: SparkSession, tables_dir: str, first_only: bool) -> Da
     return windows.counted_records(decoded)
 
 
-def _hourly(spark: SparkSession, tables_dir: str, keys: list[str], first_only: bool) -> DataFrame:
-    run = run_folder(spark, "hourly")
+def run_hourly(spark: SparkSession, stream: DataFrame, records: DataFrame, keys: list[str],
+               first_only: bool, max_batches_note: str = "hourly") -> DataFrame:
+    """Run the hourly stream to the end of its input, then close the open windows.
+
+    ``records`` are the counted records of the same input as a batch
+    DataFrame; windows that end after the final watermark are computed from
+    them, the rest come from what the stream appended.
+    """
+    run = run_folder(spark, max_batches_note)
     grouping = {(): "shop", ("order_id",): "order", ("product_id",): "product"}[tuple(keys)]
-    stream = topic_stream(spark, tables_dir)
     query = pipelines.start_hourly(stream, grouping, f"{run}/hourly", f"{run}/checkpoint",
                                    first_only=first_only, once=True)
     run_to_end(query)
     ddl = HOURLY_DDL.format(keys="".join(f"{k} long, " for k in keys))
     emitted = spark.read.schema(ddl).parquet(f"{run}/hourly")
-    rest = _batch_counted(spark, tables_dir, first_only)
     mark = _last_watermark(query)
+    rest = records
     if mark:
         rest = rest.filter(F.col("created_at") > F.to_timestamp(F.lit(mark)) - F.expr("INTERVAL 1 HOUR"))
     open_windows = windows.hourly_figures(rest, keys).join(
@@ -108,6 +114,11 @@ def _hourly(spark: SparkSession, tables_dir: str, keys: list[str], first_only: b
     return emitted.unionByName(open_windows.select(*emitted.columns))
 
 
+def _hourly(spark: SparkSession, tables_dir: str, keys: list[str], first_only: bool) -> DataFrame:
+    return run_hourly(spark, topic_stream(spark, tables_dir),
+                      _batch_counted(spark, tables_dir, first_only), keys, first_only)
+
+
 def hourly_order_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _hourly(spark, tables_dir, ["order_id"], first_only=False)
 

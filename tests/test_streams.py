@@ -11,11 +11,11 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import changes as ch
 from ledgerflow.plans import streams, topics
-from ledgerflow.plans.sales import current_state
 from ledgerflow.operators import sales as sales_ops
 from ledgerflow.schemas import CDC_MESSAGES
 from ledgerflow.sources.topics import read_topic_stream
@@ -223,3 +223,56 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, tables):
     rows = M.decoded(M.load(os.path.join(d, "cdc_messages.parquet")), ITEMS)
     want = sorted((r["kafka_partition"], r["kafka_offset"]) for r in rows if not r["reason"])
     assert got == want
+
+
+def test_hourly_bounds_when_fed_in_arrival_order(spark, tables):
+    """Many micro-batches in arrival order: each figure lies between its value
+    over on-time records and over all records (late ones may be dropped)."""
+    d = tables["sf0.01"]
+    work = tempfile.mkdtemp(prefix="chunks-", dir="/tmp")
+    src = os.path.join(work, "in")
+    import time
+    landed = spark.read.parquet(os.path.join(d, "cdc_messages.parquet"))
+    qs = ",".join(str(i / 12) for i in range(1, 12))
+    bounds = landed.selectExpr(
+        f"percentile_disc(array({qs})) within group (order by unix_micros(kafka_ts)) as q").first()[0]
+    edges = [None, *bounds, None]
+    for i in range(12):
+        part = landed
+        if edges[i] is not None:
+            part = part.filter(F.unix_micros("kafka_ts") >= F.lit(edges[i]))
+        if edges[i + 1] is not None:
+            part = part.filter(F.unix_micros("kafka_ts") < F.lit(edges[i + 1]))
+        part.coalesce(1).write.mode("append").parquet(src)  # one file per chunk, in order
+        time.sleep(1.1)
+    stream = read_topic_stream(spark, src, max_files_per_trigger=1)
+    recs = ch.distinct_records(ch.topic_records(spark.read.parquet(src), "order_items"))
+    counted = windows.counted_records(ch.decode(recs, "order_items"))
+    out = streams.run_hourly(spark, stream, counted, ["order_id"], False)
+    got = {(r.window_start, r.order_id): r.total_items_sold for r in out.collect()}
+
+    model = counted_model(tables, "sf0.01")
+    late = set()
+    top = None
+    by_ts = defaultdict(list)
+    for r in model:
+        by_ts[r["kafka_ts"]].append(r)
+    for ts in sorted(by_ts):
+        group = by_ts[ts]
+        for r in group:
+            if top is not None and r["created_at"] <= top - dt.timedelta(seconds=10):
+                late.add((r["kafka_partition"], r["kafka_offset"]))
+        m = max(r["created_at"] for r in group)
+        top = m if top is None else max(top, m)
+    all_units, on_time = defaultdict(int), defaultdict(int)
+    for r in model:
+        k = (hour_of(r["created_at"]), r["order_id"])
+        all_units[k] += r["quantity"]
+        if (r["kafka_partition"], r["kafka_offset"]) not in late:
+            on_time[k] += r["quantity"]
+    assert late, "the arrival order should make some records late"
+    for k, v in got.items():
+        assert on_time[k] <= v <= all_units[k], k
+    for k, v in on_time.items():
+        if v > 0:
+            assert k in got, k
