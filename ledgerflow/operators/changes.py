@@ -222,3 +222,23 @@ def change_times(messages: DataFrame) -> DataFrame:
     return exploded.filter(F.col("t.has")).select(
         "topic", "kafka_partition", "kafka_offset", F.col("t.field").alias("field"),
         F.col("t.raw").alias("raw"), parse_change_time(F.col("t.raw")).alias("parsed"))
+
+
+def dead_letter_counts(rejected_records: DataFrame) -> DataFrame:
+    """Rejected records per topic, reason and UTC arrival day."""
+    from ledgerflow.functions.dates import utc_date
+    return (rejected_records.groupBy("topic", "reason", utc_date(F.col("kafka_ts")).alias("date"))
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
+def dead_letters_with_arrival(messages: DataFrame) -> DataFrame:
+    """Like ``dead_letters`` but keeping the arrival time of each record."""
+    checked = ["id", "created_at", "updated_at"]
+    df = with_image(distinct_records(messages)).filter(~F.col("_skip"))
+    staged = df.select("topic", "kafka_ts", "_object", *field_parts(checked, F.col("_img")))
+    env = F.lit(False)
+    out = staged.select("topic", "kafka_ts",
+                        reject_reason(F.col("_object"), field_value("id", env),
+                                      field_value("created_at", env),
+                                      field_value("updated_at", env)).alias("reason"))
+    return out.filter(F.col("reason").isNotNull())

@@ -47,3 +47,20 @@ def late_records(records: DataFrame) -> DataFrame:
         "kafka_partition", "kafka_offset", "id", "order_id", "created_at", "watermark",
         (F.unix_seconds("watermark") - F.unix_seconds("created_at") + DISORDER_SECONDS)
         .cast("long").alias("lateness_seconds"))
+
+
+def late_counts_per_window(records: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Per event-time window: counted records, how many were late, and the
+    largest lateness in seconds (0 when none was late)."""
+    marked = with_watermark_seen(records)
+    is_late = F.coalesce(F.col("created_at") <= F.col("watermark"), F.lit(False))
+    lateness = F.when(is_late, F.unix_seconds("watermark") - F.unix_seconds("created_at")
+                      + DISORDER_SECONDS)
+    per = marked.groupBy(F.window("created_at", size).alias("w")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(is_late, F.lit(1))).alias("late_records"),
+        F.coalesce(F.max(lateness), F.lit(0)).cast("long").alias("max_lateness_seconds"))
+    return per.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      F.col("records").cast("long").alias("records"),
+                      F.col("late_records").cast("long").alias("late_records"),
+                      "max_lateness_seconds")

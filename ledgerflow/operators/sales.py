@@ -144,3 +144,22 @@ def reversed_completions(order_versions: DataFrame) -> DataFrame:
                               & (F.col("_cur.status") != F.lit(COMPLETED)))
     return reversed_.select("id", F.col("_cur.status").alias("current_status"), "first_completed_at",
                             F.col("_cur.updated_at").alias("current_updated_at"))
+
+
+def status_transitions(order_versions: DataFrame) -> DataFrame:
+    """Status changes between consecutive versions of each order, per UTC day
+    of the later version: (date, from_status, to_status, transitions).
+
+    Versions are ordered as the current-version choice orders them; exact
+    repeats count once. The window is partitioned by order id, so each task
+    only ever holds one order's versions at a time.
+    """
+    from pyspark.sql import Window
+    from ledgerflow.operators.versions import ORDER_TIE_BREAK, VERSION_ORDER
+    order = [F.col(c).asc_nulls_first() for c in VERSION_ORDER + ORDER_TIE_BREAK]
+    w = Window.partitionBy("id").orderBy(*order)
+    steps = order_versions.distinct().withColumn("from_status", F.lag("status").over(w))
+    changed = steps.filter(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status")))
+    return (changed.groupBy(utc_date(F.col("updated_at")).alias("date"), "from_status",
+                            F.col("status").alias("to_status"))
+            .agg(F.count(F.lit(1)).cast("long").alias("transitions")))

@@ -245,3 +245,13 @@ WHERE EXISTS (SELECT 1 FROM c) AND date < CAST(timezone('UTC', now()) AS DATE) -
 UNION ALL
 SELECT * FROM c
 """
+
+ORDER_STATUS_TRANSITIONS = """
+WITH v AS (SELECT DISTINCT * FROM order_versions),
+s AS (SELECT *, lag(status) OVER (PARTITION BY id ORDER BY updated_at, kafka_timestamp, status,
+        total_amount, customer_name NULLS FIRST, created_at) AS from_status FROM v)
+SELECT CAST(timezone('UTC', updated_at) AS DATE) AS date, from_status, status AS to_status,
+  CAST(count(*) AS BIGINT) AS transitions
+FROM s WHERE from_status IS NOT NULL AND from_status <> status
+GROUP BY 1, 2, 3
+"""

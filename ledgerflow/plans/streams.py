@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import changes as ch
-from ledgerflow.operators.lateness import late_records
+from ledgerflow.operators.lateness import late_counts_per_window, late_records
 from ledgerflow.schemas import DEAD_LETTERS
 from ledgerflow.session import run_folder
 from ledgerflow.sinks.tables import read_batches
@@ -149,6 +149,11 @@ def late_item_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_records(_batch_counted(spark, tables_dir, False))
 
 
+def late_events_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many counted item records each hour had and how many arrived too late."""
+    return late_counts_per_window(_batch_counted(spark, tables_dir, False))
+
+
 def dedup_item_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First arrival per item id, kept forever; rejected records to dead letters."""
     run = run_folder(spark, "dedup-ingest")

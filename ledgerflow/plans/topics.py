@@ -36,6 +36,11 @@ def dead_letter_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ch.dead_letters(messages(spark, tables_dir))
 
 
+def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per topic, reason and arrival day, for monitoring ingestion."""
+    return ch.dead_letter_counts(ch.dead_letters_with_arrival(messages(spark, tables_dir)))
+
+
 def current_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ch.latest_changes(accepted_records(spark, tables_dir, "order_items"), ITEM_FIELDS)
 

@@ -1,8 +1,8 @@
 """The scheduled daily summary refresh: recompute recent days, replace that range.
 
-The reference behaviour deleted only today's rows after recomputing two days;
-here the whole recomputed range is replaced, days that lost all their sales
-disappear, and an empty result leaves the table as it was.
+The whole recomputed range is replaced, so a rerun never leaves repeated rows
+behind and days that lost all their sales disappear; an empty result leaves
+the table as it was.
 """
 
 from __future__ import annotations

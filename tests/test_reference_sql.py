@@ -28,6 +28,7 @@ CASES = [
     ("cdc_change_feed", capture.cdc_change_feed, R.CDC_CHANGE_FEED),
     ("cdc_schema_history", topics.cdc_schema_history, R.CDC_SCHEMA_HISTORY),
     ("daily_sales_refresh", maintenance.daily_sales_refresh, R.DAILY_SALES_REFRESH),
+    ("order_status_transitions", sales.order_status_transitions, R.ORDER_STATUS_TRANSITIONS),
 ]
 
 

@@ -276,3 +276,20 @@ def test_hourly_bounds_when_fed_in_arrival_order(spark, tables):
     for k, v in on_time.items():
         if v > 0:
             assert k in got, k
+
+
+def test_late_events_per_window_brute_force(spark, tables):
+    recs = counted_model(tables, "odd")
+    per = defaultdict(lambda: [0, 0, 0])
+    for r in recs:
+        earlier = [x["created_at"] for x in recs if x["kafka_ts"] < r["kafka_ts"]]
+        k = hour_of(r["created_at"])
+        per[k][0] += 1
+        if earlier:
+            wm = max(earlier) - dt.timedelta(seconds=10)
+            if r["created_at"] <= wm:
+                per[k][1] += 1
+                per[k][2] = max(per[k][2], int((wm - r["created_at"]).total_seconds()) + 10)
+    got = {r.window_start: [r.records, r.late_records, r.max_lateness_seconds]
+           for r in streams.late_events_per_window(spark, tables["odd"]).collect()}
+    assert got == dict(per)

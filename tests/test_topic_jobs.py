@@ -147,3 +147,11 @@ def test_product_updates(spark, tables):
     got = [tuple(naive(x) for x in r) for r in topics.apply_product_updates(spark, d, now=now).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert any(w[-1] for w in want)
+
+
+def test_dead_letter_summary(spark, tables):
+    from collections import Counter
+    rows = M.decoded(topic_rows(tables, "odd"))
+    want = Counter((r["topic"], r["reason"], naive(r["kafka_ts"]).date()) for r in rows if r["reason"])
+    got = {(r.topic, r.reason, r.date): r.records for r in topics.dead_letter_summary(spark, tables["odd"]).collect()}
+    assert got == dict(want)
