@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import salted_join
+
 
 # Values the order status ENUM accepts, exactly (case and spaces matter).
 ORDER_STATUSES = ["pending", "completed", "canceled"]
@@ -84,15 +86,15 @@ def orphan_items(current_items: DataFrame, order_versions: DataFrame,
                  product_versions: DataFrame) -> DataFrame:
     """Current items whose order or product has no stored row.
 
-    Each check is an outer join to the distinct parent ids (a semi-join that
-    keeps the flag); the best-selling product is one key on the product side,
-    so AQE splits its skewed partition rather than one task taking it all.
+    Each check is an outer join to the distinct parent ids that keeps a flag.
+    A best-selling product (or a huge order) is a single hot key on the item
+    side, so both joins are salted by item id.
     """
     orders = known_ids(order_versions, "order_id").withColumn("_has_order", F.lit(True))
     products = known_ids(product_versions, "product_id").withColumn("_has_product", F.lit(True))
-    flagged = (current_items.select("id", "order_id", "product_id")
-               .join(orders, "order_id", "left")
-               .join(products, "product_id", "left"))
+    items = current_items.select("id", "order_id", "product_id")
+    flagged = salted_join(salted_join(items, orders, "order_id", "left", "id"),
+                          products, "product_id", "left", "id")
     out = flagged.select(
         "id", "order_id", "product_id",
         F.col("_has_order").isNull().alias("missing_order"),
@@ -107,14 +109,14 @@ def deleted_orders(delete_requests: DataFrame, order_versions: DataFrame) -> Dat
 
 
 def cascade_items(current_items: DataFrame, deleted: DataFrame) -> DataFrame:
-    """Current items whose order is deleted (they go with it)."""
-    return current_items.select("id", "order_id").join(deleted, "order_id", "left_semi") \
-        .select("id", "order_id")
+    """Current items whose order is deleted (they go with it); salted by item
+    id so an order with a great many items does not land on one task."""
+    return salted_join(current_items.select("id", "order_id"), deleted, "order_id", "left_semi", "id")
 
 
-def without_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Rows of ``df`` whose ``on`` value is not among ``keys``."""
-    return df.join(keys, on, "left_anti")
+def without_keys(df: DataFrame, keys: DataFrame, on: str, salt_from: str = "id") -> DataFrame:
+    """Rows of ``df`` whose ``on`` value is not among ``keys`` (salted anti join)."""
+    return salted_join(df, keys.select(on).distinct(), on, "left_anti", salt_from)
 
 
 def product_delete_decisions(delete_requests: DataFrame, product_versions: DataFrame,

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.functions.dates import utc_date
 from ledgerflow.operators import changes as ch
 from ledgerflow.operators import sales as sales_ops
+from ledgerflow.operators.joins import salted_join
 from ledgerflow.schemas import DAILY_SALES, ITEMS_TOPIC, ORDERS_TOPIC
 from ledgerflow.streaming import state as st
 from ledgerflow.streaming.runner import foreach_batch, start
@@ -57,8 +58,8 @@ def daily_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         days = days_of(old_orders).unionByName(days_of(new_orders)).distinct()
         on_days = (new_orders.withColumn("date", utc_date(F.col("created_at")))
                    .join(days, "date", "left_semi").drop("date"))
-        items_on_days = new_items.join(on_days.select(F.col("id").alias("order_id")), "order_id",
-                                       "left_semi")
+        items_on_days = salted_join(new_items, on_days.select(F.col("id").alias("order_id")),
+                                    "order_id", "left_semi", "id")
         revised = sales_ops.daily_sales(on_days, items_on_days, None, None)
         old_daily = st.read_state(spark, daily_root, DAILY_DDL)
         daily = old_daily.join(days, "date", "left_anti").unionByName(revised)
