@@ -1,10 +1,11 @@
 """Daily sales kept current from the order and order-item change streams.
 
-One query reads both topics. Each micro-batch merges its changes into the
-order and item state tables, finds the days the batch can affect (the old and
-new creation days of every touched order, including orders of touched items),
-recomputes only those days from state and writes the revised summary, in
-which days without sales no longer appear.
+One query reads both topics. Each micro-batch appends its changes to the
+order and item state tables (merge-on-read), finds the days the batch can
+affect (the old and new creation days of every touched order, including
+orders of touched items), recomputes only those days from state and writes
+the revised summary, in which days without sales no longer appear. The
+summary has one row per day, so it is replaced as a whole.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from ledgerflow.operators import changes as ch
 from ledgerflow.operators import sales as sales_ops
 from ledgerflow.operators.joins import salted_join
 from ledgerflow.schemas import DAILY_SALES, ITEMS_TOPIC, ORDERS_TOPIC
+from ledgerflow.sinks import versioned
 from ledgerflow.streaming import state as st
 from ledgerflow.streaming.runner import foreach_batch, start
 
@@ -37,19 +39,19 @@ def _touched_orders(batch: DataFrame, old_items: DataFrame) -> DataFrame:
 def daily_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
     orders_root, items_root, daily_root = f"{root}/orders", f"{root}/items", f"{root}/daily"
-    done = st.last_committed(spark, daily_root)
+    done = versioned.last_version(spark, daily_root)
     if done is not None and batch_id <= done:
         return
     batch = batch.persist()
     try:
-        old_orders = st.read_state(spark, orders_root, st.state_ddl("orders"))
-        old_items = st.read_state(spark, items_root, st.state_ddl("order_items"))
+        old_orders = st.read_state(spark, orders_root, st.state_ddl("orders"), upto=batch_id - 1)
+        old_items = st.read_state(spark, items_root, st.state_ddl("order_items"), upto=batch_id - 1)
         touched = _touched_orders(batch, old_items).persist()
         touched.count()
         st.upsert_batch(batch, batch_id, "orders", orders_root)
         st.upsert_batch(batch, batch_id, "order_items", items_root)
-        new_orders = st.read_state(spark, orders_root, st.state_ddl("orders"))
-        new_items = st.read_state(spark, items_root, st.state_ddl("order_items"))
+        new_orders = st.read_state(spark, orders_root, st.state_ddl("orders"), upto=batch_id)
+        new_items = st.read_state(spark, items_root, st.state_ddl("order_items"), upto=batch_id)
 
         def days_of(orders: DataFrame) -> DataFrame:
             return orders.join(touched.withColumnRenamed("order_id", "id"), "id", "left_semi") \
@@ -61,11 +63,9 @@ def daily_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         items_on_days = salted_join(new_items, on_days.select(F.col("id").alias("order_id")),
                                     "order_id", "left_semi", "id")
         revised = sales_ops.daily_sales(on_days, items_on_days, None, None)
-        old_daily = st.read_state(spark, daily_root, DAILY_DDL)
+        old_daily = versioned.read_current(spark, daily_root, DAILY_DDL)
         daily = old_daily.join(days, "date", "left_anti").unionByName(revised)
-        daily.select(*DAILY_SALES.fieldNames()).write.mode("overwrite").parquet(
-            f"{daily_root}/v={batch_id}")
-        st.commit(spark, daily_root, batch_id)
+        versioned.write_version(daily.select(*DAILY_SALES.fieldNames()), daily_root, batch_id)
         touched.unpersist()
     finally:
         batch.unpersist()
@@ -81,4 +81,4 @@ def start_daily_sales(stream: DataFrame, root: str, checkpoint: str, once: bool
 
 
 def read_daily(spark, root: str) -> DataFrame:
-    return st.read_state(spark, f"{root}/daily", DAILY_DDL)
+    return versioned.read_current(spark, f"{root}/daily", DAILY_DDL)

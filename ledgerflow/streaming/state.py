@@ -1,12 +1,18 @@
-"""Current-state tables kept up to date by merging micro-batches.
-
-Parquet has no MERGE, so the state table is copy-on-write: each micro-batch
-writes a new version folder ``v=<batch_id>`` merged from the previous version
-and the batch's net changes, then appends its batch id to a small commit log.
-Readers take the newest committed version. A replayed batch id that is
-already committed is skipped, and a change only replaces a row with a higher
-offset, so replays and retries change nothing. Old versions stay for readers
-still using them; removing them is left to table retention.
+"""Current-state tables kept up to date from micro-batches, merge-on-read.
+
+Parquet has no MERGE, and rewriting the whole state for every micro-batch
+would cost the size of the state each time. Instead each micro-batch appends
+only its net changes (one row per touched id, deletes as tombstones) as the
+partition ``deltas/batch_id=<n>``, then records ``n`` in a commit log. The
+current state is the latest change per id over the last compacted snapshot
+plus the committed deltas after it, one aggregation on read. Every
+``compact_every`` batches the state is folded into a new snapshot version so
+reads stay bounded.
+
+Replays are harmless: a batch id already committed is skipped, an uncommitted
+one overwrites its own delta partition, and a change only wins over an
+older offset. Readers pin the commit they started from, so a reader never
+sees half a batch.
 """
 
 from __future__ import annotations
@@ -17,43 +23,43 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import changes as ch
 
 COMMITS = "_commits"
+SNAPSHOTS = "_snapshots"
+DEFAULT_COMPACT_EVERY = 20
 
+STATE_DDL = {
+    "order_items": ("id long, order_id long, product_id long, quantity long, price decimal(15,2), "
+                    "cost_price decimal(15,2), created_at timestamp, updated_at timestamp, "
+                    "kafka_partition int, kafka_offset long"),
+    "orders": ("id long, customer_name string, status string, total_amount decimal(15,2), "
+               "created_at timestamp, updated_at timestamp, kafka_partition int, kafka_offset long"),
+    "products": ("id long, name string, description string, price decimal(15,2), "
+                 "cost_price decimal(15,2), created_at timestamp, updated_at timestamp, "
+                 "kafka_partition int, kafka_offset long"),
+}
 
-def last_committed(spark: SparkSession, root: str) -> int | None:
+
+def state_ddl(entity: str) -> str:
+    return STATE_DDL[entity]
+
+
+def _max_logged(spark: SparkSession, path: str) -> int | None:
     try:
-        row = spark.read.parquet(f"{root}/{COMMITS}").agg(F.max("batch_id").alias("b")).first()
+        row = spark.read.parquet(path).agg(F.max("batch_id").alias("b")).first()
     except Exception:
         return None
     return int(row["b"]) if row and row["b"] is not None else None
 
 
-def read_state(spark: SparkSession, root: str, schema_ddl: str) -> DataFrame:
-    """The newest committed version of a state table (empty before the first)."""
-    version = last_committed(spark, root)
-    if version is None:
-        return spark.createDataFrame([], schema_ddl)
-    return spark.read.schema(schema_ddl).parquet(f"{root}/v={version}")
+def last_committed(spark: SparkSession, root: str) -> int | None:
+    return _max_logged(spark, f"{root}/{COMMITS}")
 
 
-def commit(spark: SparkSession, root: str, batch_id: int) -> None:
-    spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("append").parquet(
-        f"{root}/{COMMITS}")
+def _log(spark: SparkSession, path: str, batch_id: int) -> None:
+    spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("append").parquet(path)
 
 
-def merge_changes(state: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
-    """Apply per-id net changes (with ``op``) to a state keyed by id.
-
-    A change wins only over a row with a lower offset; a winning delete removes
-    the id.
-    """
-    c = changes.select(*[F.col(x).alias(f"_c_{x}") for x in ["op", *columns]])
-    joined = state.join(c, state["id"] == c["_c_id"], "full_outer")
-    take = F.col("_c_id").isNotNull() & (
-        F.col("id").isNull() | (F.col("_c_kafka_offset") > F.col("kafka_offset")))
-    is_delete = F.coalesce(F.col("_c_op") == F.lit("d"), F.lit(False))
-    merged = joined.filter(~(take & is_delete)).select(
-        *[F.when(take, F.col(f"_c_{x}")).otherwise(F.col(x)).alias(x) for x in columns])
-    return merged
+def commit(spark: SparkSession, root: str, batch_id: int) -> None:
+    _log(spark, f"{root}/{COMMITS}", batch_id)
 
 
 def net_changes(decoded_ok: DataFrame, fields: list[str]) -> DataFrame:
@@ -65,36 +71,66 @@ def net_changes(decoded_ok: DataFrame, fields: list[str]) -> DataFrame:
                                ["op", *rest, "kafka_partition", "kafka_offset"]])
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, entity: str, root: str) -> DataFrame | None:
-    """Merge one batch of ``entity`` records into the state at ``root``.
+def _current(snapshot: DataFrame, deltas: DataFrame, columns: list[str]) -> DataFrame:
+    rows = snapshot.select(F.lit(None).cast("string").alias("op"), *columns).unionByName(
+        deltas.select("op", *columns))
+    rest = [c for c in columns if c != "id"]
+    best = rows.groupBy("id").agg(F.max_by(F.struct("op", *rest), "kafka_offset").alias("_b"))
+    live = best.filter(~F.coalesce(F.col("_b.op") == F.lit("d"), F.lit(False)))
+    return live.select("id", *[F.col(f"_b.{c}").alias(c) for c in rest])
 
-    Returns the new state, or None when the batch was already committed.
+
+def _snapshot_at_or_before(spark: SparkSession, root: str, last: int) -> int | None:
+    try:
+        row = (spark.read.parquet(f"{root}/{SNAPSHOTS}").filter(F.col("batch_id") <= F.lit(last))
+               .agg(F.max("batch_id").alias("b")).first())
+    except Exception:
+        return None
+    return int(row["b"]) if row and row["b"] is not None else None
+
+
+def read_state(spark: SparkSession, root: str, schema_ddl: str, upto: int | None = None) -> DataFrame:
+    """The state as of the newest commit at the time of the call, or as of batch
+    ``upto`` when given (empty before the first commit)."""
+    last = last_committed(spark, root)
+    if last is not None and upto is not None:
+        last = min(last, upto)
+    empty = spark.createDataFrame([], schema_ddl)
+    if last is None or last < 0:
+        return empty
+    columns = empty.columns
+    snap_version = _snapshot_at_or_before(spark, root, last)
+    snapshot = (spark.read.schema(schema_ddl).parquet(f"{root}/snapshot/v={snap_version}")
+                if snap_version is not None else empty)
+    after = snap_version if snap_version is not None else -1
+    deltas = (spark.read.schema(f"op string, {schema_ddl}, batch_id long").parquet(f"{root}/deltas")
+              .filter((F.col("batch_id") > F.lit(after)) & (F.col("batch_id") <= F.lit(last))))
+    return _current(snapshot, deltas, columns)
+
+
+def compact(spark: SparkSession, root: str, schema_ddl: str, batch_id: int) -> None:
+    """Fold the committed deltas into a new snapshot version."""
+    read_state(spark, root, schema_ddl).write.mode("overwrite").parquet(f"{root}/snapshot/v={batch_id}")
+    _log(spark, f"{root}/{SNAPSHOTS}", batch_id)
+
+
+def upsert_batch(batch: DataFrame, batch_id: int, entity: str, root: str,
+                 compact_every: int = DEFAULT_COMPACT_EVERY) -> bool:
+    """Apply one micro-batch of ``entity`` records to the state at ``root``.
+
+    Returns False when the batch was already committed.
     """
     spark = batch.sparkSession
     done = last_committed(spark, root)
     if done is not None and batch_id <= done:
-        return None
+        return False
     fields = ch.ENTITY_FIELDS[entity]
-    columns = [*fields, "kafka_partition", "kafka_offset"]
-    ddl = state_ddl(entity)
     changes = net_changes(ch.accepted(ch.decode(ch.topic_records(batch, entity), entity)), fields)
-    merged = merge_changes(read_state(spark, root, ddl), changes, columns)
-    merged.sortWithinPartitions("id").write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+    (changes.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+     .sortWithinPartitions("id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/deltas"))
     commit(spark, root, batch_id)
-    return spark.read.schema(ddl).parquet(f"{root}/v={batch_id}")
-
-
-STATE_DDL = {
-    "order_items": ("id long, order_id long, product_id long, quantity long, price decimal(15,2), "
-                    "cost_price decimal(15,2), created_at timestamp, updated_at timestamp, "
-                    "kafka_partition int, kafka_offset long"),
-    "orders": ("id long, customer_name string, status string, total_amount decimal(15,2), "
-               "created_at timestamp, updated_at timestamp, kafka_partition int, kafka_offset long"),
-    "products": ("id long, name string, description string, price decimal(15,2), "
-                 "cost_price decimal(15,2), created_at timestamp, updated_at timestamp, "
-                 "kafka_partition int, kafka_offset long"),
-}
-
-
-def state_ddl(entity: str) -> str:
-    return STATE_DDL[entity]
+    snap = _max_logged(spark, f"{root}/{SNAPSHOTS}")
+    if batch_id - (snap if snap is not None else -1) >= compact_every:
+        compact(spark, root, state_ddl(entity), batch_id)
+    return True

@@ -104,6 +104,25 @@ def test_hourly_shop_after_dedup_stepwise(spark):
     assert got == {"10:00": (2, 4), "11:00": (1, 2)}
 
 
+def write_chunks(spark, source, dest, n):
+    """Split a landed topic into ``n`` files in arrival order, written one after
+    another so the file source picks them up in that order."""
+    import time
+    landed = spark.read.parquet(source)
+    qs = ",".join(str(i / n) for i in range(1, n))
+    bounds = landed.selectExpr(
+        f"percentile_disc(array({qs})) within group (order by unix_micros(kafka_ts)) as q").first()[0]
+    edges = [None, *bounds, None]
+    for i in range(n):
+        part = landed
+        if edges[i] is not None:
+            part = part.filter(F.unix_micros("kafka_ts") >= F.lit(edges[i]))
+        if edges[i + 1] is not None:
+            part = part.filter(F.unix_micros("kafka_ts") < F.lit(edges[i + 1]))
+        part.coalesce(1).write.mode("append").parquet(dest)
+        time.sleep(1.1)
+
+
 def counted_model(tables, scale):
     rows = M.decoded(M.load(os.path.join(tables[scale], "cdc_messages.parquet")), ITEMS)
     return [r for r in rows if not r["reason"] and r["op"] != "d"]
@@ -231,20 +250,7 @@ def test_hourly_bounds_when_fed_in_arrival_order(spark, tables):
     d = tables["sf0.01"]
     work = tempfile.mkdtemp(prefix="chunks-", dir="/tmp")
     src = os.path.join(work, "in")
-    import time
-    landed = spark.read.parquet(os.path.join(d, "cdc_messages.parquet"))
-    qs = ",".join(str(i / 12) for i in range(1, 12))
-    bounds = landed.selectExpr(
-        f"percentile_disc(array({qs})) within group (order by unix_micros(kafka_ts)) as q").first()[0]
-    edges = [None, *bounds, None]
-    for i in range(12):
-        part = landed
-        if edges[i] is not None:
-            part = part.filter(F.unix_micros("kafka_ts") >= F.lit(edges[i]))
-        if edges[i + 1] is not None:
-            part = part.filter(F.unix_micros("kafka_ts") < F.lit(edges[i + 1]))
-        part.coalesce(1).write.mode("append").parquet(src)  # one file per chunk, in order
-        time.sleep(1.1)
+    write_chunks(spark, os.path.join(d, "cdc_messages.parquet"), src, 12)
     stream = read_topic_stream(spark, src, max_files_per_trigger=1)
     recs = ch.distinct_records(ch.topic_records(spark.read.parquet(src), "order_items"))
     counted = windows.counted_records(ch.decode(recs, "order_items"))
@@ -293,3 +299,41 @@ def test_late_events_per_window_brute_force(spark, tables):
     got = {r.window_start: [r.records, r.late_records, r.max_lateness_seconds]
            for r in streams.late_events_per_window(spark, tables["odd"]).collect()}
     assert got == dict(per)
+
+
+def test_merge_on_read_state_over_many_batches(spark, tables):
+    from ledgerflow.streaming import daily as daily_stream
+    from ledgerflow.streaming import state
+    from ledgerflow.streaming.runner import run_to_end, start
+    from ledgerflow.operators import sales as sales_ops
+    d = tables["odd"]
+    work = tempfile.mkdtemp(prefix="mor-", dir="/tmp")
+    src = os.path.join(work, "in")
+    write_chunks(spark, os.path.join(d, "cdc_messages.parquet"), src, 8)
+    root = os.path.join(work, "state")
+    seen = []
+
+    def each(batch, batch_id):
+        seen.append(batch_id)
+        state.upsert_batch(batch, batch_id, "order_items", root, compact_every=3)
+
+    stream = ch.topic_records(read_topic_stream(spark, src, max_files_per_trigger=1), "order_items")
+    run_to_end(start(stream.writeStream.foreachBatch(each), os.path.join(work, "ck"), once=True))
+    assert len(seen) >= 8
+    cols = ["id", "order_id", "product_id", "quantity", "price", "cost_price", "created_at",
+            "updated_at", "kafka_partition", "kafka_offset"]
+    got = sorted(map(tuple, state.read_state(spark, root, state.state_ddl("order_items")).select(*cols).collect()))
+    want = sorted(map(tuple, topics.current_order_items(spark, d).select(*cols).collect()))
+    assert got == want
+    replay = spark.read.parquet(src)
+    assert state.upsert_batch(replay, seen[2], "order_items", root) is False
+    assert sorted(map(tuple, state.read_state(spark, root, state.state_ddl("order_items"))
+                      .select(*cols).collect())) == want
+
+    daily_root = os.path.join(work, "daily")
+    q = daily_stream.start_daily_sales(read_topic_stream(spark, src, max_files_per_trigger=1), daily_root,
+                                       os.path.join(work, "ck-daily"), once=True)
+    run_to_end(q)
+    want_daily = sorted(map(tuple, sales_ops.daily_sales(topics.current_orders(spark, d),
+                                                         topics.current_order_items(spark, d), None, None).collect()))
+    assert sorted(map(tuple, daily_stream.read_daily(spark, daily_root).collect())) == want_daily
