@@ -80,7 +80,8 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
         return F.when(F.col(name).isNotNull(), F.struct(*[F.col(f"{name}.{c}").alias(c) for c in ITEM_IMAGE]))
 
     both = snapshots.select("id", image("old").alias("before"), image("new").alias("after"))
-    op = (F.when(F.col("before").isNull(), F.lit("c"))
+    op = (F.when(F.col("before").isNull() & F.col("after").isNull(), F.lit(None).cast("string"))
+          .when(F.col("before").isNull(), F.lit("c"))
           .when(F.col("after").isNull(), F.lit("d"))
           .when(~F.col("before").eqNullSafe(F.col("after")), F.lit("u")))
     return both.select("id", op.alias("op"), "before", "after").filter(F.col("op").isNotNull())
