@@ -17,14 +17,17 @@ def truncate_money(x: Column) -> Column:
 
 
 def money_from_base64(text: Column) -> Column:
-    """Decode base64 of a big-endian two's-complement unscaled value at scale 2."""
+    """Decode base64 of a big-endian two's-complement unscaled value at scale 2.
+
+    Values longer than 8 bytes cannot be money at this scale and give NULL.
+    """
     raw = F.unbase64(text)
     n = F.octet_length(raw)
     unsigned = F.conv(F.hex(raw), 16, 10).cast("decimal(38,0)")
     negative = F.conv(F.substring(F.hex(raw), 1, 1), 16, 10).cast("int") >= 8
     span = F.pow(F.lit(256.0), n).cast("decimal(38,0)")
     unscaled = F.when(negative, unsigned - span).otherwise(unsigned)
-    return F.when(n > 0, (unscaled / F.lit(100)).try_cast(MONEY))
+    return F.when((n > 0) & (n <= 8), (unscaled / F.lit(100)).try_cast(MONEY))
 
 
 def divide_money(amount: Column, count: Column) -> Column:
@@ -40,8 +43,10 @@ def divide_money(amount: Column, count: Column) -> Column:
 
 
 def line_revenue(price: Column, quantity: Column) -> Column:
+    """Revenue of one item line: unit price times quantity (exact decimal)."""
     return price * quantity
 
 
 def line_cost(cost_price: Column, quantity: Column) -> Column:
+    """Cost of one item line: unit cost times quantity (exact decimal)."""
     return cost_price * quantity

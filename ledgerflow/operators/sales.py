@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import lookback_start, utc_date
-from ledgerflow.functions.money import divide_money
+from ledgerflow.functions.money import divide_money, line_cost, line_revenue
 from ledgerflow.schemas import MONEY
 
 COMPLETED = "completed"
@@ -36,8 +36,8 @@ def item_sums(items: DataFrame, keys: list[str]) -> DataFrame:
     """Units, revenue and cost of items summed per ``keys``."""
     return items.groupBy(*keys).agg(
         F.sum("quantity").alias("units"),
-        F.sum(F.col("price") * F.col("quantity")).alias("revenue"),
-        F.sum(F.col("cost_price") * F.col("quantity")).alias("cost"),
+        F.sum(line_revenue(F.col("price"), F.col("quantity"))).alias("revenue"),
+        F.sum(line_cost(F.col("cost_price"), F.col("quantity"))).alias("cost"),
         F.count(F.lit(1)).alias("lines"),
     )
 

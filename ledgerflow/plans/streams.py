@@ -91,14 +91,14 @@ def _batch_counted(spark: SparkSession, tables_dir: str, first_only: bool) -> Da
 
 
 def run_hourly(spark: SparkSession, stream: DataFrame, records: DataFrame, keys: list[str],
-               first_only: bool, max_batches_note: str = "hourly") -> DataFrame:
+               first_only: bool, label: str = "hourly") -> DataFrame:
     """Run the hourly stream to the end of its input, then close the open windows.
 
     ``records`` are the counted records of the same input as a batch
     DataFrame; windows that end after the final watermark are computed from
     them, the rest come from what the stream appended.
     """
-    run = run_folder(spark, max_batches_note)
+    run = run_folder(spark, label)
     grouping = {(): "shop", ("order_id",): "order", ("product_id",): "product"}[tuple(keys)]
     query = pipelines.start_hourly(stream, grouping, f"{run}/hourly", f"{run}/checkpoint",
                                    first_only=first_only, once=True)
@@ -164,7 +164,8 @@ def dedup_item_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(dedup.KEPT_SCHEMA).parquet(f"{run}/items")
 
 
-def dead_letters_of(spark: SparkSession, run: str) -> DataFrame:
+def read_dead_letters(spark: SparkSession, run: str) -> DataFrame:
+    """The dead letters a bounded run in folder ``run`` wrote."""
     return spark.read.schema(DEAD_LETTERS).parquet(f"{run}/dead_letters")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import utc_date
-from ledgerflow.functions.money import divide_money
+from ledgerflow.functions.money import divide_money, line_cost, line_revenue
 from ledgerflow.operators import changes as ch
 from ledgerflow.schemas import MONEY
 
@@ -35,8 +35,8 @@ def counted_records(decoded: DataFrame) -> DataFrame:
 def _sums(df: DataFrame, keys: list) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.sum("quantity").alias("units"),
-        F.sum(F.col("price") * F.col("quantity")).alias("revenue"),
-        F.sum(F.col("cost_price") * F.col("quantity")).alias("cost"))
+        F.sum(line_revenue(F.col("price"), F.col("quantity"))).alias("revenue"),
+        F.sum(line_cost(F.col("cost_price"), F.col("quantity"))).alias("cost"))
 
 
 def hourly_figures(items: DataFrame, keys: list[str], size: str = WINDOW) -> DataFrame:
