@@ -39,9 +39,12 @@ def with_watermark_seen(records: DataFrame, arrival: str = "kafka_ts",
         "_at", "_pid", "_local", "_before")
 
 
+LATE_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "id", "order_id", "created_at"]
+
+
 def late_records(records: DataFrame) -> DataFrame:
     """Records whose event time is at or before their watermark, with lateness."""
-    marked = with_watermark_seen(records)
+    marked = with_watermark_seen(records.select(*LATE_COLUMNS))
     late = marked.filter(F.col("created_at") <= F.col("watermark"))
     return late.select(
         "kafka_partition", "kafka_offset", "id", "order_id", "created_at", "watermark",
@@ -52,7 +55,7 @@ def late_records(records: DataFrame) -> DataFrame:
 def late_counts_per_window(records: DataFrame, size: str = "1 hour") -> DataFrame:
     """Per event-time window: counted records, how many were late, and the
     largest lateness in seconds (0 when none was late)."""
-    marked = with_watermark_seen(records)
+    marked = with_watermark_seen(records.select("kafka_ts", "created_at"))
     is_late = F.coalesce(F.col("created_at") <= F.col("watermark"), F.lit(False))
     lateness = F.when(is_late, F.unix_seconds("watermark") - F.unix_seconds("created_at")
                       + DISORDER_SECONDS)

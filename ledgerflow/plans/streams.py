@@ -49,8 +49,10 @@ def topic_file(tables_dir: str) -> str:
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed topic as a stream."""
-    return read_topic_stream(spark, topic_file(tables_dir))
+    """The landed topic as a stream. A landed topic is one file, read by a single
+    task per micro-batch, so each batch is spread over the cores before decoding."""
+    return read_topic_stream(spark, topic_file(tables_dir),
+                             min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def _ingest(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
