@@ -28,13 +28,17 @@ def refresh_daily_sales(spark: SparkSession, tables_dir: str, summary_root: str,
 
     Reads the stored order and item tables, reduces them to current state,
     and commits a new summary version unless nothing was computed and
-    ``skip_if_empty`` holds. Safe to rerun or retry for any ``as_of``.
+    ``skip_if_empty`` holds. A summary store without versions starts from the
+    tables folder's ``daily_sales_stats``. Safe to rerun or retry for any ``as_of``.
     """
     day = as_date(as_of)
     orders, items = current_state(spark, tables_dir)
     computed = sales_ops.daily_sales(orders, items, day, lookback_days).persist()
     try:
-        stored = versioned.read_current(spark, summary_root, SUMMARY_DDL)
+        if versioned.last_version(spark, summary_root) is None:
+            stored = _stored_summary(spark, tables_dir)
+        else:
+            stored = versioned.read_current(spark, summary_root, SUMMARY_DDL)
         if skip_if_empty and computed.isEmpty():
             return stored
         result = refreshed_summary(stored, computed, day - dt.timedelta(days=lookback_days),
@@ -45,6 +49,14 @@ def refresh_daily_sales(spark: SparkSession, tables_dir: str, summary_root: str,
         computed.unpersist()
 
 
+def _stored_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerflow.sources.tables import read_table
+    try:
+        return read_table(spark, tables_dir, "daily_sales_stats")
+    except Exception:
+        return spark.createDataFrame([], SUMMARY_DDL)
+
+
 def seed_summary(spark: SparkSession, tables_dir: str, summary_root: str) -> None:
     """Start a summary store from the stored ``daily_sales_stats`` table."""
     from ledgerflow.sources.tables import read_table

@@ -77,3 +77,33 @@ def test_offsets_skip_the_backlog(spark, tables):
     start = {r.kafka_partition: r.start_offset for r in latest_offsets(recs).collect()}
     assert from_offsets(recs, start).count() == 0
     assert from_offsets(recs, {p: 0 for p in start}).count() == recs.count()
+
+
+def test_create_tables_and_sorted_append(spark, tables):
+    from ledgerflow.sinks.tables_ddl import append_sorted, create_tables
+    made = create_tables(spark, database="shop_test", reset=True)
+    assert "shop_test.item_versions" in made
+    items = spark.read.parquet(os.path.join(tables["odd"], "item_versions.parquet"))
+    append_sorted(items, "shop_test.item_versions")
+    append_sorted(items, "shop_test.item_versions")
+    assert spark.table("shop_test.item_versions").count() == 2 * items.count()
+    create_tables(spark, database="shop_test", reset=True)
+    assert spark.table("shop_test.item_versions").count() == 0
+
+
+def test_command_line_entry_points(tables):
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    work = tempfile.mkdtemp(prefix="cli-", dir="/tmp")
+    env = {**os.environ, "PYTHONPATH": repo}
+    out = os.path.join(work, "daily")
+    subprocess.run([sys.executable, "-m", "ledgerflow.cli", "job", "daily_sales", "--tables", tables["odd"],
+                    "--out", out], check=True, env=env, cwd=work, capture_output=True, timeout=600)
+    import pyarrow.parquet as pq
+    assert pq.read_table(out).num_rows > 0
+    summary = os.path.join(work, "summary")
+    subprocess.run([sys.executable, "-m", "ledgerflow.cli", "refresh", "--tables", tables["odd"],
+                    "--summary", summary, "--as-of", "2025-06-05"], check=True, env=env, cwd=work,
+                   capture_output=True, timeout=600)
+    assert os.path.isdir(os.path.join(summary, "_commits"))
