@@ -37,6 +37,7 @@ def _wait(queries, once):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job or start one stream."""
     parser = argparse.ArgumentParser(prog="ledgerflow")
     sub = parser.add_subparsers(dest="command", required=True)
     r = sub.add_parser("refresh")

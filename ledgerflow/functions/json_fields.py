@@ -87,6 +87,7 @@ def money(v: Column, path: str, envelope: Column) -> Column:
 
 
 def is_number_kind(k: Column) -> Column:
+    """Whether a variant type name is a number."""
     return F.coalesce(F.startswith(k, F.lit("DECIMAL")) | k.isin(*NUMBER_PREFIXES), F.lit(False))
 
 
@@ -97,6 +98,7 @@ def integer_from(k: Column, t: Column) -> Column:
 
 
 def count_from(k: Column, t: Column) -> Column:
+    """Non-negative integer from kind and text; anything else gives 0."""
     n = integer_from(k, t)
     return F.when(n >= 0, n).otherwise(F.lit(0).cast("long"))
 

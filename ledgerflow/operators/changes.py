@@ -158,10 +158,12 @@ def decode(messages: DataFrame, entity: str, item_defaults: Column | None = None
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
+    """Decoded records that no rule rejected, without the reason column."""
     return decoded.filter(F.col("reason").isNull()).drop("reason")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
+    """Rejected records as dead letters: identity, payload and reason."""
     return decoded.filter(F.col("reason").isNotNull()).select(
         "topic", "kafka_partition", "kafka_offset", "payload", "reason")
 

@@ -37,14 +37,17 @@ def latest_by(df: DataFrame, key: str, order: list[str]) -> DataFrame:
 
 
 def latest_items(item_versions: DataFrame) -> DataFrame:
+    """Current version per item id."""
     return latest_by(item_versions, "id", VERSION_ORDER + ITEM_TIE_BREAK)
 
 
 def latest_orders(order_versions: DataFrame) -> DataFrame:
+    """Current version per order id."""
     return latest_by(order_versions, "id", VERSION_ORDER + ORDER_TIE_BREAK)
 
 
 def latest_products(product_versions: DataFrame) -> DataFrame:
+    """Current version per product id."""
     return latest_by(product_versions, "id", VERSION_ORDER + PRODUCT_TIE_BREAK)
 
 
@@ -81,14 +84,17 @@ def latest_with_ambiguity(versions: DataFrame, order: list[str], key: str = "id"
 
 
 def latest_items_checked(item_versions: DataFrame) -> DataFrame:
+    """Current item per id with its ambiguity flag, in one shuffle."""
     return latest_with_ambiguity(item_versions, VERSION_ORDER + ITEM_TIE_BREAK)
 
 
 def latest_orders_checked(order_versions: DataFrame) -> DataFrame:
+    """Current order per id with its ambiguity flag, in one shuffle."""
     return latest_with_ambiguity(order_versions, VERSION_ORDER + ORDER_TIE_BREAK)
 
 
 def latest_products_checked(product_versions: DataFrame) -> DataFrame:
+    """Current product per id with its ambiguity flag, in one shuffle."""
     return latest_with_ambiguity(product_versions, VERSION_ORDER + PRODUCT_TIE_BREAK)
 
 

@@ -17,6 +17,7 @@ DEFAULT_FEED_SPAN = dt.timedelta(days=7)
 
 
 def cdc_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current product as a snapshot-read change event (op 'r', after image only)."""
     return catalog.snapshot_events(latest_products(read_table(spark, tables_dir, "product_versions")))
 
 

@@ -45,6 +45,7 @@ HOURLY_DDL = ("window_start timestamp, window_end timestamp, date date, {keys}to
 
 
 def topic_file(tables_dir: str) -> str:
+    """The landed topic file of a tables folder."""
     return table_path(tables_dir, "cdc_messages")
 
 
@@ -66,14 +67,17 @@ def _ingest(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
 
 
 def ingest_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed, append-only item table the ingestion stream writes."""
     return _ingest(spark, tables_dir, "order_items")
 
 
 def ingest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed, append-only order table the ingestion stream writes."""
     return _ingest(spark, tables_dir, "orders")
 
 
 def ingest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed, append-only product table the ingestion stream writes."""
     return _ingest(spark, tables_dir, "products")
 
 
@@ -122,22 +126,27 @@ def _hourly(spark: SparkSession, tables_dir: str, keys: list[str], first_only: b
 
 
 def hourly_order_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures per order and event-time hour from the item stream (10 s tolerance)."""
     return _hourly(spark, tables_dir, ["order_id"], first_only=False)
 
 
 def hourly_shop_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shop-wide figures per event-time hour from the item stream."""
     return _hourly(spark, tables_dir, [], first_only=False)
 
 
 def hourly_product_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures per product and event-time hour from the item stream."""
     return _hourly(spark, tables_dir, ["product_id"], first_only=False)
 
 
 def hourly_order_sales_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-order hourly figures counting only each item's first arrival."""
     return _hourly(spark, tables_dir, ["order_id"], first_only=True)
 
 
 def hourly_shop_sales_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shop-wide hourly figures counting only each item's first arrival."""
     return _hourly(spark, tables_dir, [], first_only=True)
 
 
@@ -148,6 +157,7 @@ def hourly_sales_to_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_item_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted item records that arrive too late for the tolerance, with how far behind."""
     return late_records(_batch_counted(spark, tables_dir, False))
 
 
@@ -184,6 +194,7 @@ def dedup_items_within_watermark(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def upsert_order_items_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The item state table a merging stream keeps, after the whole topic."""
     run = run_folder(spark, "item-state")
     root = f"{run}/state"
     stream = ch.topic_records(topic_stream(spark, tables_dir), "order_items")
@@ -197,6 +208,7 @@ def upsert_order_items_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales a stream keeps current from the order and item topics."""
     run = run_folder(spark, "daily-stream")
     stream = topic_stream(spark, tables_dir)
     query = daily_stream.start_daily_sales(stream, f"{run}/state", f"{run}/checkpoint", once=True)

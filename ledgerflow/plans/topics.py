@@ -21,6 +21,7 @@ DEFAULT_PREFIX = "shop"
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed change records of all topics."""
     return read_table(spark, tables_dir, "cdc_messages")
 
 
@@ -33,6 +34,7 @@ def accepted_records(spark: SparkSession, tables_dir: str, entity: str,
 
 
 def dead_letter_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct change record ingestion rejects, with the first failing reason."""
     return ch.dead_letters(messages(spark, tables_dir))
 
 
@@ -42,18 +44,22 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item table rebuilt from its topic: latest accepted change per id, deletes removed."""
     return ch.latest_changes(accepted_records(spark, tables_dir, "order_items"), ITEM_FIELDS)
 
 
 def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order table rebuilt from its topic: latest accepted change per id, deletes removed."""
     return ch.latest_changes(accepted_records(spark, tables_dir, "orders"), ORDER_FIELDS)
 
 
 def current_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product catalog rebuilt from its topic, snapshot reads included."""
     return ch.latest_changes(accepted_records(spark, tables_dir, "products"), PRODUCT_FIELDS)
 
 
 def normalize_change_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each time field of each record: the text as sent and the UTC instant it denotes."""
     return ch.change_times(messages(spark, tables_dir))
 
 
@@ -82,12 +88,14 @@ def cdc_route_tables(spark: SparkSession, tables_dir: str, allow: list[str] | No
 
 
 def product_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest accepted update record per product id."""
     ok = accepted_records(spark, tables_dir, "products").filter(F.col("op") == F.lit("u"))
     return ch.latest_changes(ok, PRODUCT_FIELDS)
 
 
 def apply_product_updates(spark: SparkSession, tables_dir: str,
                           now: dt.datetime | str | None = None) -> DataFrame:
+    """Current products after applying their latest update where values really change."""
     current = latest_products(read_table(spark, tables_dir, "product_versions"))
     return catalog.apply_product_updates(current, product_updates(spark, tables_dir),
                                          as_instant(now))
@@ -100,12 +108,14 @@ def max_id(df: DataFrame) -> int:
 
 
 def assign_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surrogate ids for newly created products, above every stored id, in arrival order."""
     created = accepted_records(spark, tables_dir, "products").filter(F.col("op") == F.lit("c"))
     first = ch.first_changes(created, PRODUCT_FIELDS)
     return catalog.assign_ids(first, max_id(read_table(spark, tables_dir, "product_versions")))
 
 
 def insert_if_absent_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incoming product rows whose id is not stored yet (first record per id)."""
     ok = accepted_records(spark, tables_dir, "products").filter(F.col("op").isin("r", "c"))
     incoming = ch.first_changes(ok, PRODUCT_FIELDS).select(*PRODUCT_FIELDS)
     return catalog.insert_if_absent(incoming, read_table(spark, tables_dir, "product_versions"))

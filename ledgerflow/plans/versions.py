@@ -12,14 +12,17 @@ from ledgerflow.sources.tables import read_table
 
 
 def latest_item_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of every stored item."""
     return ops.latest_items(read_table(spark, tables_dir, "item_versions"))
 
 
 def latest_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of every stored order."""
     return ops.latest_orders(read_table(spark, tables_dir, "order_versions"))
 
 
 def latest_product_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of every stored product."""
     return ops.latest_products(read_table(spark, tables_dir, "product_versions"))
 
 

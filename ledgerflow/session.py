@@ -63,4 +63,5 @@ def strip_scheme(path: str) -> str:
 
 
 def is_local_dir(path: str) -> bool:
+    """Whether a path is an existing local folder."""
     return os.path.isdir(strip_scheme(path))

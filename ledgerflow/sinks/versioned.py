@@ -16,6 +16,7 @@ COMMITS = "_commits"
 
 
 def last_version(spark: SparkSession, root: str) -> int | None:
+    """Newest committed version number, or None."""
     try:
         row = spark.read.parquet(f"{root}/{COMMITS}").agg(F.max("batch_id").alias("v")).first()
     except Exception:
@@ -24,6 +25,7 @@ def last_version(spark: SparkSession, root: str) -> int | None:
 
 
 def read_current(spark: SparkSession, root: str, schema_ddl: str) -> DataFrame:
+    """The newest committed version (empty before the first)."""
     v = last_version(spark, root)
     if v is None:
         return spark.createDataFrame([], schema_ddl)

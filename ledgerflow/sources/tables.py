@@ -8,6 +8,7 @@ from ledgerflow.schemas import TABLE_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

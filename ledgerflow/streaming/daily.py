@@ -37,6 +37,7 @@ def _touched_orders(batch: DataFrame, old_items: DataFrame) -> DataFrame:
 
 
 def daily_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Merge one micro-batch into state and revise the days it affects."""
     spark = batch.sparkSession
     orders_root, items_root, daily_root = f"{root}/orders", f"{root}/items", f"{root}/daily"
     done = versioned.last_version(spark, daily_root)
@@ -72,6 +73,7 @@ def daily_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def start_daily_sales(stream: DataFrame, root: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Start the query that keeps daily sales current from both topics."""
     records = stream.filter(F.col("topic").isin(ORDERS_TOPIC, ITEMS_TOPIC))
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -81,4 +83,5 @@ def start_daily_sales(stream: DataFrame, root: str, checkpoint: str, once: bool
 
 
 def read_daily(spark, root: str) -> DataFrame:
+    """The current daily summary the stream maintains."""
     return versioned.read_current(spark, f"{root}/daily", DAILY_DDL)

@@ -23,11 +23,13 @@ DEFAULT_DEDUP_DELAY = "1 hour"
 
 
 def ingest_columns(entity: str) -> list[str]:
+    """Columns of an ingested table: row fields, ingest time, change kind, position."""
     return [*ch.ENTITY_FIELDS[entity], "kafka_timestamp", "op", "kafka_partition", "kafka_offset"]
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, entity: str, table_path: str,
                  dead_letter_path: str) -> None:
+    """Decode one micro-batch once; write accepted rows and dead letters to its partition."""
     decoded = ch.decode(ch.distinct_records(batch), entity).withColumn(
         "kafka_timestamp", F.current_timestamp()).persist()
     try:

@@ -38,4 +38,5 @@ def final_watermark(progress: dict | None) -> str | None:
 
 
 def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands each micro-batch to ``fn``."""
     return df.writeStream.foreachBatch(fn)

@@ -39,6 +39,7 @@ STATE_DDL = {
 
 
 def state_ddl(entity: str) -> str:
+    """Schema of an entity's state table."""
     return STATE_DDL[entity]
 
 
@@ -51,6 +52,7 @@ def _max_logged(spark: SparkSession, path: str) -> int | None:
 
 
 def last_committed(spark: SparkSession, root: str) -> int | None:
+    """Newest committed batch id of a state table, or None."""
     return _max_logged(spark, f"{root}/{COMMITS}")
 
 
@@ -59,6 +61,7 @@ def _log(spark: SparkSession, path: str, batch_id: int) -> None:
 
 
 def commit(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Record a batch id as committed."""
     _log(spark, f"{root}/{COMMITS}", batch_id)
 
 
