@@ -337,3 +337,44 @@ def test_merge_on_read_state_over_many_batches(spark, tables):
     want_daily = sorted(map(tuple, sales_ops.daily_sales(topics.current_orders(spark, d),
                                                          topics.current_order_items(spark, d), None, None).collect()))
     assert sorted(map(tuple, daily_stream.read_daily(spark, daily_root).collect())) == want_daily
+
+
+def test_dedup_shop_stream_bounds_when_fed_in_arrival_order(spark, tables):
+    d = tables["sf0.01"]
+    work = tempfile.mkdtemp(prefix="chunks-dedup-", dir="/tmp")
+    src = os.path.join(work, "in")
+    write_chunks(spark, os.path.join(d, "cdc_messages.parquet"), src, 10)
+    stream = read_topic_stream(spark, src, max_files_per_trigger=1)
+    recs = ch.decode(ch.topic_records(spark.read.parquet(src), "order_items"), "order_items")
+    kept_batch = dedup.first_arrivals_batch(dedup.candidates(recs))
+    out = streams.run_hourly(spark, stream, kept_batch, [], True)
+    got = {r.window_start: (r.total_orders, r.total_items_sold) for r in out.collect()}
+
+    first = {}
+    for r in sorted(counted_model(tables, "sf0.01"), key=lambda r: r["kafka_offset"]):
+        first.setdefault(r["id"], r)
+    kept = list(first.values())
+    by_ts = defaultdict(list)
+    for r in kept:
+        by_ts[r["kafka_ts"]].append(r)
+    late, top = set(), None
+    for ts in sorted(by_ts):
+        for r in by_ts[ts]:
+            if top is not None and r["created_at"] <= top - dt.timedelta(seconds=10):
+                late.add(r["id"])
+        m = max(r["created_at"] for r in by_ts[ts])
+        top = m if top is None else max(top, m)
+    units_all, units_on = defaultdict(int), defaultdict(int)
+    orders_all, orders_on = defaultdict(set), defaultdict(set)
+    for r in kept:
+        k = hour_of(r["created_at"])
+        units_all[k] += r["quantity"]
+        orders_all[k].add(r["order_id"])
+        if r["id"] not in late:
+            units_on[k] += r["quantity"]
+            orders_on[k].add(r["order_id"])
+    assert late
+    for k, (orders, units) in got.items():
+        assert units_on[k] <= units <= units_all[k], k
+        assert len(orders_on[k]) <= orders <= len(orders_all[k]), k
+    assert {k for k, v in units_on.items() if v > 0 or orders_on[k]} <= set(got)
