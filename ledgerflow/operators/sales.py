@@ -24,6 +24,27 @@ SALES_COLUMNS = ["date", "total_orders", "total_items_sold", "total_revenue", "t
                  "total_profit", "average_order_value"]
 
 
+def recent_current_state(order_versions: DataFrame, item_versions: DataFrame,
+                         start: Column) -> tuple[DataFrame, DataFrame]:
+    """Current orders and items restricted to what a report from ``start`` can use.
+
+    An order can only qualify if one of its versions was created at or after
+    ``start`` (its current version must be), and an item can only join such
+    an order if one of its versions names it. Reducing just those ids' versions
+    gives exactly the rows the full reduction would give for them, while the
+    sort-based reduction runs over the recent slice instead of all history.
+    The candidate sets are found from two columns with the date filter pushed
+    to the scan; adaptive execution broadcasts them when they are small.
+    """
+    from ledgerflow.operators.versions import latest_items, latest_orders
+    candidates = order_versions.filter(F.col("created_at") >= start).select("id").distinct()
+    orders = latest_orders(order_versions.join(candidates, "id", "left_semi"))
+    item_ids = (item_versions.join(candidates.withColumnRenamed("id", "order_id"), "order_id", "left_semi")
+                .select("id").distinct())
+    items = latest_items(item_versions.join(item_ids, "id", "left_semi"))
+    return orders, items
+
+
 def completed_orders(orders: DataFrame, start: Column | None = None) -> DataFrame:
     """Orders whose status is exactly 'completed' created at or after ``start``."""
     keep = F.col("status") == F.lit(COMPLETED)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import as_date, as_instant
 from ledgerflow.operators import catalog
 from ledgerflow.operators import sales as sales_ops
-from ledgerflow.plans.sales import current_state
+from ledgerflow.plans.sales import reporting_state
 from ledgerflow.plans.topics import max_id
 from ledgerflow.schemas import DAILY_SALES
 from ledgerflow.sources.tables import read_table
@@ -53,7 +53,7 @@ def daily_sales_refresh(spark: SparkSession, tables_dir: str,
     writing step.
     """
     day = as_date(as_of)
-    orders, items = current_state(spark, tables_dir)
+    orders, items = reporting_state(spark, tables_dir, day, 1)
     computed = sales_ops.daily_sales(orders, items, day, 1)
     stored = read_table(spark, tables_dir, "daily_sales_stats")
     return refreshed_summary(stored, computed, day - dt.timedelta(days=1))

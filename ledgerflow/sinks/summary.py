@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.functions.dates import as_date
 from ledgerflow.operators import sales as sales_ops
 from ledgerflow.plans.maintenance import refreshed_summary
-from ledgerflow.plans.sales import current_state
+from ledgerflow.plans.sales import reporting_state
 from ledgerflow.sinks import versioned
 
 SUMMARY_DDL = ("date date, total_orders long, total_items_sold long, total_revenue decimal(15,2), "
@@ -32,7 +32,7 @@ def refresh_daily_sales(spark: SparkSession, tables_dir: str, summary_root: str,
     tables folder's ``daily_sales_stats``. Safe to rerun or retry for any ``as_of``.
     """
     day = as_date(as_of)
-    orders, items = current_state(spark, tables_dir)
+    orders, items = reporting_state(spark, tables_dir, day, lookback_days)
     computed = sales_ops.daily_sales(orders, items, day, lookback_days).persist()
     try:
         if versioned.last_version(spark, summary_root) is None:

@@ -76,3 +76,14 @@ def test_items_as_of_after_everything_equals_latest(spark, tables):
     d = tables["odd"]
     late = versions.order_items_as_of(spark, d, at=dt.datetime(2100, 1, 1))
     assert sorted(map(tuple, late.collect())) == sorted(map(tuple, versions.latest_item_versions(spark, d).collect()))
+
+
+def test_narrowed_state_gives_the_same_daily_sales(spark, tables):
+    from ledgerflow.operators import sales as ops
+    d = tables["odd"]
+    orders, items = sales.current_state(spark, d)
+    for day, back in [(dt.date(2025, 6, 30), 1), (dt.date(2025, 5, 15), 3), (dt.date(2025, 4, 1), 30),
+                      (dt.date(2025, 3, 2), 0)]:
+        full = ops.daily_sales(orders, items, day, back)
+        narrow = sales.daily_sales(spark, d, as_of=day, lookback_days=back)
+        assert sorted(map(tuple, narrow.collect())) == sorted(map(tuple, full.collect())), (day, back)
