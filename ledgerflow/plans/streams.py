@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import changes as ch
 from ledgerflow.operators.lateness import late_counts_per_window, late_records
 from ledgerflow.schemas import DEAD_LETTERS
-from ledgerflow.session import run_folder
+from ledgerflow.session import default_parallelism, run_folder
 from ledgerflow.sinks.tables import read_batches
 from ledgerflow.sources.tables import read_table, table_path
 from ledgerflow.sources.topics import read_topic_stream
@@ -53,7 +53,7 @@ def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed topic as a stream. A landed topic is one file, read by a single
     task per micro-batch, so each batch is spread over the cores before decoding."""
     return read_topic_stream(spark, topic_file(tables_dir),
-                             min_partitions=spark.sparkContext.defaultParallelism)
+                             min_partitions=default_parallelism(spark))
 
 
 def _ingest(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:

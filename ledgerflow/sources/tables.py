@@ -28,8 +28,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     records is CPU-bound, so it is spread first. Scans of many files already
     have enough splits and pass through without a shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    from ledgerflow.session import default_parallelism
+    target = min_partitions or default_parallelism(df.sparkSession)
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if target and current < target:
         return df.repartition(target)
     return df
 

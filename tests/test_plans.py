@@ -44,3 +44,10 @@ def test_no_unpartitioned_window_over_fact_data(spark, tables):
     for line in p.splitlines():
         if "Window [" in line and "partitionspecs" not in line.lower():
             assert "_pid" in line
+
+
+def test_scale_conf_sizes_partitions():
+    from ledgerflow.session import scale_conf
+    conf = scale_conf(100 * 2 ** 40)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2 ** 40 // (128 << 20)
+    assert scale_conf(1)["spark.sql.shuffle.partitions"] == "200"
