@@ -172,10 +172,11 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     """Rejected records of all three topics with the reason, one per record.
 
     Only the id and the two times decide rejection, so the other fields are
-    never decoded here.
+    never decoded here. Copies are removed after the filter, so only the few
+    rejected records cross the shuffle, not the whole topic.
     """
     checked = ["id", "created_at", "updated_at"]
-    df = with_image(distinct_records(messages)).filter(~F.col("_skip"))
+    df = with_image(messages).filter(~F.col("_skip"))
     staged = df.select("topic", "kafka_partition", "kafka_offset", "payload", "_object",
                        *field_parts(checked, F.col("_img")))
     env = F.lit(False)
@@ -183,7 +184,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
                         reject_reason(F.col("_object"), field_value("id", env),
                                       field_value("created_at", env),
                                       field_value("updated_at", env)).alias("reason"))
-    return out.filter(F.col("reason").isNotNull())
+    return out.filter(F.col("reason").isNotNull()).distinct()
 
 
 def latest_changes(decoded_ok: DataFrame, fields: list[str]) -> DataFrame:
@@ -213,8 +214,12 @@ def first_changes(decoded_ok: DataFrame, fields: list[str]) -> DataFrame:
 
 def change_times(messages: DataFrame) -> DataFrame:
     """Per distinct record with a row image and per time field present in it:
-    the raw text and the UTC instant it denotes (NULL when unreadable)."""
-    df = with_image(distinct_records(messages)).filter(
+    the raw text and the UTC instant it denotes (NULL when unreadable).
+
+    Copies of a record give identical rows, so they are removed from the small
+    output rows rather than from the landed records.
+    """
+    df = with_image(messages).filter(
         ~F.col("_skip") & F.col("_object") & F.col("_img").isNotNull()
         & ~F.is_variant_null(F.col("_img")))
     fields = F.array(*[F.struct(F.lit(f).alias("field"), J.text(F.col("_img"), f"$.{f}").alias("raw"),
@@ -223,7 +228,7 @@ def change_times(messages: DataFrame) -> DataFrame:
     exploded = df.select("topic", "kafka_partition", "kafka_offset", F.explode(fields).alias("t"))
     return exploded.filter(F.col("t.has")).select(
         "topic", "kafka_partition", "kafka_offset", F.col("t.field").alias("field"),
-        F.col("t.raw").alias("raw"), parse_change_time(F.col("t.raw")).alias("parsed"))
+        F.col("t.raw").alias("raw"), parse_change_time(F.col("t.raw")).alias("parsed")).distinct()
 
 
 def dead_letter_counts(rejected_records: DataFrame) -> DataFrame:
@@ -234,13 +239,15 @@ def dead_letter_counts(rejected_records: DataFrame) -> DataFrame:
 
 
 def dead_letters_with_arrival(messages: DataFrame) -> DataFrame:
-    """Like ``dead_letters`` but keeping the arrival time of each record."""
+    """Like ``dead_letters`` but keeping each record's arrival time instead of
+    its payload."""
     checked = ["id", "created_at", "updated_at"]
-    df = with_image(distinct_records(messages)).filter(~F.col("_skip"))
-    staged = df.select("topic", "kafka_ts", "_object", *field_parts(checked, F.col("_img")))
+    df = with_image(messages).filter(~F.col("_skip"))
+    staged = df.select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "_object",
+                       *field_parts(checked, F.col("_img")))
     env = F.lit(False)
-    out = staged.select("topic", "kafka_ts",
+    out = staged.select("topic", "kafka_partition", "kafka_offset", "kafka_ts",
                         reject_reason(F.col("_object"), field_value("id", env),
                                       field_value("created_at", env),
                                       field_value("updated_at", env)).alias("reason"))
-    return out.filter(F.col("reason").isNotNull())
+    return out.filter(F.col("reason").isNotNull()).distinct()

@@ -22,7 +22,7 @@ from ledgerflow.operators.lateness import late_counts_per_window, late_records
 from ledgerflow.schemas import DEAD_LETTERS
 from ledgerflow.session import default_parallelism, run_folder
 from ledgerflow.sinks.tables import read_batches
-from ledgerflow.sources.tables import read_table, table_path
+from ledgerflow.sources.tables import read_table, spread, table_path
 from ledgerflow.sources.topics import read_topic_stream
 from ledgerflow.streaming import daily as daily_stream
 from ledgerflow.streaming import dedup, ingest, pipelines, state, windows
@@ -87,13 +87,18 @@ def _last_watermark(query) -> str | None:
     return marks[-1] if marks else None
 
 
+COUNTED_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "op", "id", "order_id", "product_id",
+                   "quantity", "price", "cost_price", "created_at", "updated_at"]
+
+
 def _batch_counted(spark: SparkSession, tables_dir: str, first_only: bool) -> DataFrame:
-    recs = ch.distinct_records(ch.topic_records(read_table(spark, tables_dir, "cdc_messages"),
-                                                "order_items"))
+    """The counted item records of a landed topic as a batch, copies removed
+    from the decoded rows (a fraction of the payload bytes)."""
+    recs = spread(ch.topic_records(read_table(spark, tables_dir, "cdc_messages"), "order_items"))
     decoded = ch.decode(recs, "order_items")
     if first_only:
         return dedup.first_arrivals_batch(dedup.candidates(decoded))
-    return windows.counted_records(decoded)
+    return windows.counted_records(decoded).select(*COUNTED_COLUMNS).distinct()
 
 
 def run_hourly(spark: SparkSession, stream: DataFrame, records: DataFrame, keys: list[str],

@@ -66,17 +66,18 @@ def normalize_change_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_item_defaults(spark: SparkSession, tables_dir: str,
                         now: dt.datetime | str | None = None) -> DataFrame:
     """Item records with the operational defaults filled in (quantity 1, times now)."""
-    recs = ch.distinct_records(ch.topic_records(messages(spark, tables_dir), "order_items"))
+    recs = spread(ch.topic_records(messages(spark, tables_dir), "order_items"))
     ok = ch.accepted(ch.decode(recs, "order_items", item_defaults=as_instant(now)))
     ok = ok.filter(~F.coalesce(F.col("op") == F.lit("d"), F.lit(False)))
-    return ok.select(*ITEM_FIELDS, "kafka_partition", "kafka_offset")
+    # Copies decode to identical rows; removing them here shuffles typed rows, not payloads.
+    return ok.select(*ITEM_FIELDS, "kafka_partition", "kafka_offset").distinct()
 
 
 def cdc_route_tables(spark: SparkSession, tables_dir: str, allow: list[str] | None = None,
                      prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Envelopes of allow-listed tables, each routed to ``prefix.db.table``."""
     allow = DEFAULT_ALLOW if allow is None else list(allow)
-    recs = ch.with_image(ch.distinct_records(messages(spark, tables_dir)))
+    recs = ch.with_image(spread(messages(spark, tables_dir)))
     v = F.col("_v")
     db, table = J.text(v, "$.source.db"), J.text(v, "$.source.table")
     source_is_object = F.coalesce(F.startswith(J.kind(v, "$.source"), F.lit("OBJECT")), F.lit(False))
@@ -84,7 +85,7 @@ def cdc_route_tables(spark: SparkSession, tables_dir: str, allow: list[str] | No
                          & F.concat_ws(".", db, table).isin(allow))
     return routed.select(F.concat_ws(".", F.lit(prefix), db, table).alias("route_topic"),
                          table.alias("source_table"), F.col("op"),
-                         "kafka_partition", "kafka_offset", "topic")
+                         "kafka_partition", "kafka_offset", "topic").distinct()
 
 
 def product_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,12 +30,13 @@ def ingest_columns(entity: str) -> list[str]:
 def ingest_batch(batch: DataFrame, batch_id: int, entity: str, table_path: str,
                  dead_letter_path: str) -> None:
     """Decode one micro-batch once; write accepted rows and dead letters to its partition."""
-    decoded = ch.decode(ch.distinct_records(batch), entity).withColumn(
+    decoded = ch.decode(batch, entity).withColumn(
         "kafka_timestamp", F.current_timestamp()).persist()
     try:
-        write_batch(ch.accepted(decoded).select(*ingest_columns(entity)), table_path, batch_id,
-                    sort_by=["id"])
-        write_batch(ch.rejected(decoded), dead_letter_path, batch_id)
+        # Copies within the batch decode to identical rows and are removed here.
+        write_batch(ch.accepted(decoded).select(*ingest_columns(entity)).distinct(), table_path,
+                    batch_id, sort_by=["id"])
+        write_batch(ch.rejected(decoded).distinct(), dead_letter_path, batch_id)
     finally:
         decoded.unpersist()
 
