@@ -21,15 +21,16 @@ DEFAULT_PREFIX = "shop"
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed change records of all topics."""
-    return read_table(spark, tables_dir, "cdc_messages")
+    """The landed change records of all topics, spread over the cores when the
+    scan yields fewer splits (decoding is CPU-bound and comes before any shuffle)."""
+    return spread(read_table(spark, tables_dir, "cdc_messages"))
 
 
 def accepted_records(spark: SparkSession, tables_dir: str, entity: str,
                      distinct: bool = False) -> DataFrame:
     """Accepted, decoded records of one topic (copies kept unless ``distinct``)."""
     recs = ch.topic_records(messages(spark, tables_dir), entity)
-    recs = ch.distinct_records(recs) if distinct else spread(recs)
+    recs = ch.distinct_records(recs) if distinct else recs
     return ch.accepted(ch.decode(recs, entity))
 
 
@@ -66,7 +67,7 @@ def normalize_change_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_item_defaults(spark: SparkSession, tables_dir: str,
                         now: dt.datetime | str | None = None) -> DataFrame:
     """Item records with the operational defaults filled in (quantity 1, times now)."""
-    recs = spread(ch.topic_records(messages(spark, tables_dir), "order_items"))
+    recs = ch.topic_records(messages(spark, tables_dir), "order_items")
     ok = ch.accepted(ch.decode(recs, "order_items", item_defaults=as_instant(now)))
     ok = ok.filter(~F.coalesce(F.col("op") == F.lit("d"), F.lit(False)))
     # Copies decode to identical rows; removing them here shuffles typed rows, not payloads.
@@ -77,7 +78,7 @@ def cdc_route_tables(spark: SparkSession, tables_dir: str, allow: list[str] | No
                      prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Envelopes of allow-listed tables, each routed to ``prefix.db.table``."""
     allow = DEFAULT_ALLOW if allow is None else list(allow)
-    recs = ch.with_image(spread(messages(spark, tables_dir)))
+    recs = ch.with_image(messages(spark, tables_dir))
     v = F.col("_v")
     db, table = J.text(v, "$.source.db"), J.text(v, "$.source.table")
     source_is_object = F.coalesce(F.startswith(J.kind(v, "$.source"), F.lit("OBJECT")), F.lit(False))
