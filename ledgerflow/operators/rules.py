@@ -83,18 +83,19 @@ def known_ids(versions: DataFrame, alias: str) -> DataFrame:
 
 
 def orphan_items(current_items: DataFrame, order_versions: DataFrame,
-                 product_versions: DataFrame) -> DataFrame:
+                 product_versions: DataFrame, hot_orders: DataFrame | None = None,
+                 hot_products: DataFrame | None = None) -> DataFrame:
     """Current items whose order or product has no stored row.
 
     Each check is an outer join to the distinct parent ids that keeps a flag.
     A best-selling product (or a huge order) is a single hot key on the item
-    side, so both joins are salted by item id.
+    side; the given hot keys are salted by item id.
     """
     orders = known_ids(order_versions, "order_id").withColumn("_has_order", F.lit(True))
     products = known_ids(product_versions, "product_id").withColumn("_has_product", F.lit(True))
     items = current_items.select("id", "order_id", "product_id")
-    flagged = salted_join(salted_join(items, orders, "order_id", "left", "id"),
-                          products, "product_id", "left", "id")
+    flagged = salted_join(salted_join(items, orders, "order_id", "left", "id", hot_orders),
+                          products, "product_id", "left", "id", hot_products)
     out = flagged.select(
         "id", "order_id", "product_id",
         F.col("_has_order").isNull().alias("missing_order"),
@@ -108,15 +109,18 @@ def deleted_orders(delete_requests: DataFrame, order_versions: DataFrame) -> Dat
     return asked.join(known_ids(order_versions, "order_id"), "order_id", "left_semi")
 
 
-def cascade_items(current_items: DataFrame, deleted: DataFrame) -> DataFrame:
-    """Current items whose order is deleted (they go with it); salted by item
-    id so an order with a great many items does not land on one task."""
-    return salted_join(current_items.select("id", "order_id"), deleted, "order_id", "left_semi", "id")
+def cascade_items(current_items: DataFrame, deleted: DataFrame,
+                  hot_orders: DataFrame | None = None) -> DataFrame:
+    """Current items whose order is deleted (they go with it); hot orders are
+    salted by item id so an order with a great many items does not land on one task."""
+    return salted_join(current_items.select("id", "order_id"), deleted, "order_id", "left_semi", "id",
+                       hot_orders)
 
 
-def without_keys(df: DataFrame, keys: DataFrame, on: str, salt_from: str = "id") -> DataFrame:
-    """Rows of ``df`` whose ``on`` value is not among ``keys`` (salted anti join)."""
-    return salted_join(df, keys.select(on).distinct(), on, "left_anti", salt_from)
+def without_keys(df: DataFrame, keys: DataFrame, on: str, salt_from: str = "id",
+                 hot: DataFrame | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``on`` value is not among ``keys`` (anti join, hot keys salted)."""
+    return salted_join(df, keys.select(on).distinct(), on, "left_anti", salt_from, hot)
 
 
 def product_delete_decisions(delete_requests: DataFrame, product_versions: DataFrame,
