@@ -33,8 +33,8 @@ def salted_join(large: DataFrame, keys: DataFrame, on: str, how: str, salt_from:
                 hot: DataFrame | None = None, salts: int = DEFAULT_SALTS) -> DataFrame:
     """``large.join(keys, on, how)`` with the ``hot`` values of ``on`` spread over tasks.
 
-    ``keys`` must hold each value of ``on`` at most once (a key set, possibly
-    with flag columns); ``salt_from`` is a column of ``large`` whose hash picks
+    ``keys`` and ``hot`` must hold each value of ``on`` at most once (key sets,
+    ``keys`` possibly with flag columns, as ``hot_keys`` returns); ``salt_from`` is a column of ``large`` whose hash picks
     a hot row's salt. Without ``hot`` this is a plain join (adaptive execution
     still splits skewed partitions). Supports inner, left, left_semi and
     left_anti joins; the result has ``large``'s columns first.
@@ -44,7 +44,7 @@ def salted_join(large: DataFrame, keys: DataFrame, on: str, how: str, salt_from:
     extra = [c for c in keys.columns if c not in large.columns] if how in ("inner", "left") else []
     if hot is None:
         return large.join(keys, on, how).select(*large.columns, *extra)
-    flag = F.broadcast(hot.select(on).distinct().withColumn("_hot", F.lit(True)))
+    flag = F.broadcast(hot.select(on).withColumn("_hot", F.lit(True)))
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     salted_large = (large.join(flag, on, "left")
                     .withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salts)))
