@@ -138,3 +138,12 @@ def cdc_schema_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_table = Window.partitionBy("table_name").orderBy("log_file", "log_pos")
     return rows.withColumn(
         "version", F.when(F.col("table_name").isNotNull(), F.rank().over(per_table)).cast("int"))
+
+
+def daily_sales_from_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales over order and item state rebuilt from their topics, all
+    history: the batch counterpart of the streaming daily summary, for
+    reconciling the stream with a rerun."""
+    from ledgerflow.operators import sales as sales_ops
+    return sales_ops.daily_sales(current_orders(spark, tables_dir), current_order_items(spark, tables_dir),
+                                 None, None)

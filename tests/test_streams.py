@@ -182,6 +182,7 @@ def test_stream_daily_sales_equals_batch_over_topic_state(spark, tables):
     orders = topics.current_orders(spark, d)
     items = topics.current_order_items(spark, d)
     want = sorted(map(tuple, sales_ops.daily_sales(orders, items, None, None).collect()))
+    assert sorted(map(tuple, topics.daily_sales_from_topics(spark, d).collect())) == want
     got = sorted(map(tuple, streams.stream_daily_sales(spark, d).collect()))
     assert got == want
 
