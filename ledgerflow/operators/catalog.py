@@ -18,9 +18,10 @@ def apply_product_updates(current: DataFrame, updates: DataFrame, now: Column) -
     the update's values, keeps its ``created_at`` and gets ``updated_at = now``.
     """
     cur = current.withColumn("description", F.coalesce(F.col("description"), F.lit("")))
-    upd = updates.select("id", *[F.col(c).alias(f"_u_{c}") for c in PRODUCT_VALUES])
+    upd = updates.select("id", *[F.col(c).alias(f"_u_{c}") for c in PRODUCT_VALUES],
+                         F.lit(True).alias("_has_update"))
     joined = cur.join(upd, "id", "left")
-    has = F.col("_u_name").isNotNull() | F.col("_u_price").isNotNull()
+    has = F.coalesce(F.col("_has_update"), F.lit(False))
     differs = F.lit(False)
     for c in PRODUCT_VALUES:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"_u_{c}"))

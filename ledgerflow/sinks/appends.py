@@ -21,7 +21,7 @@ def append_migrations(spark: SparkSession, table_path: str, names: list[str] | N
     """
     checkpoint_root(spark)
     existing = spark.read.parquet(table_path)
-    listed = spark.createDataFrame([(n, i) for i, n in enumerate(names or DEFAULT_MIGRATIONS)],
+    listed = spark.createDataFrame([(n, i) for i, n in enumerate(DEFAULT_MIGRATIONS if names is None else names)],
                                    "migration_name string, pos int")
     # Materialised before the append, so the rows never re-derive from the grown table.
     fresh = catalog.new_migrations(existing, listed, max_id(existing), as_instant(now)).checkpoint(eager=True)
