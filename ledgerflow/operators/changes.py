@@ -44,6 +44,7 @@ ENTITY_TOPICS = {"products": PRODUCTS_TOPIC, "orders": ORDERS_TOPIC, "order_item
 
 REASONS = ["malformed_json", "bad_id", "bad_timestamp"]
 EMPTY_OBJECT = r"^\s*\{\s*\}\s*$"
+OBJECT_START = r"^\s*\{"
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def with_image(messages: DataFrame) -> DataFrame:
         F.when(env, env_op).when(deleted_flag, F.lit("d")).alias("op"),
         image.alias("_img"),
         (payload.isNull() | payload.rlike(EMPTY_OBJECT)).alias("_skip"),
-        (v.isNotNull() & F.startswith(F.ltrim(payload), F.lit("{"))).alias("_object"),
+        (v.isNotNull() & payload.rlike(OBJECT_START)).alias("_object"),
     )
 
 

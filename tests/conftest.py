@@ -38,4 +38,4 @@ def spark():
 def tables():
     """Folders of the scale factors used by the tests."""
     root = data_root()
-    return {name: os.path.join(root, name) for name in ("sf0.001", "sf0.01", "odd")}
+    return {name: os.path.join(root, name) for name in ("sf0.001", "sf0.01", "sf0.1", "odd")}

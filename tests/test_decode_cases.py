@@ -83,6 +83,11 @@ def test_every_time_shape(spark, text):
     assert r.reason is None and r.created_at == TEN and r.updated_at == TEN
 
 
+def test_leading_whitespace_before_the_object(spark):
+    r = decode_one(spark, "\n\t " + json.dumps(item()))
+    assert r.reason is None and r.id == 2
+
+
 def test_deletes(spark):
     before = item()
     d = decode_one(spark, {"before": before, "after": None, "op": "d", "source": {}})

@@ -33,7 +33,7 @@ def spark_set(df, cols):
     return sorted(as_tuple(r.asDict(), cols) for r in df.collect())
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_dead_letters(spark, tables, scale):
     want = sorted((r["topic"], r["kafka_partition"], r["kafka_offset"], r["payload"], r["reason"])
                   for r in M.decoded(topic_rows(tables, scale)) if r["reason"])
@@ -41,7 +41,7 @@ def test_dead_letters(spark, tables, scale):
     assert got == want and want
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("topic,job,fields", [
     (ITEMS, topics.current_order_items, M.ENTITY_FIELDS[ITEMS]),
     (ORDERS, topics.current_orders, M.ENTITY_FIELDS[ORDERS]),
