@@ -379,3 +379,40 @@ def test_dedup_shop_stream_bounds_when_fed_in_arrival_order(spark, tables):
         assert units_on[k] <= units <= units_all[k], k
         assert len(orders_on[k]) <= orders <= len(orders_all[k]), k
     assert {k for k, v in units_on.items() if v > 0 or orders_on[k]} <= set(got)
+
+
+def test_product_stream_bounds_when_fed_in_arrival_order(spark, tables):
+    d = tables["sf0.01"]
+    work = tempfile.mkdtemp(prefix="chunks-product-", dir="/tmp")
+    src = os.path.join(work, "in")
+    write_chunks(spark, os.path.join(d, "cdc_messages.parquet"), src, 10)
+    stream = read_topic_stream(spark, src, max_files_per_trigger=1)
+    recs = ch.distinct_records(ch.topic_records(spark.read.parquet(src), "order_items"))
+    counted = windows.counted_records(ch.decode(recs, "order_items"))
+    out = streams.run_hourly(spark, stream, counted, ["product_id"], False)
+    got = {(r.window_start, r.product_id): (r.total_orders, r.total_items_sold) for r in out.collect()}
+
+    model = counted_model(tables, "sf0.01")
+    by_ts = defaultdict(list)
+    for r in model:
+        by_ts[r["kafka_ts"]].append(r)
+    late, top = set(), None
+    for ts in sorted(by_ts):
+        for r in by_ts[ts]:
+            if top is not None and r["created_at"] <= top - dt.timedelta(seconds=10):
+                late.add((r["kafka_partition"], r["kafka_offset"]))
+        m = max(r["created_at"] for r in by_ts[ts])
+        top = m if top is None else max(top, m)
+    units_all, units_on = defaultdict(int), defaultdict(int)
+    orders_all, orders_on = defaultdict(set), defaultdict(set)
+    for r in model:
+        k = (hour_of(r["created_at"]), r["product_id"])
+        units_all[k] += r["quantity"]
+        orders_all[k].add(r["order_id"])
+        if (r["kafka_partition"], r["kafka_offset"]) not in late:
+            units_on[k] += r["quantity"]
+            orders_on[k].add(r["order_id"])
+    for k, (orders, units) in got.items():
+        assert units_on[k] <= units <= units_all[k], k
+        assert len(orders_on[k]) <= orders <= len(orders_all[k]), k
+    assert {k for k in orders_on if orders_on[k]} <= set(got)
