@@ -106,8 +106,13 @@ def read_state(spark: SparkSession, root: str, schema_ddl: str, upto: int | None
     snapshot = (spark.read.schema(schema_ddl).parquet(f"{root}/snapshot/v={snap_version}")
                 if snap_version is not None else empty)
     after = snap_version if snap_version is not None else -1
-    deltas = (spark.read.schema(f"op string, {schema_ddl}, batch_id long").parquet(f"{root}/deltas")
-              .filter((F.col("batch_id") > F.lit(after)) & (F.col("batch_id") <= F.lit(last))))
+    delta_ddl = f"op string, {schema_ddl}, batch_id long"
+    try:
+        deltas = spark.read.schema(delta_ddl).parquet(f"{root}/deltas")
+    except Exception:
+        # Every committed batch so far was empty for this table.
+        deltas = spark.createDataFrame([], delta_ddl)
+    deltas = deltas.filter((F.col("batch_id") > F.lit(after)) & (F.col("batch_id") <= F.lit(last)))
     return _current(snapshot, deltas, columns)
 
 

@@ -416,3 +416,17 @@ def test_product_stream_bounds_when_fed_in_arrival_order(spark, tables):
         assert units_on[k] <= units <= units_all[k], k
         assert len(orders_on[k]) <= orders <= len(orders_all[k]), k
     assert {k for k in orders_on if orders_on[k]} <= set(got)
+
+
+def test_state_after_an_empty_first_batch(spark, tables):
+    from ledgerflow.streaming import state
+    work = tempfile.mkdtemp(prefix="state-empty-", dir="/tmp")
+    root = os.path.join(work, "state")
+    recs = spark.read.parquet(os.path.join(tables["odd"], "cdc_messages.parquet"))
+    assert state.upsert_batch(recs.filter("topic = 'shop.sales.orders'"), 0, "order_items", root)
+    assert state.read_state(spark, root, state.state_ddl("order_items")).count() == 0
+    assert state.upsert_batch(recs, 1, "order_items", root)
+    cols = ["id", "kafka_partition", "kafka_offset"]
+    got = sorted(map(tuple, state.read_state(spark, root, state.state_ddl("order_items")).select(*cols).collect()))
+    want = sorted(map(tuple, topics.current_order_items(spark, tables["odd"]).select(*cols).collect()))
+    assert got == want
