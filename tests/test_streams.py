@@ -430,3 +430,26 @@ def test_state_after_an_empty_first_batch(spark, tables):
     got = sorted(map(tuple, state.read_state(spark, root, state.state_ddl("order_items")).select(*cols).collect()))
     want = sorted(map(tuple, topics.current_order_items(spark, tables["odd"]).select(*cols).collect()))
     assert got == want
+
+
+def test_three_topic_ingestion_pipeline(spark, tables):
+    from ledgerflow.sinks.tables import read_batches
+    from ledgerflow.streaming.pipelines import start_cdc_ingest
+    from ledgerflow.streaming.runner import run_to_end
+    d = tables["odd"]
+    root = tempfile.mkdtemp(prefix="cdc-ingest-", dir="/tmp")
+    for q in start_cdc_ingest(read_topic_stream(spark, os.path.join(d, "cdc_messages.parquet")), root, once=True):
+        run_to_end(q)
+    rows = M.decoded(M.load(os.path.join(d, "cdc_messages.parquet")))
+    for entity, topic in [("products", "shop.sales.products"), ("orders", "shop.sales.orders"),
+                          ("order_items", ITEMS)]:
+        want = sorted((r["kafka_partition"], r["kafka_offset"]) for r in rows
+                      if r["topic"] == topic and not r["reason"])
+        got = sorted((r.kafka_partition, r.kafka_offset) for r in
+                     read_batches(spark, f"{root}/{entity}").select("kafka_partition", "kafka_offset").collect())
+        assert got == want, entity
+        dead = sorted((r["kafka_partition"], r["kafka_offset"], r["reason"]) for r in rows
+                      if r["topic"] == topic and r["reason"])
+        got_dead = sorted((r.kafka_partition, r.kafka_offset, r.reason) for r in
+                          read_batches(spark, f"{root}/dead_letters/{entity}").collect())
+        assert got_dead == dead, entity
