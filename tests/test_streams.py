@@ -453,3 +453,11 @@ def test_three_topic_ingestion_pipeline(spark, tables):
         got_dead = sorted((r.kafka_partition, r.kafka_offset, r.reason) for r in
                           read_batches(spark, f"{root}/dead_letters/{entity}").collect())
         assert got_dead == dead, entity
+
+
+def test_dedup_within_watermark_keeps_every_id(spark, tables):
+    d = tables["odd"]
+    ids = {r["id"] for r in counted_model(tables, "odd")}
+    rows = streams.dedup_items_within_watermark(spark, d).collect()
+    got = [r.id for r in rows]
+    assert set(got) == ids and len(got) == len(set(got))
