@@ -27,11 +27,18 @@ def test_decoding_and_sales_run_without_python(spark, tables):
         assert "PythonUDF" not in p and "ArrowEvalPython" not in p and "BatchEvalPython" not in p
 
 
-def test_daily_sales_has_no_expand_and_prunes_columns(spark, tables):
+def test_daily_sales_has_no_expand(spark, tables):
     p = plan(sales.daily_sales(spark, tables["sf0.01"], lookback_days=None))
     assert "Expand" not in p
 
 
+def test_bounded_lookback_scans_two_columns_for_candidates(spark, tables):
+    p = plan(sales.daily_sales(spark, tables["sf0.01"]))
+    scans = [line for line in p.splitlines() if "FileScan parquet" in line and "order_versions" in line]
+    narrow = [line for line in scans if "ReadSchema: struct<id:bigint,created_at:timestamp>" in line]
+    assert narrow and all("GreaterThanOrEqual(created_at" in line for line in narrow)
+
+
 def test_record_dedup_is_hash_based(spark, tables):
     recs = ch.distinct_records(topics.messages(spark, tables["sf0.01"]))
     p = plan(recs)
