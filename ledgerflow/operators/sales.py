@@ -108,7 +108,12 @@ def daily_sales_all_versions(order_versions: DataFrame, item_versions: DataFrame
     start = lookback_start(as_of, lookback_days) if as_of is not None else None
     kept = completed_orders(order_versions, start).select(
         F.col("id").alias("order_id"), utc_date(F.col("created_at")).alias("date"))
-    per_order = item_sums(item_versions, ["order_id"])
+    items = item_versions
+    if start is not None:
+        # Only items of the kept order rows can pair; with a bounded lookback
+        # that set is small and the item table is filtered before summing.
+        items = items.join(kept.select("order_id").distinct(), "order_id", "left_semi")
+    per_order = item_sums(items, ["order_id"])
     pairs = kept.join(per_order, "order_id", "inner")
     per_order_day = pairs.groupBy("date", "order_id").agg(
         F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),

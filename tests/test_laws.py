@@ -87,3 +87,11 @@ def test_narrowed_state_gives_the_same_daily_sales(spark, tables):
         full = ops.daily_sales(orders, items, day, back)
         narrow = sales.daily_sales(spark, d, as_of=day, lookback_days=back)
         assert sorted(map(tuple, narrow.collect())) == sorted(map(tuple, full.collect())), (day, back)
+
+
+def test_raw_log_with_lookback_matches_all_history_restricted(spark, tables):
+    d = tables["odd"]
+    day = dt.date(2025, 6, 20)
+    bounded = sales.daily_sales_raw_log(spark, d, as_of=day, lookback_days=5)
+    full = sales.daily_sales_raw_log(spark, d).filter(F.col("date") >= F.lit(day - dt.timedelta(days=5)))
+    assert sorted(map(tuple, bounded.collect())) == sorted(map(tuple, full.collect())) and bounded.count() > 0
