@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.functions.dates import as_date
@@ -53,7 +54,7 @@ def _stored_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerflow.sources.tables import read_table
     try:
         return read_table(spark, tables_dir, "daily_sales_stats")
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], SUMMARY_DDL)
 
 

@@ -8,6 +8,7 @@ wrote and nothing else.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ def read_batches(spark: SparkSession, path: str, schema_ddl: str | None = None)
     """Read a table written by ``write_batch``; an unwritten table reads empty."""
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         if schema_ddl is None:
             raise
         return spark.createDataFrame([], schema_ddl)

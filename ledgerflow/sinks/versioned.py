@@ -9,6 +9,7 @@ the same content.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ def last_version(spark: SparkSession, root: str) -> int | None:
     """Newest committed version number, or None."""
     try:
         row = spark.read.parquet(f"{root}/{COMMITS}").agg(F.max("batch_id").alias("v")).first()
-    except Exception:
+    except AnalysisException:
         return None
     return int(row["v"]) if row and row["v"] is not None else None
 

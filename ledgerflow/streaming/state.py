@@ -17,6 +17,7 @@ sees half a batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,7 @@ def state_ddl(entity: str) -> str:
 def _max_logged(spark: SparkSession, path: str) -> int | None:
     try:
         row = spark.read.parquet(path).agg(F.max("batch_id").alias("b")).first()
-    except Exception:
+    except AnalysisException:
         return None
     return int(row["b"]) if row and row["b"] is not None else None
 
@@ -87,7 +88,7 @@ def _snapshot_at_or_before(spark: SparkSession, root: str, last: int) -> int | N
     try:
         row = (spark.read.parquet(f"{root}/{SNAPSHOTS}").filter(F.col("batch_id") <= F.lit(last))
                .agg(F.max("batch_id").alias("b")).first())
-    except Exception:
+    except AnalysisException:
         return None
     return int(row["b"]) if row and row["b"] is not None else None
 
@@ -109,7 +110,7 @@ def read_state(spark: SparkSession, root: str, schema_ddl: str, upto: int | None
     delta_ddl = f"op string, {schema_ddl}, batch_id long"
     try:
         deltas = spark.read.schema(delta_ddl).parquet(f"{root}/deltas")
-    except Exception:
+    except AnalysisException:
         # Every committed batch so far was empty for this table.
         deltas = spark.createDataFrame([], delta_ddl)
     deltas = deltas.filter((F.col("batch_id") > F.lit(after)) & (F.col("batch_id") <= F.lit(last)))
