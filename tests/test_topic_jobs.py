@@ -155,3 +155,11 @@ def test_dead_letter_summary(spark, tables):
     want = Counter((r["topic"], r["reason"], naive(r["kafka_ts"]).date()) for r in rows if r["reason"])
     got = {(r.topic, r.reason, r.date): r.records for r in topics.dead_letter_summary(spark, tables["odd"]).collect()}
     assert got == dict(want)
+
+
+def test_route_tables_with_custom_allow_list(spark, tables):
+    out = topics.cdc_route_tables(spark, tables["odd"], allow=["shop.orders"], prefix="archive")
+    rows = out.collect()
+    assert rows and {r.route_topic for r in rows} == {"archive.shop.orders"}
+    assert {r.source_table for r in rows} == {"orders"} and {r.topic for r in rows} == {"shop.sales.orders"}
+    assert topics.cdc_route_tables(spark, tables["odd"], allow=["Shop.orders"]).count() == 0
