@@ -45,3 +45,13 @@ def test_record_migrations_default_adds_nothing_new(spark, tables):
     con = duck(d)
     assert df.count() == con.execute(
         "SELECT count(*) FROM (" + R.RECORD_MIGRATIONS_DEFAULT + ")").fetchall()[0][0]
+
+
+def test_items_as_of_an_instant_inside_the_data(spark, tables):
+    import datetime as dt
+    d = tables["odd"]
+    at = dt.datetime(2025, 5, 15, 12, 0, 0)
+    sql = R.LATEST_ITEMS.replace("FROM item_versions)",
+                                 "FROM item_versions WHERE updated_at <= TIMESTAMPTZ '2025-05-15 12:00:00+00')")
+    assert sql != R.LATEST_ITEMS
+    assert_same(versions.order_items_as_of(spark, d, at=at), duck(d), sql)
