@@ -163,3 +163,18 @@ def test_route_tables_with_custom_allow_list(spark, tables):
     assert rows and {r.route_topic for r in rows} == {"archive.shop.orders"}
     assert {r.source_table for r in rows} == {"orders"} and {r.topic for r in rows} == {"shop.sales.orders"}
     assert topics.cdc_route_tables(spark, tables["odd"], allow=["Shop.orders"]).count() == 0
+
+
+def test_kafka_shaped_records_map_to_landed_columns(spark):
+    from ledgerflow.sources.topics import _kafka_columns
+    from ledgerflow.operators import changes as ch
+    # Made-up record in the Kafka source's row shape (binary key and value).
+    payload = '{"id": 2, "order_id": 1, "product_id": 2, "quantity": 1, "price": 19.99, "cost_price": 15.0, ' \
+              '"created_at": "2025-06-01T10:00:00Z", "updated_at": "2025-06-01T10:00:00Z"}'
+    raw = spark.createDataFrame(
+        [(bytearray(b'{"id":2}'), bytearray(payload.encode()), ITEMS, 3, 42, dt.datetime(2025, 6, 1, 10, 0, 1))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    landed = _kafka_columns(raw)
+    assert landed.columns == ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "payload"]
+    r = ch.accepted(ch.decode(landed, "order_items")).first()
+    assert (r.kafka_partition, r.kafka_offset, r.id, r.price) == (3, 42, 2, Decimal("19.99"))
