@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import exact_dedup, language_id, packing, secret_grammar
+from ledgerflow.llm import exact_dedup, language_id, metric_join, packing, secret_grammar
 from ledgerflow.llm.tables import share_package
 from ledgerflow.sources.tables import read_table
 
@@ -62,3 +62,8 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank(kind):
     """Place of a span's kind among spans that start together."""
     return F.array_position(F.array(*map(F.lit, (*secret_grammar.KINDS, secret_grammar.LEARNED))), kind)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nearly all their three-word shingles, named by their smallest id."""
+    return metric_join.similar_documents(spark, documents(spark, tables_dir), words=3, percent=90)
