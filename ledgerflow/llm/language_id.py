@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ledgerflow.llm.tables import written
 from ledgerflow.llm.text import U64, Spans, mix, signed, slices
@@ -159,12 +160,13 @@ def train(spark: SparkSession, docs: DataFrame, sample: int = 6000, vocabulary:
 
 
 def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred and score (0 to 1) of every row of docs (doc_id, text).
+    """docs with lang_pred and score (0 to 1) added; columns of these names are replaced.
 
     A null text, a text without letters and any text under a model without
     languages give the unknown label and score 0. Only the text is looked at.
     """
     shared = spark.sparkContext.broadcast(model)
+    docs = docs.drop("lang_pred", "score").withColumn("text", F.col("text").cast("string"))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -173,8 +175,8 @@ def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> Data
                 names, scores = shared.value.predict(texts)
             else:
                 names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)],
-                                             names=["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)],
+                                             names=[*batch.schema.names, "lang_pred", "score"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(
-        label, "doc_id long, lang_pred string, score double")
+    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return docs.mapInArrow(label, schema)

@@ -1,11 +1,11 @@
 """Exact similarity join of documents in the metric space of shingle sets.
 
 The Jaccard distance of word-shingle sets is a metric. Unrelated documents are
-all about equally far apart, so pivots cannot part them; two exact steps bring
-related ones together first. Documents with equal sets become one point. Then
-each set is cut by hash range into more parts than the allowed difference of a
-linked pair can touch, so that a linked pair agrees on a whole part, and points
-that agree on a part form a family.
+all about equally far apart, so pivots cannot part them; an exact step brings
+related ones together first. A linked partner lacks at most a fixed share of a
+document's shingles, so of any more than that, taken in one order for all
+documents, both must hold one in common. Shingles found in the fewest documents
+come first, and documents that meet under one form a family.
 
 Within a family, pivots create Voronoi regions: each point goes to its nearest
 pivot, and also to any region that the triangle inequality cannot rule out,
@@ -16,7 +16,6 @@ so groups of copies cost about one pass each instead of all their pairs.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
+from ledgerflow.llm.exchange import PARCEL, RANGE, TEXT, by_range, opened, parcels, runs
 from ledgerflow.llm.tables import small_or_shuffled, written
 from ledgerflow.llm.text import U64, mix, signed, slices, split_words, window_hashes
 
@@ -33,6 +33,10 @@ PIVOTS = 8
 # Shingles and points that one task joins at a time; larger families are joined block by block.
 BLOCK_SHINGLES, BLOCK_POINTS = 1 << 20, 8192
 
+# Documents of one parcel from which a shingle counts as frequent everywhere.
+FREQUENT = 256
+NO_ID = (1 << 63) - 1
+
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a shorter text is one shingle, an empty one has none."""
@@ -51,51 +55,28 @@ def point(shingles: np.ndarray) -> np.uint64:
 
 
 class Routing:
-    """Part keys under which any two sets with at least ``percent`` per cent Jaccard similarity meet."""
+    """Shingles under which any two sets with at least ``percent`` per cent Jaccard similarity can meet.
+
+    A partner lacks at most ``lack`` of a set's shingles. A fixed part of the
+    hash range usually holds clearly more than that and is all that is sent
+    (even keys). Sets with too few shingles there also send all of them (odd
+    keys), so that two such sets meet too.
+    """
 
     def __init__(self, percent: int):
         self.percent = percent
+        self.limit = U64(min(2.5 * (100 - percent) / 100, 1 - 2**-53) * 2**64)
 
-    @functools.lru_cache(maxsize=None)
-    def size_class(self, number: int) -> int:
-        """Smallest set size of a class; linked sets lie in the same class or in neighbouring ones."""
-        return 1 if number == 0 else self.size_class(number - 1) * 100 // self.percent + 1
-
-    def class_of(self, size: int) -> int:
-        number = 0
-        while self.size_class(number + 1) <= size:
-            number += 1
-        return number
-
-    @functools.lru_cache(maxsize=None)
-    def cuts(self, number: int) -> np.ndarray:
-        """Ends of the hash ranges for pairs whose larger set is in the class: two more than can differ."""
-        largest = self.size_class(number + 1) - 1
-        differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
-        parts = differ + 2 if differ else 0
-        return np.array([((i + 1) << 64) // parts - 1 for i in range(parts)], U64)
-
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """The keys of a set, for its own class and as the smaller side of a pair in the next one."""
-        size, keys, sparse = len(shingles), [], False
-        if not size:
-            return np.zeros(0, U64)
-        sums = np.zeros(size + 1, U64)
-        np.cumsum(mix(shingles), dtype=U64, out=sums[1:])
-        own = self.class_of(size)
-        for number in (own, own + 1):
-            cuts = self.cuts(number)
-            if not len(cuts):
-                continue
-            ends = np.searchsorted(shingles, cuts, side="right")
-            starts = np.concatenate(([0], ends[:-1]))
-            full = np.flatnonzero(ends > starts)
-            keys.append(mix(sums[ends[full]] - sums[starts[full]] + U64(number * 0x10001)))
-            # Two linked sets agree on at least two parts; if both may be empty ones, single shingles tell.
-            sparse |= len(cuts) - len(full) >= 2
-        if sparse:
-            keys.append(mix(shingles[:size - -(-size * self.percent // 100) + 1] + U64(0x5BD1E995)))
-        return np.concatenate(keys) if keys else np.zeros(0, U64)
+    def lack(self, size: int) -> int:
+        return size * (100 - self.percent) // 100
+
+    def keys(self, shingles: np.ndarray) -> tuple[np.ndarray, int]:
+        """The keys of a sorted set, and how many of them are even."""
+        some = int(np.searchsorted(shingles, self.limit))
+        even = mix(shingles[:some]) & ~U64(1)
+        if some > self.lack(len(shingles)):
+            return even, some
+        return np.concatenate([even, mix(shingles + U64(1)) | U64(1)]), some
 
 
 class Family:
@@ -166,23 +147,6 @@ class Family:
             self.distances(pivot, points[self.root[points] != self.root[pivot]])
 
 
-def _grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Runs of rows with equal keys, from batches sorted by them."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([held, table]) if held is not None else table
-        columns = np.array([table[k].to_numpy() for k in keys])
-        edges = np.flatnonzero((columns[:, 1:] != columns[:, :-1]).any(axis=0)) + 1
-        at = 0
-        for edge in edges:
-            yield table.slice(at, edge - at)
-            at = edge
-        held = table.slice(at)
-    if held is not None and held.num_rows:
-        yield held
-
-
 def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of docs (doc_id, text).
 
@@ -190,50 +154,65 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 5, perc
     at least ``percent`` per cent Jaccard similarity; component_id is the
     smallest doc_id reachable by links. A-Z count as a-z. A text with fewer
     words is one shingle; one without words, or null, links with nothing.
-    Repeated rows are linked like any equal texts.
+    Repeated rows are linked like any equal texts; a null doc_id is larger than all others.
     """
-    texts = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    routing_percent = percent
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows (key, point, with): a point under a key, or a point already seen to share a key with another."""
-        routing = Routing(routing_percent)
-        for batch in slices(batches, "text", 8 << 20):
-            keys, points = [np.zeros(0, U64)], [np.zeros(0, U64)]
-            for part in slices(iter([batch]), "text"):
-                for shingles in shingle_sets(part.column("text"), words):
-                    keys.append(routing.keys(shingles))
-                    if len(keys[-1]):
-                        points.append(np.full(len(keys[-1]), point(shingles)))
-            key, node = np.concatenate(keys), np.concatenate(points)
-            if not len(key):
-                continue
-            order = np.lexsort((node, key))
-            key, node = key[order], node[order]
-            first = np.concatenate(([True], key[1:] != key[:-1]))
-            leader = node[first][np.cumsum(first) - 1]
-            again = leader != node
-            pairs = np.unique(np.stack([node[again], leader[again]]), axis=1)
-            key = np.concatenate([key[first], pairs[0]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(signed(key)), pa.array(signed(np.concatenate([node[first], pairs[0]]))),
-                 pa.array(signed(np.concatenate([node[first], pairs[1]])))], names=["key", "point", "with"])
+    texts = docs.selectExpr(f"coalesce(cast(doc_id as long), {NO_ID}) doc_id", "cast(text as string) text")
+    routing = Routing(percent)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = list(shingle_sets(batch.column("text"), words))
+            keys = [routing.keys(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(signed(np.array([point(s) for s in sets], U64)))], names=["doc_id", "size", "point"])
-
-    measured = written(spark, texts.mapInArrow(measure, "doc_id long, size long, point long"), "points")
-
-    # Each task sends a key once, so a key that many documents share arrives once per batch at most.
-    routed = texts.mapInArrow(route, "key long, point long, with long")
-    lowest = F.expr("min(point) OVER (PARTITION BY key)")
-    meeting = routed.select("point", "with", lowest.alias("lowest")).where("point <> lowest OR point <> with") \
-        .select("point", F.explode(F.array("with", "lowest")).alias("b")).where("point <> b").distinct()
-    families = connected_components(spark, meeting.select(F.col("point").alias("a"), "b"))
+                 pa.array(signed(np.array([point(s) for s in sets], U64))),
+                 pa.array([even for _, even in keys], pa.int64()), pa.array([len(k) for k, _ in keys], pa.int64())],
+                names=["doc_id", "size", "point", "even", "sent"])
+
+    measured = written(spark, texts.mapInArrow(measure, "doc_id long, size long, point long, even long, sent long"), "points")
+    buckets = 1 + (measured.agg(F.sum("sent")).first()[0] or 0) // RANGE
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", TEXT):
+            keys = [routing.keys(s)[0] for part in slices(iter([batch]), "text")
+                    for s in shingle_sets(part.column("text"), words)]
+            docs = np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k in keys])
+            keys = np.concatenate(keys)
+            order = np.argsort(keys, kind="stable")
+            keys, docs = keys[order], docs[order]
+            first = np.concatenate(([True], keys[1:] != keys[:-1]))[:len(keys)]
+            times = np.diff(np.append(np.flatnonzero(first), len(keys)))
+            # A very frequent shingle is answered here, and one mark tells the other tasks.
+            frequent = np.repeat(times >= FREQUENT, times)
+            sent = first | ~frequent
+            yield parcels(keys[sent], docs[sent], frequent[sent], buckets)
+            yield parcels(keys[frequent], docs[frequent], frequent[frequent], buckets, answered=True)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for answered, keys, docs, marks in opened(batches):
+            times = np.full(len(keys), FREQUENT)
+            if not answered:
+                starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+                length = np.diff(np.append(starts, len(keys)))
+                marked = np.maximum.reduceat(marks, starts) > 0
+                times = np.repeat(np.where(marked, FREQUENT, np.minimum(length, FREQUENT)), length)
+                keep = (times > 1) & (marks == 0)
+                keys, docs, times = keys[keep], docs[keep], times[keep]
+            yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(signed(keys)), pa.array(times, pa.int64())],
+                                             names=["doc_id", "key", "times"])
+
+    shared = by_range(texts.mapInArrow(deal, PARCEL)).mapInArrow(count, "doc_id long, key long, times long")
+    # Shingles of no other document are known to be lacking; the next ones, rarest first, must hold a common one.
+    rarest = F.sort_array(F.collect_list(F.struct("times", "key")))
+    lacking = F.when(F.col("odd") == 1, F.col("size")).otherwise(F.col("even")) - F.size("keys")
+    most = F.floor(F.col("size") * (100 - percent) / 100) + 1 - lacking
+    meeting = written(spark, shared.groupBy("doc_id", F.col("key").bitwiseAND(1).alias("odd")).agg(rarest.alias("keys"))
+                      .join(measured, "doc_id").where(most > 0)
+                      .select("point", F.explode(F.slice("keys", F.lit(1), most.cast("int"))).alias("key"))
+                      .select("point", "key.key").distinct(), "meeting")
+    lowest = meeting.groupBy("key").agg(F.min("point").alias("lowest"))
+    families = connected_components(spark, meeting.join(lowest, "key").where("point <> lowest")
+                                    .select(F.col("point").alias("a"), F.col("lowest").alias("b")))
 
     carriers = written(spark, measured.where("size > 0").groupBy("point").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size")).join(
@@ -254,7 +233,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 5, perc
                                              names=["point", "family", "i", "j", "shingles"]).filter(own)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for family in _grouped(batches, ["family", "i", "j"]):
+        for family in runs(batches, ["family", "i", "j"]):
             if family.num_rows > 1:
                 points = family["point"].to_numpy()
                 root = Family([np.frombuffer(s, U64) for s in family["shingles"].to_pylist()], percent).join()
@@ -273,5 +252,5 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 5, perc
     smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
     component = named.join(smallest, "root").select("point", "component_id")
     return measured.join(component, "point", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"),
+        F.expr(f"nullif(doc_id, {NO_ID})").alias("doc_id"), F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

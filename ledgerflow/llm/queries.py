@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import exact_dedup, language_id, metric_join, packing, secret_grammar
+from ledgerflow.llm import exact_dedup, language_id, metric_join, packing, phrase_dedup, secret_grammar
 from ledgerflow.llm.tables import share_package
 from ledgerflow.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = language_id.train(spark, docs.where(~F.coalesce(held_out, F.lit(False))))
-    return language_id.identify(spark, docs, model).select(
+    return language_id.identify(spark, docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -67,3 +67,9 @@ def rank(kind):
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nearly all their three-word shingles, named by their smallest id."""
     return metric_join.similar_documents(spark, documents(spark, tables_dir), words=3, percent=90)
+
+
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier ones word for word, and a checksum of what remains."""
+    stripped = phrase_dedup.remove_repeats(spark, documents(spark, tables_dir))
+    return stripped.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import written
+from ledgerflow.llm.tables import small_or_shuffled, written
 from ledgerflow.llm.text import slices
 
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -210,3 +210,28 @@ def find_secrets(spark: SparkSession, docs: DataFrame, examples: int = 1500, lon
     plain = F.size("other") == 0
     rest = found.where(~plain).mapInArrow(score, f"doc_id long, base {span}, learned {span}")
     return found.where(plain).select("doc_id", "base", F.col("other").alias("learned")).unionByName(rest)
+
+
+def redact(spark: SparkSession, docs: DataFrame, found: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """docs with each found span of ``text`` replaced by ``mask``; overlapping spans count as one."""
+    spans = found.where("size(base) + size(learned) > 0").selectExpr(
+        "doc_id as __id", "transform(concat(base, learned), s -> struct(s.start, s.end)) as __spans")
+    names = docs.columns
+    marked = docs.join(small_or_shuffled(written(spark, spans, "redactions").dropDuplicates(["__id"])),
+                       F.col("doc_id").eqNullSafe(F.col("__id")), "left")
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("__spans").to_pylist()):
+                parts, at = [], 0
+                for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
+                    if start >= at:
+                        parts += [text[at:start], mask]
+                    at = max(at, end)
+                texts.append("".join([*parts, text[at:]]) if parts else text)
+            kept = [pa.array(texts, pa.string()) if name == "text" else batch.column(name) for name in names]
+            yield pa.RecordBatch.from_arrays(kept, names=names)
+
+    clean = marked.where("__spans IS NULL").select(docs.columns)
+    return clean.unionByName(marked.where("__spans IS NOT NULL").mapInArrow(replace, docs.schema))
