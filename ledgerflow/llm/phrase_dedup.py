@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.exchange import PARCEL, RANGE, TEXT, by_range, opened, parcels, runs
+from ledgerflow.llm.exchange import PARCEL, RANGE, TEXT, by_range, opened, parcels
 from ledgerflow.llm.tables import small_or_shuffled, written
-from ledgerflow.llm.text import slices, split_words, window_hashes
+from ledgerflow.llm.text import U64, mix, slices, split_words, window_hashes
 
 NO_ID = (1 << 63) - 1
 
@@ -65,25 +65,24 @@ def repeated_spans(spark: SparkSession, texts: DataFrame, window: int) -> DataFr
                 starts = _starts(hashes)
                 earliest = np.repeat(np.minimum.reduceat(docs, starts), np.diff(np.append(starts, len(docs))))
                 docs, at = docs[docs > earliest], at[docs > earliest]
-            order = np.argsort(docs, kind="stable")
-            docs, at = docs[order], at[order].astype(np.int32)
-            starts = _starts(docs)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[starts]), pa.array([a.tobytes() for a in np.split(at, starts[1:])][:len(starts)], pa.binary())],
-                names=["doc_id", "at"])
+            place = mix(docs.astype(U64))
+            order = np.argsort(place, kind="stable")
+            yield parcels(place[order], docs[order], at[order], 1 + buckets // 8)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, ["doc_id"]):
-            at = np.unique(np.concatenate([np.frombuffer(raw, np.int32) for raw in table["at"].to_pylist()]))
-            breaks = np.flatnonzero(np.diff(at) > window) + 1
-            starts, ends = at[np.append(0, breaks)], at[np.append(breaks - 1, len(at) - 1)] + window
+        for _, _, docs, at in opened(batches):
+            order = np.lexsort((at, docs))
+            docs, at = docs[order], at[order].astype(np.int64)
+            new = np.concatenate(([True], docs[1:] != docs[:-1]))
+            opens = np.flatnonzero(new | np.concatenate(([True], np.diff(at) > window)))
+            starts, ends = at[opens], at[np.append(opens[1:] - 1, len(at) - 1)] + window
+            offsets = np.append(np.flatnonzero(new[opens]), len(opens)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [table["doc_id"].combine_chunks()[:1], pa.array([starts], pa.list_(pa.int32())),
-                 pa.array([ends], pa.list_(pa.int32()))], names=["doc_id", "starts", "ends"])
+                [pa.array(docs[new]), pa.ListArray.from_arrays(offsets, pa.array(starts.astype(np.int32))),
+                 pa.ListArray.from_arrays(offsets, pa.array(ends.astype(np.int32)))], names=["doc_id", "starts", "ends"])
 
-    found = by_range(texts.mapInArrow(deal, PARCEL)).mapInArrow(look_up, "doc_id long, at binary")
-    return found.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(
-        parse, "doc_id long, starts array<int>, ends array<int>")
+    found = by_range(texts.mapInArrow(deal, PARCEL)).mapInArrow(look_up, PARCEL)
+    return by_range(found).mapInArrow(parse, "doc_id long, starts array<int>, ends array<int>")
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = 13) -> DataFrame:
