@@ -3,7 +3,7 @@
 A parcel holds the elements of one hash range from a few megabytes of text.
 Numbers are stored by byte position, so the shuffle's compression removes the
 bytes that hardly vary. All parcels of a range meet in one task, a range at a
-time; ranges are chosen so that each holds about a million elements.
+time; ranges are chosen so that each holds about half a million elements.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from ledgerflow.llm.text import U64
 
 PARCEL = "bucket long, hashes binary, docs binary, marks binary"
-RANGE = 1 << 20
-TEXT = 8 << 20
+RANGE = 1 << 19
+TEXT = 4 << 20
 
 
 def _packed(numbers: np.ndarray) -> bytes:

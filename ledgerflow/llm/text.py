@@ -104,7 +104,7 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     return Words(data, offsets, hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most about ``most`` bytes of text, or one row.
 
     Keeps the working memory of the vectorised steps bounded when documents are long.
