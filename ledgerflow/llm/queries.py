@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import exact_dedup, language_id, metric_join, packing, phrase_dedup, secret_grammar
+from ledgerflow.llm import exact_dedup, language_id, line_labels, main_text, metric_join, packing, \
+    phrase_dedup, pieces, secret_grammar, toxicity
 from ledgerflow.llm.tables import share_package
 from ledgerflow.sources.tables import read_table
 
@@ -73,3 +74,40 @@ def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats earlier ones word for word, and a checksum of what remains."""
     stripped = phrase_dedup.remove_repeats(spark, documents(spark, tables_dir))
     return stripped.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    share_package(spark)
+    texts = main_text.extract(read_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives the text back."""
+    model = tokenizer("piece_bpe_32k.model")
+    encoded = pieces.encode_documents(documents(spark, tables_dir), model)
+    return pieces.decode_documents(encoded, model).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
+        (F.col("decoded") == F.col("text")).alias("round_trip"))
+
+
+def labelled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with a quality and a toxicity label."""
+    labels = read_table(spark, tables_dir, "labels").where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    return documents(spark, tables_dir).select("doc_id", "text").join(labels, "doc_id")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability and verdict of low quality and of toxicity for every document."""
+    labelled = labelled_documents(spark, tables_dir).withColumn("low_quality", 1 - F.col("quality"))
+    chain = toxicity.train(spark, labelled, ["low_quality", "toxic"])
+    return toxicity.classify(spark, documents(spark, tables_dir), chain)
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts behind the quality rules and the verdict on every document."""
+    model = line_labels.train(spark, labelled_documents(spark, tables_dir))
+    return line_labels.judge(spark, documents(spark, tables_dir), model).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "content_share")

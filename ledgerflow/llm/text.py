@@ -32,9 +32,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
-_SYMBOLS = mix(np.arange(1, 257, dtype=U64) * _BASE)
-_LOWERED = _SYMBOLS.copy()
-_LOWERED[65:91] = _SYMBOLS[97:123]
+SYMBOL_VALUES = mix(np.arange(1, 257, dtype=U64) * _BASE)
+_LOWERED = SYMBOL_VALUES.copy()
+_LOWERED[65:91] = SYMBOL_VALUES[97:123]
 
 
 def _power(kind: str, n: int) -> np.ndarray:
@@ -100,7 +100,7 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     after[:-1] |= space[1:]
     starts = np.flatnonzero(~space & before)
     ends = np.flatnonzero(~space & after) + 1
-    hashes = Spans((_LOWERED if lower else _SYMBOLS)[data]).hashes(starts, ends)
+    hashes = Spans((_LOWERED if lower else SYMBOL_VALUES)[data]).hashes(starts, ends)
     return Words(data, offsets, hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
