@@ -28,7 +28,8 @@ JOB_MODULES = ["sales", "versions", "rules", "topics", "capture", "maintenance",
 
 def _stream(spark, args):
     topics = [PRODUCTS_TOPIC, ORDERS_TOPIC, ITEMS_TOPIC] if args.format == "kafka" else None
-    return read_topic_stream(spark, args.source, fmt=args.format, topics=topics)
+    return read_topic_stream(spark, args.source, fmt=args.format, topics=topics,
+                             backlog=args.command != "hourly")
 
 
 def _wait(queries, once):

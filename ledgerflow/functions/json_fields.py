@@ -21,8 +21,14 @@ BASE64 = r"^[A-Za-z0-9+/]+={0,2}$"
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a variant; NULL when the text is not exactly one valid JSON value.
+
+    The parser ignores what follows a complete value, so the text is read as
+    the only element of an array.
+    """
+    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(elements, "$[1]", "variant").isNull(),
+                  F.try_variant_get(elements, "$[0]", "variant"))
 
 
 def node(v: Column, path: str) -> Column:

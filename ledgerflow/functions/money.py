@@ -19,15 +19,18 @@ def truncate_money(x: Column) -> Column:
 def money_from_base64(text: Column) -> Column:
     """Decode base64 of a big-endian two's-complement unscaled value at scale 2.
 
-    Values longer than 8 bytes cannot be money at this scale and give NULL.
+    Longer values may only repeat their sign in the leading bytes. Text that is
+    not base64, and values too large for money, give NULL.
     """
-    raw = F.unbase64(text)
-    n = F.octet_length(raw)
-    unsigned = F.conv(F.hex(raw), 16, 10).cast("decimal(38,0)")
-    negative = F.conv(F.substring(F.hex(raw), 1, 1), 16, 10).cast("int") >= 8
+    digits = F.hex(F.try_to_binary(text, F.lit("base64")))
+    low = F.substring(digits, -16, 16)
+    n = F.least(F.octet_length(digits) / 2, F.lit(8))
+    unsigned = F.conv(low, 16, 10).cast("decimal(38,0)")
+    negative = digits.rlike("^[89A-F]")
+    fits = (F.octet_length(digits) <= 16) | digits.rlike("^(00)+[0-7].{15}$|^(FF)+[89A-F].{15}$")
     span = F.pow(F.lit(256.0), n).cast("decimal(38,0)")
     unscaled = F.when(negative, unsigned - span).otherwise(unsigned)
-    return F.when((n > 0) & (n <= 8), (unscaled / F.lit(100)).try_cast(MONEY))
+    return F.when((n > 0) & fits, (unscaled / F.lit(100)).try_cast(MONEY))
 
 
 def divide_money(amount: Column, count: Column) -> Column:

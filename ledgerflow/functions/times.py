@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 # The accepted shapes, as (recognising pattern, parse step), in the order tried:
 #   ISO 8601 with Z or an offset, optional fraction:  2025-06-01T12:00:00.987+02:00
 #   yyyy-MM-dd HH:mm:ss (UTC):                        2025-06-01 10:00:00
-#   epoch seconds:                                    1748772000
+#   epoch seconds, up to ten digits:                  1748772000
 #   yyyyMMddHHmmss (UTC):                             20250601100000
 #   dd/MM/yyyy HH:mm:ss, day first (UTC):             01/06/2025 10:00:00
 #   EEE, dd MMM yyyy HH:mm:ss GMT:                    Sun, 01 Jun 2025 10:00:00 GMT
 ISO_ZONED = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 SPACED = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-EPOCH = r"^\d{1,13}$"
+EPOCH = r"^\d{1,10}$"
 COMPACT = r"^\d{14}$"
 DAY_FIRST = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$"
 HTTP_DATE = r"^[A-Z][a-z]{2}, \d{2} [A-Z][a-z]{2} \d{4} \d{2}:\d{2}:\d{2} GMT$"

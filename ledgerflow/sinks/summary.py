@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.functions.dates import as_date
@@ -51,11 +50,9 @@ def refresh_daily_sales(spark: SparkSession, tables_dir: str, summary_root: str,
 
 
 def _stored_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerflow.sources.tables import read_table
-    try:
-        return read_table(spark, tables_dir, "daily_sales_stats")
-    except AnalysisException:
-        return spark.createDataFrame([], SUMMARY_DDL)
+    from ledgerflow.sources.tables import read_if_written, table_path
+    stored = read_if_written(spark, table_path(tables_dir, "daily_sales_stats"))
+    return spark.createDataFrame([], SUMMARY_DDL) if stored is None else stored
 
 
 def seed_summary(spark: SparkSession, tables_dir: str, summary_root: str) -> None:

@@ -8,10 +8,11 @@ wrote and nothing else.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.tables import read_if_written
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: list[str] | None = None) -> None:
     """Append one micro-batch as partition ``batch_id`` (replays overwrite it)."""
@@ -24,15 +25,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: list[str] | No
 
 def read_batches(spark: SparkSession, path: str, schema_ddl: str | None = None) -> DataFrame:
     """Read a table written by ``write_batch``; an unwritten table reads empty."""
-    try:
+    if schema_ddl is None:
         return spark.read.parquet(path)
-    except AnalysisException:
-        if schema_ddl is None:
-            raise
-        return spark.createDataFrame([], schema_ddl)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    table = read_if_written(spark, path)
+    return spark.createDataFrame([], schema_ddl) if table is None else table

@@ -9,19 +9,18 @@ the same content.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.tables import read_if_written
+
 COMMITS = "_commits"
 
 
 def last_version(spark: SparkSession, root: str) -> int | None:
     """Newest committed version number, or None."""
-    try:
-        row = spark.read.parquet(f"{root}/{COMMITS}").agg(F.max("batch_id").alias("v")).first()
-    except AnalysisException:
-        return None
+    log = read_if_written(spark, f"{root}/{COMMITS}")
+    row = log.agg(F.max("batch_id").alias("v")).first() if log is not None else None
     return int(row["v"]) if row and row["v"] is not None else None
 
 

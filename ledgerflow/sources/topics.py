@@ -25,12 +25,12 @@ def _kafka_columns(df: DataFrame) -> DataFrame:
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                       topics: list[str] | None = None, options: dict[str, str] | None = None,
                       max_files_per_trigger: int | None = None,
-                      min_partitions: int | None = None) -> DataFrame:
+                      min_partitions: int | None = None, backlog: bool = True) -> DataFrame:
     """A streaming DataFrame of landed records.
 
     For ``fmt='kafka'``, ``source`` is the bootstrap servers and ``topics`` the
-    subscription; the first start reads from the latest offsets and the
-    checkpoint decides every later start. For file formats ``source`` is a
+    subscription; the first start reads everything the topic holds, or only new
+    records without ``backlog``, and the checkpoint decides every later start. For file formats ``source`` is a
     folder or a single file of landed records.
 
     ``min_partitions`` spreads each micro-batch over at least that many tasks:
@@ -39,7 +39,8 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     opts = dict(options or {})
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", source)
-                  .option("subscribe", ",".join(topics or [])).option("startingOffsets", "latest"))
+                  .option("subscribe", ",".join(topics or []))
+                  .option("startingOffsets", "earliest" if backlog else "latest"))
         if min_partitions:
             reader = reader.option("minPartitions", str(min_partitions))
         for k, v in opts.items():
@@ -64,14 +65,11 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
 
 def from_offsets(records: DataFrame, start: dict[int, int]) -> DataFrame:
     """Skip the backlog of a landed topic: keep records at or after each
-    partition's start offset (partitions not listed are skipped entirely)."""
-    if not start:
-        return records.limit(0)
-    cond = None
+    partition's start offset. Partitions not listed appeared later and are read
+    from their beginning."""
     for partition, offset in sorted(start.items()):
-        c = (F.col("kafka_partition") == F.lit(int(partition))) & (F.col("kafka_offset") >= F.lit(int(offset)))
-        cond = c if cond is None else cond | c
-    return records.filter(cond)
+        records = records.filter((F.col("kafka_partition") != int(partition)) | (F.col("kafka_offset") >= int(offset)))
+    return records
 
 
 def latest_offsets(records: DataFrame) -> DataFrame:

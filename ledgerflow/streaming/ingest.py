@@ -3,23 +3,24 @@
 Each micro-batch decodes its records once, appends accepted rows (sorted by id)
 to the typed table and rejected ones, with their reason, to the dead-letter
 table. Both writes go to the batch's own partition, so a replayed batch is
-harmless. Copies of a record redelivered within ``dedup_delay`` of broker time
-are dropped by bounded streaming state; a later copy falls behind the
-``kafka_ts`` watermark and is dropped as late, so state never grows without
-bound.
+harmless. Offsets grow within a topic partition, so the highest stored offset
+of each partition tells redelivered records from new ones, however far one
+partition lags behind another. These few marks are all the state there is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators import changes as ch
 from ledgerflow.sinks.tables import write_batch
+from ledgerflow.sources.tables import read_if_written
 from ledgerflow.streaming.runner import foreach_batch, start
 
-DEFAULT_DEDUP_DELAY = "1 hour"
+OFFSETS = "_offsets"
+OFFSETS_DDL = "topic string, kafka_partition int, stored long, batch_id long"
 
 
 def ingest_columns(entity: str) -> list[str]:
@@ -41,15 +42,25 @@ def ingest_batch(batch: DataFrame, batch_id: int, entity: str, table_path: str,
         decoded.unpersist()
 
 
+def stored_offsets(spark: SparkSession, table_path: str, batch_id: int) -> DataFrame:
+    """(topic, kafka_partition, stored): the highest offsets stored before the batch."""
+    marks = read_if_written(spark, f"{table_path}/{OFFSETS}/slot={(batch_id + 1) % 2}", OFFSETS_DDL)
+    marks = spark.createDataFrame([], OFFSETS_DDL) if marks is None else marks
+    return marks.filter(F.col("batch_id") < batch_id).drop("batch_id")
+
+
 def start_ingest(stream: DataFrame, entity: str, table_path: str, dead_letter_path: str,
-                 checkpoint: str, dedup_delay: str = DEFAULT_DEDUP_DELAY,
-                 once: bool = False) -> StreamingQuery:
+                 checkpoint: str, once: bool = False) -> StreamingQuery:
     """Start ingesting ``entity``'s topic from ``stream`` into ``table_path``."""
-    records = (ch.topic_records(stream, entity)
-               .withWatermark("kafka_ts", dedup_delay)
-               .dropDuplicatesWithinWatermark(ch.RECORD_KEY))
-
     def each(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, entity, table_path, dead_letter_path)
+        spark, partition = batch.sparkSession, ["topic", "kafka_partition"]
+        before = stored_offsets(spark, table_path, batch_id)
+        new = batch.join(F.broadcast(before), partition, "left").filter(
+            "stored IS NULL OR kafka_offset > stored").select(batch.columns)
+        after = before.unionByName(new.groupBy(*partition).agg(F.max("kafka_offset").alias("stored"))) \
+            .groupBy(*partition).agg(F.max("stored").alias("stored"), F.lit(int(batch_id)).cast("long").alias("batch_id"))
+        ingest_batch(new, batch_id, entity, table_path, dead_letter_path)
+        # Two slots in turn: a replayed batch still finds what was stored before it.
+        after.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/{OFFSETS}/slot={batch_id % 2}")
 
-    return start(foreach_batch(records, each), checkpoint, once=once)
+    return start(foreach_batch(ch.topic_records(stream, entity), each), checkpoint, once=once)

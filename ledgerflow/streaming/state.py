@@ -17,11 +17,11 @@ sees half a batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import changes as ch
+from ledgerflow.sources.tables import read_if_written
 
 COMMITS = "_commits"
 SNAPSHOTS = "_snapshots"
@@ -45,10 +45,8 @@ def state_ddl(entity: str) -> str:
 
 
 def _max_logged(spark: SparkSession, path: str) -> int | None:
-    try:
-        row = spark.read.parquet(path).agg(F.max("batch_id").alias("b")).first()
-    except AnalysisException:
-        return None
+    log = read_if_written(spark, path)
+    row = log.agg(F.max("batch_id").alias("b")).first() if log is not None else None
     return int(row["b"]) if row and row["b"] is not None else None
 
 
@@ -75,51 +73,53 @@ def net_changes(decoded_ok: DataFrame, fields: list[str]) -> DataFrame:
                                ["op", *rest, "kafka_partition", "kafka_offset"]])
 
 
-def _current(snapshot: DataFrame, deltas: DataFrame, columns: list[str]) -> DataFrame:
-    rows = snapshot.select(F.lit(None).cast("string").alias("op"), *columns).unionByName(
-        deltas.select("op", *columns))
-    rest = [c for c in columns if c != "id"]
-    best = rows.groupBy("id").agg(F.max_by(F.struct("op", *rest), "kafka_offset").alias("_b"))
-    live = best.filter(~F.coalesce(F.col("_b.op") == F.lit("d"), F.lit(False)))
-    return live.select("id", *[F.col(f"_b.{c}").alias(c) for c in rest])
+def _latest(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The newest change per id, deletes included."""
+    rest = ["op", *[c for c in columns if c != "id"]]
+    best = rows.groupBy("id").agg(F.max_by(F.struct(*rest), "kafka_offset").alias("_b"))
+    return best.select("id", *[F.col(f"_b.{c}").alias(c) for c in rest])
 
 
 def _snapshot_at_or_before(spark: SparkSession, root: str, last: int) -> int | None:
-    try:
-        row = (spark.read.parquet(f"{root}/{SNAPSHOTS}").filter(F.col("batch_id") <= F.lit(last))
-               .agg(F.max("batch_id").alias("b")).first())
-    except AnalysisException:
-        return None
+    log = read_if_written(spark, f"{root}/{SNAPSHOTS}")
+    row = log.filter(F.col("batch_id") <= last).agg(F.max("batch_id").alias("b")).first() if log is not None else None
     return int(row["b"]) if row and row["b"] is not None else None
 
 
+def _latest_changes(spark: SparkSession, root: str, schema_ddl: str, last: int | None) -> DataFrame:
+    """The newest change per id up to a committed batch, over the last snapshot and the deltas after it."""
+    kept_ddl = f"op string, {schema_ddl}"
+    empty = spark.createDataFrame([], kept_ddl)
+    if last is None or last < 0:
+        return empty
+    version = _snapshot_at_or_before(spark, root, last)
+    snapshot = empty if version is None else spark.read.schema(kept_ddl).parquet(f"{root}/snapshot/v={version}")
+    # Without any delta, every committed batch so far was empty for this table.
+    deltas = read_if_written(spark, f"{root}/deltas", f"{kept_ddl}, batch_id long")
+    if deltas is not None:
+        after = -1 if version is None else version
+        snapshot = snapshot.unionByName(deltas.filter(
+            (F.col("batch_id") > after) & (F.col("batch_id") <= last)).drop("batch_id"))
+    return _latest(snapshot, [c for c in empty.columns if c != "op"])
+
+
 def read_state(spark: SparkSession, root: str, schema_ddl: str, upto: int | None = None) -> DataFrame:
     """The state as of the newest commit at the time of the call, or as of batch
     ``upto`` when given (empty before the first commit)."""
     last = last_committed(spark, root)
     if last is not None and upto is not None:
         last = min(last, upto)
-    empty = spark.createDataFrame([], schema_ddl)
-    if last is None or last < 0:
-        return empty
-    columns = empty.columns
-    snap_version = _snapshot_at_or_before(spark, root, last)
-    snapshot = (spark.read.schema(schema_ddl).parquet(f"{root}/snapshot/v={snap_version}")
-                if snap_version is not None else empty)
-    after = snap_version if snap_version is not None else -1
-    delta_ddl = f"op string, {schema_ddl}, batch_id long"
-    try:
-        deltas = spark.read.schema(delta_ddl).parquet(f"{root}/deltas")
-    except AnalysisException:
-        # Every committed batch so far was empty for this table.
-        deltas = spark.createDataFrame([], delta_ddl)
-    deltas = deltas.filter((F.col("batch_id") > F.lit(after)) & (F.col("batch_id") <= F.lit(last)))
-    return _current(snapshot, deltas, columns)
+    return _latest_changes(spark, root, schema_ddl, last).filter("op IS DISTINCT FROM 'd'").drop("op")
 
 
 def compact(spark: SparkSession, root: str, schema_ddl: str, batch_id: int) -> None:
-    """Fold the committed deltas into a new snapshot version."""
-    read_state(spark, root, schema_ddl).write.mode("overwrite").parquet(f"{root}/snapshot/v={batch_id}")
+    """Fold the committed deltas into a new snapshot version.
+
+    Deleted ids keep their last offset there, so a redelivered older record
+    cannot bring them back.
+    """
+    changes = _latest_changes(spark, root, schema_ddl, last_committed(spark, root))
+    changes.write.mode("overwrite").parquet(f"{root}/snapshot/v={batch_id}")
     _log(spark, f"{root}/{SNAPSHOTS}", batch_id)
 
 

@@ -65,7 +65,7 @@ def parse_time(raw):
             t = dt.datetime.strptime(s, "%Y-%m-%d %H:%M:%S").replace(tzinfo=UTC)
         elif re.fullmatch(r"\d{14}", s):
             t = dt.datetime.strptime(s, "%Y%m%d%H%M%S").replace(tzinfo=UTC)
-        elif re.fullmatch(r"\d{1,13}", s):
+        elif re.fullmatch(r"\d{1,10}", s):
             t = dt.datetime.fromtimestamp(int(s), UTC)
         elif re.fullmatch(r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}", s):
             t = dt.datetime.strptime(s, "%d/%m/%Y %H:%M:%S").replace(tzinfo=UTC)
