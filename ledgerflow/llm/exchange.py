@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerflow.llm.text import U64
+from ledgerflow.llm.text import U64, release
 
 PARCEL = "bucket long, hashes binary, docs binary, marks binary"
 RANGE = 1 << 19
@@ -72,6 +72,7 @@ def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray
                                in (("hashes", U64), ("docs", np.int64), ("marks", np.uint32)))
         order = np.argsort(hashes, kind="stable")
         yield table["bucket"][0].as_py() < 0, hashes[order], docs[order], marks[order]
+    release()
 
 
 def by_range(dealt: DataFrame) -> DataFrame:

@@ -104,6 +104,12 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     return Words(data, offsets, hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
+def release() -> None:
+    """Give freed memory back to the system, so that idle workers do not hold on to their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most about ``most`` bytes of text, or one row.
 
@@ -112,12 +118,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 19)
     for batch in batches:
         if not batch.num_rows:
             continue
-        _, offsets = utf8(batch.column(column))
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
         at = 0
         while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+        if len(offsets) > 1 and offsets[-1] > most:
+            release()
 
 
 def signed(x: np.ndarray) -> np.ndarray:
