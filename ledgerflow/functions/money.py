@@ -24,11 +24,12 @@ def money_from_base64(text: Column) -> Column:
     """
     digits = F.hex(F.try_to_binary(text, F.lit("base64")))
     low = F.substring(digits, -16, 16)
-    n = F.least(F.octet_length(digits) / 2, F.lit(8))
+    n = F.least((F.octet_length(digits) / 2).cast("int"), F.lit(8))
     unsigned = F.conv(low, 16, 10).cast("decimal(38,0)")
     negative = digits.rlike("^[89A-F]")
     fits = (F.octet_length(digits) <= 16) | digits.rlike("^(00)+[0-7].{15}$|^(FF)+[89A-F].{15}$")
-    span = F.pow(F.lit(256.0), n).cast("decimal(38,0)")
+    spans = F.array(*[F.lit(str(256**size)).cast("decimal(38,0)") for size in range(1, 9)])
+    span = F.when(n > 0, F.try_element_at(spans, n))
     unscaled = F.when(negative, unsigned - span).otherwise(unsigned)
     return F.when((n > 0) & fits, (unscaled / F.lit(100)).try_cast(MONEY))
 
