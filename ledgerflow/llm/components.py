@@ -17,7 +17,9 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     neighbours in one place, and nothing reaches the driver but a count of
     changes. No edges give an empty table.
     """
-    both = written(spark, edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct(), "edges")
+    # Both directions come from one evaluation: edges may be other ones, equally right, when computed again.
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = written(spark, edges.where("a <> b").select(ways.alias("way")).select("way.*").distinct(), "edges")
     labels = written(spark, both.groupBy(F.col("a").alias("node"))
                      .agg(F.least(F.min("b"), F.first("a")).alias("root")), "labels")
     while True:

@@ -243,7 +243,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 5, perc
 
     member = texts.join(small_or_shuffled(placed), "doc_id").select("text", "point", "family", "i", "j")
     links = member.mapInArrow(sets_of, "point long, family long, i long, j long, shingles binary") \
-        .repartition("family", "i", "j").sortWithinPartitions("family", "i", "j").mapInArrow(link, "a long, b long")
+        .repartition("family", "i", "j").sortWithinPartitions("family", "i", "j", "point").mapInArrow(link, "a long, b long")
     joined = connected_components(spark, links)
 
     first = measured.where("size > 0").groupBy("point").agg(F.min("doc_id").alias("first"))
