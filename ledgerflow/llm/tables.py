@@ -11,6 +11,8 @@ from ledgerflow.session import run_folder
 
 # Rows of a few numbers each that may be sent to every executor (about 16 MB).
 BROADCAST_ROWS = 500_000
+# Bytes of rows that Spark hands to a Python worker at a time; the default of 64 MB is held several times over.
+BATCH_BYTES = 4 << 20
 
 
 def written(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
@@ -32,7 +34,9 @@ def small_or_shuffled(table: DataFrame, rows: int | None = None) -> DataFrame:
 def share_package(spark: SparkSession) -> None:
     """Let Python workers on this machine, or with the same shared folder, import this package from where it lies.
 
-    Other clusters install the package on their workers.
+    Other clusters install the package on their workers. The session also hands
+    them texts in small batches from here on, which bounds their memory.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     spark.sparkContext.environment.setdefault("PYTHONPATH", root)
