@@ -82,25 +82,26 @@ def known_ids(versions: DataFrame, alias: str) -> DataFrame:
     return versions.select(F.col("id").alias(alias)).distinct()
 
 
-def orphan_items(current_items: DataFrame, order_versions: DataFrame,
-                 product_versions: DataFrame, hot_orders: DataFrame | None = None,
-                 hot_products: DataFrame | None = None) -> DataFrame:
-    """Current items whose order or product has no stored row.
-
-    Each check is an outer join to the distinct parent ids that keeps a flag.
-    A best-selling product (or a huge order) is a single hot key on the item
-    side; the given hot keys are salted by item id.
+def missing_parents(item_versions: DataFrame, parents: DataFrame, on: str) -> DataFrame:
+    """Distinct values of ``on`` that any item version names and no parent row has."""
+    return item_versions.select(on).distinct().join(known_ids(parents, on), on, "left_anti")
+
+
+def orphan_items(current_items: DataFrame, item_versions: DataFrame, order_versions: DataFrame,
+                 product_versions: DataFrame) -> DataFrame:
+    """Current items whose order or product has no stored row; a null reference has none.
+
+    The missing ids are found first, from distinct ids only. They are few, so
+    the items meet a small table and a best-selling product needs no care.
     """
-    orders = known_ids(order_versions, "order_id").withColumn("_has_order", F.lit(True))
-    products = known_ids(product_versions, "product_id").withColumn("_has_product", F.lit(True))
     items = current_items.select("id", "order_id", "product_id")
-    flagged = salted_join(salted_join(items, orders, "order_id", "left", "id", hot_orders),
-                          products, "product_id", "left", "id", hot_products)
-    out = flagged.select(
-        "id", "order_id", "product_id",
-        F.col("_has_order").isNull().alias("missing_order"),
-        F.col("_has_product").isNull().alias("missing_product"))
-    return out.filter(F.col("missing_order") | F.col("missing_product"))
+    for on, parents, flag in (("order_id", order_versions, "missing_order"),
+                              ("product_id", product_versions, "missing_product")):
+        missing = missing_parents(item_versions, parents, on).withColumn("_missing", F.lit(True))
+        items = items.join(missing, on, "left").withColumn(
+            flag, F.col(on).isNull() | F.col("_missing").isNotNull()).drop("_missing")
+    return items.filter(F.col("missing_order") | F.col("missing_product")).select(
+        "id", "order_id", "product_id", "missing_order", "missing_product")
 
 
 def deleted_orders(delete_requests: DataFrame, order_versions: DataFrame) -> DataFrame:
@@ -109,12 +110,15 @@ def deleted_orders(delete_requests: DataFrame, order_versions: DataFrame) -> Dat
     return asked.join(known_ids(order_versions, "order_id"), "order_id", "left_semi")
 
 
-def cascade_items(current_items: DataFrame, deleted: DataFrame,
-                  hot_orders: DataFrame | None = None) -> DataFrame:
-    """Current items whose order is deleted (they go with it); hot orders are
-    salted by item id so an order with a great many items does not land on one task."""
-    return salted_join(current_items.select("id", "order_id"), deleted, "order_id", "left_semi", "id",
-                       hot_orders)
+def versions_of_items_in(item_versions: DataFrame, orders: DataFrame) -> DataFrame:
+    """All versions of the items that ever named one of ``orders``."""
+    ids = item_versions.select("id", "order_id").join(orders, "order_id", "left_semi").select("id").distinct()
+    return item_versions.join(ids, "id", "left_semi")
+
+
+def cascade_items(current_items: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Current items whose order is deleted (they go with it)."""
+    return current_items.select("id", "order_id").join(deleted, "order_id", "left_semi").select("id", "order_id")
 
 
 def without_keys(df: DataFrame, keys: DataFrame, on: str, salt_from: str = "id",

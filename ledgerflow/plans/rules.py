@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import rules as ops
-from ledgerflow.operators.joins import hot_keys
 from ledgerflow.operators.versions import (latest_items, latest_items_checked,
                                            latest_orders_checked, latest_products_checked)
 from ledgerflow.sources.tables import read_table
@@ -30,18 +29,16 @@ def check_product_constraints(spark: SparkSession, tables_dir: str) -> DataFrame
 def find_orphan_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current items whose order or product has no stored row, as the foreign keys require."""
     versions = read_table(spark, tables_dir, "item_versions")
-    return ops.orphan_items(latest_items(versions), read_table(spark, tables_dir, "order_versions"),
-                            read_table(spark, tables_dir, "product_versions"),
-                            hot_orders=hot_keys(versions, "order_id"),
-                            hot_products=hot_keys(versions, "product_id"))
+    return ops.orphan_items(latest_items(versions), versions, read_table(spark, tables_dir, "order_versions"),
+                            read_table(spark, tables_dir, "product_versions"))
 
 
 def cascade_delete_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items removed together with the requested (existing) orders."""
     deleted = ops.deleted_orders(read_table(spark, tables_dir, "delete_requests"),
                                  read_table(spark, tables_dir, "order_versions"))
-    versions = read_table(spark, tables_dir, "item_versions")
-    return ops.cascade_items(latest_items(versions), deleted, hot_keys(versions, "order_id"))
+    touched = ops.versions_of_items_in(read_table(spark, tables_dir, "item_versions"), deleted)
+    return ops.cascade_items(latest_items(touched), deleted)
 
 
 def restrict_delete_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Hourly event-time sales figures from the order-item stream.
 
 Event time is the item's ``created_at``; windows are tumbling, epoch-aligned
-and half-open. The watermark tolerates 10 seconds of disorder; rows for
-windows already closed are dropped. Distinct order counts use two chained
+and half-open. The watermark tolerates 10 seconds of disorder; a row is dropped
+only when its window is already closed, however late it is. Distinct order counts use two chained
 aggregations (per window, key and order, then per window and key) instead of a
 set per group, so no state grows with the orders of a busy hour.
 
@@ -44,8 +44,9 @@ def hourly_figures(items: DataFrame, keys: list[str], size: str = WINDOW) -> Dat
 
     ``keys=['order_id']`` gives per-order windows (total_orders is 1);
     ``keys=[]`` shop-wide windows; ``keys=['product_id']`` per-product ones.
+    Records that carry a ``window`` column stay in that window.
     """
-    win = F.window("created_at", size)
+    win = F.col("window") if "window" in items.columns else F.window("created_at", size)
     if keys == ["order_id"]:
         per = _sums(items, [win.alias("window"), "order_id"]).withColumn("orders", F.lit(1))
     else:
@@ -64,17 +65,21 @@ def hourly_figures(items: DataFrame, keys: list[str], size: str = WINDOW) -> Dat
         divide_money(F.col("revenue"), F.col("orders")).alias("average_order_value"))
 
 
-def watermarked(counted: DataFrame, delay: str = DISORDER, drop_copies: bool = True) -> DataFrame:
+def watermarked(counted: DataFrame, delay: str = DISORDER, drop_copies: bool = True,
+                size: str = WINDOW) -> DataFrame:
     """Apply the event-time watermark; drop redelivered copies of one record.
 
-    A copy carries the same event time as its original, so bounded
-    ``dropDuplicatesWithinWatermark`` state catches every copy: while the
-    original's state lives, or afterwards as a late row.
+    A copy carries the same event time as its original, so both fall into one
+    window. Grouping the window's records by partition and offset removes every
+    copy, and a late record still counts while its window is open. The state
+    holds the records of open windows only.
     """
     df = counted.withWatermark("created_at", delay)
-    if drop_copies:
-        df = df.dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
-    return df
+    if not drop_copies:
+        return df
+    return df.groupBy(F.window("created_at", size).alias("window"), "order_id", "product_id",
+                      "kafka_partition", "kafka_offset").agg(
+        *[F.first(c).alias(c) for c in ("quantity", "price", "cost_price")])
 
 
 def hourly_to_daily(hourly: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ STEPS = [
 ]
 
 
-def feed_stepwise(spark, build, fmt="memory"):
+def feed_stepwise(spark, build, steps=STEPS):
     folder = tempfile.mkdtemp(prefix="steps-", dir="/tmp")
     src = os.path.join(folder, "in")
     os.makedirs(src)
@@ -58,7 +58,7 @@ def feed_stepwise(spark, build, fmt="memory"):
         .outputMode("append").option("checkpointLocation", os.path.join(folder, "ck")).start()
     offset = 0
     first_offsets = {}
-    for i, step in enumerate(STEPS):
+    for i, step in enumerate(steps):
         rows = []
         for item_id, order_id, t in step:
             if item_id in first_offsets and i == 2:
@@ -95,6 +95,21 @@ def test_hourly_per_order_stepwise_drops_the_late_row(spark):
     assert dropped >= 1
 
 
+def test_late_record_counts_while_its_hour_is_open(spark):
+    # Made-up steps: item 3 and a copy of item 1 arrive half an hour behind, before 10:00 closes.
+    steps = [[(1, 1, "10:05:00")], [(2, 1, "10:50:00")], [(3, 1, "10:20:00"), (1, 1, "10:05:00")],
+             [(4, 2, "12:00:00")], [(5, 1, "10:30:00")]]
+    build = lambda s: windows.hourly_figures(
+        windows.watermarked(windows.counted_records(decoded_items(s))), [])
+    out, _ = feed_stepwise(spark, build, steps)
+    assert [(r.window_start.hour, r.total_orders, r.total_items_sold) for r in out.collect()] == [(10, 1, 3)]
+
+
+def test_repeats_within_the_bound_keep_records_that_repeat_nothing(spark):
+    out, _ = feed_stepwise(spark, lambda s: dedup.within_watermark(dedup.candidates(decoded_items(s))))
+    assert {r.id for r in out.collect()} == set(range(1, 9))
+
+
 def test_hourly_shop_after_dedup_stepwise(spark):
     build = lambda s: windows.hourly_figures(
         windows.watermarked(dedup.first_arrivals(dedup.candidates(decoded_items(s))),
