@@ -36,12 +36,6 @@ def node(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
-def present(v: Column, path: str) -> Column:
-    """True when the key exists and is not JSON null."""
-    n = node(v, path)
-    return n.isNotNull() & ~F.is_variant_null(n)
-
-
 def kind(v: Column, path: str) -> Column:
     """Type name of the value at ``path`` (e.g. STRING, BIGINT, DECIMAL(4,2))."""
     return F.schema_of_variant(node(v, path))
@@ -52,46 +46,6 @@ def text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
-def text_or_empty(v: Column, path: str) -> Column:
-    """Text field; absent or null gives ''."""
-    return F.coalesce(text(v, path), F.lit(""))
-
-
-def is_integer(v: Column, path: str) -> Column:
-    """An integer number, or a string of digits."""
-    k = kind(v, path)
-    return F.coalesce(k.isin(INT_KINDS) | ((k == "STRING") & text(v, path).rlike(DIGITS)),
-                      F.lit(False))
-
-
-def integer(v: Column, path: str) -> Column:
-    """Integer field as BIGINT; NULL when it is not an integer."""
-    return F.when(is_integer(v, path), text(v, path).try_cast("long"))
-
-
-def count_or_zero(v: Column, path: str) -> Column:
-    """Non-negative integer field; absent, null, negative or unreadable gives 0."""
-    n = integer(v, path)
-    return F.when(n >= 0, n).otherwise(F.lit(0).cast("long"))
-
-
-def money(v: Column, path: str, envelope: Column) -> Column:
-    """Money field at 2 places, cut toward zero; absent or unreadable gives 0.
-
-    In a change envelope a string is the base64 of the unscaled value; anywhere
-    else a string is decimal text.
-    """
-    k = kind(v, path)
-    t = text(v, path)
-    is_number = F.coalesce(F.startswith(k, F.lit("DECIMAL")) | k.isin(*NUMBER_PREFIXES), F.lit(False))
-    decoded = (
-        F.when(is_number, truncate_money(F.try_variant_get(v, path, WIDE)))
-        .when((k == "STRING") & envelope & t.rlike(BASE64), money_from_base64(t))
-        .when(k == "STRING", truncate_money(F.trim(t).try_cast(WIDE)))
-    )
-    return F.coalesce(decoded, F.lit(0).cast("decimal(15,2)"))
-
-
 def is_number_kind(k: Column) -> Column:
     """Whether a variant type name is a number."""
     return F.coalesce(F.startswith(k, F.lit("DECIMAL")) | k.isin(*NUMBER_PREFIXES), F.lit(False))

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import changes as ch
 from ledgerflow.operators.lateness import late_counts_per_window, late_records
-from ledgerflow.schemas import DEAD_LETTERS
 from ledgerflow.session import default_parallelism, run_folder
 from ledgerflow.sinks.tables import read_batches
 from ledgerflow.sources.tables import read_table, spread, table_path
@@ -181,11 +180,6 @@ def dedup_item_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(dedup.KEPT_SCHEMA).parquet(f"{run}/items")
 
 
-def read_dead_letters(spark: SparkSession, run: str) -> DataFrame:
-    """The dead letters a bounded run in folder ``run`` wrote."""
-    return spark.read.schema(DEAD_LETTERS).parquet(f"{run}/dead_letters")
-
-
 def dedup_items_within_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeats of an item id dropped within the 10-second bound (bounded state)."""
     run = run_folder(spark, "dedup-watermark")

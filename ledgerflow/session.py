@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -98,13 +97,3 @@ def scale_conf(input_bytes: int, partition_bytes: int = 128 << 20) -> dict[str,
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def strip_scheme(path: str) -> str:
-    """Local path of a ``file:`` URI; other paths are returned unchanged."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_dir(path: str) -> bool:
-    """Whether a path is an existing local folder."""
-    return os.path.isdir(strip_scheme(path))

@@ -49,12 +49,3 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if target and current < target:
         return df.repartition(target)
     return df
-
-
-def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str,
-                    lower: int, upper: int, num_partitions: int,
-                    properties: dict[str, str] | None = None) -> DataFrame:
-    """Read an operational table over JDBC in ``num_partitions`` parallel key ranges."""
-    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
-                           upperBound=upper, numPartitions=num_partitions,
-                           properties=properties or {})

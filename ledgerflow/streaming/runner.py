@@ -30,13 +30,6 @@ def run_to_end(query: StreamingQuery) -> dict | None:
     return query.lastProgress
 
 
-def final_watermark(progress: dict | None) -> str | None:
-    """The event-time watermark a query had reached, as ISO text."""
-    if not progress:
-        return None
-    return (progress.get("eventTime") or {}).get("watermark")
-
-
 def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands each micro-batch to ``fn``."""
     return df.writeStream.foreachBatch(fn)
