@@ -189,3 +189,45 @@ def status_transitions(order_versions: DataFrame) -> DataFrame:
     return (changed.groupBy(utc_date(F.col("updated_at")).alias("date"), "from_status",
                             F.col("status").alias("to_status"))
             .agg(F.count(F.lit(1)).cast("long").alias("transitions")))
+
+
+def sales_facts(orders: DataFrame, items: DataFrame, product_periods: DataFrame) -> DataFrame:
+    """Every current item with its order, its product as it was at the sale, and the discount given.
+
+    ``product_periods`` are the validity periods of ``versions.product_periods``.
+    An item meets only the periods of its own product, in which repeated and
+    unchanged versions are already merged; adaptive execution splits the items
+    of a best-seller.
+    """
+    header = orders.select(F.col("id").alias("order_id"), "customer_name", "status",
+                           utc_date(F.col("created_at")).alias("order_date"))
+    periods = product_periods.select(F.col("id").alias("_product"), F.col("name").alias("product_name"),
+                                     F.col("price").alias("list_price"), "valid_from", "valid_to")
+    at_sale = ((F.col("product_id") == F.col("_product")) & (F.col("created_at") >= F.col("valid_from"))
+               & (F.col("valid_to").isNull() | (F.col("created_at") < F.col("valid_to"))))
+    revenue = line_revenue(F.col("price"), F.col("quantity"))
+    return items.join(header, "order_id").join(periods, at_sale, "left").select(
+        "id", "order_id", "product_id", "quantity", "price", "cost_price", "customer_name", "status",
+        "order_date", "product_name", "list_price", revenue.cast(MONEY).alias("revenue"),
+        (revenue - line_cost(F.col("cost_price"), F.col("quantity"))).cast(MONEY).alias("profit"),
+        ((F.col("list_price") - F.col("price")) * F.col("quantity")).cast(MONEY).alias("discount"))
+
+
+def summary_findings(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Compare a stored daily summary with the expected figures, one row per date of either.
+
+    ``finding`` is 'missing', 'extra' (no sales on that date), 'repeated', 'stale' or 'ok'.
+    """
+    figures = SALES_COLUMNS[1:]
+    rows = stored.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
+    right = expected.select("date", F.struct(*figures).alias("_expected"))
+    matches = F.struct(*figures).eqNullSafe(F.col("_expected"))
+    per_day = rows.join(right, "date", "full").groupBy("date").agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("stored_rows"),
+        F.coalesce(F.sum(F.when(matches, F.col("_rows"))), F.lit(0)).alias("matching_rows"),
+        F.max("_expected.total_revenue").alias("expected_revenue"),
+        F.max(F.col("_expected").isNotNull()).alias("_sold"))
+    finding = (F.when(F.col("stored_rows") == 0, "missing").when(~F.col("_sold"), "extra")
+               .when(F.col("stored_rows") > 1, "repeated").when(F.col("matching_rows") == 0, "stale")
+               .otherwise("ok"))
+    return per_day.select("date", "stored_rows", "matching_rows", "expected_revenue", finding.alias("finding"))

@@ -10,7 +10,7 @@ combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Tie-break order after updated_at and kafka_timestamp, per stored table.
@@ -118,3 +118,26 @@ def snapshots_at(versions: DataFrame, order: list[str], t1: Column, t2: Column,
             for c in cols]))
 
     return agg.select(key, unpack("_old").alias("old"), unpack("_new").alias("new"))
+
+
+PRODUCT_VALUES = ["name", "description", "price", "cost_price"]
+
+
+def product_periods(product_versions: DataFrame) -> DataFrame:
+    """The periods in which each product's name, description, price and cost held.
+
+    Of versions with the same ``updated_at`` the one counts that the
+    current-version choice prefers. Consecutive versions with equal values form
+    one period; the last period of a product has no end.
+    """
+    order = ["kafka_timestamp", *PRODUCT_TIE_BREAK]
+    per_instant = product_versions.groupBy("id", "updated_at").agg(
+        F.max(F.struct(*order)).alias("_best"))
+    in_time = Window.partitionBy("id").orderBy("updated_at")
+    values = F.struct(*[F.col(f"_best.{c}").alias(c) for c in PRODUCT_VALUES])
+    starts = (per_instant.select("id", "updated_at", values.alias("_now"))
+              .withColumn("_before", F.lag("_now").over(in_time))
+              .filter(~F.col("_now").eqNullSafe(F.col("_before"))))
+    return (starts.withColumn("valid_to", F.lead("updated_at").over(in_time))
+            .select("id", "_now.*", F.col("updated_at").alias("valid_from"), "valid_to",
+                    F.col("valid_to").isNull().alias("is_current")))

@@ -255,3 +255,61 @@ SELECT CAST(timezone('UTC', updated_at) AS DATE) AS date, from_status, status AS
 FROM s WHERE from_status IS NOT NULL AND from_status <> status
 GROUP BY 1, 2, 3
 """
+
+BOUGHT_TOGETHER = f"""
+WITH b AS (SELECT DISTINCT i.order_id, i.product_id FROM ({LATEST_ITEMS}) i
+           JOIN ({LATEST_ORDERS}) o ON o.id = i.order_id WHERE o.status = 'completed'),
+pairs AS (SELECT x.product_id, y.product_id AS companion_id, count(*) AS baskets_together
+          FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id <> y.product_id GROUP BY 1, 2),
+sold AS (SELECT product_id, count(*) AS baskets FROM b GROUP BY 1)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id
+           ORDER BY baskets_together DESC, companion_id) AS INT) AS rank,
+       companion_id, baskets_together, baskets, baskets_together / baskets AS share
+FROM pairs JOIN sold USING (product_id) QUALIFY rank <= 5
+"""
+
+DAILY_SUMMARY_AUDIT = f"""
+WITH e AS ({DAILY_SALES_ALL_HISTORY}),
+days AS (SELECT date FROM e UNION SELECT date FROM daily_sales_stats),
+counted AS (
+    SELECT d.date, (SELECT count(*) FROM daily_sales_stats s WHERE s.date = d.date) AS stored_rows,
+        (SELECT count(*) FROM daily_sales_stats s JOIN e ON e.date = s.date
+            AND e.total_orders = s.total_orders AND e.total_items_sold = s.total_items_sold
+            AND e.total_revenue = s.total_revenue AND e.total_cost = s.total_cost
+            AND e.total_profit = s.total_profit AND e.average_order_value = s.average_order_value
+         WHERE s.date = d.date) AS matching_rows
+    FROM days d)
+SELECT c.date, stored_rows, matching_rows, e.total_revenue AS expected_revenue,
+    CASE WHEN stored_rows = 0 THEN 'missing' WHEN e.date IS NULL THEN 'extra'
+         WHEN stored_rows > 1 THEN 'repeated' WHEN matching_rows = 0 THEN 'stale' ELSE 'ok' END AS finding
+FROM counted c LEFT JOIN e ON e.date = c.date
+"""
+
+# Product versions with one row per id and updated_at.
+_PRODUCT_INSTANTS = """
+SELECT * FROM product_versions QUALIFY row_number() OVER (PARTITION BY id, updated_at
+    ORDER BY kafka_timestamp DESC, price DESC, cost_price DESC, name DESC, description DESC NULLS LAST,
+             created_at DESC) = 1
+"""
+
+PRODUCT_HISTORY = f"""
+WITH starts AS (
+    SELECT * FROM ({_PRODUCT_INSTANTS}) v WINDOW w AS (PARTITION BY id ORDER BY updated_at)
+    QUALIFY lag(id) OVER w IS NULL
+        OR name IS DISTINCT FROM lag(name) OVER w OR description IS DISTINCT FROM lag(description) OVER w
+        OR price IS DISTINCT FROM lag(price) OVER w OR cost_price IS DISTINCT FROM lag(cost_price) OVER w)
+SELECT id, name, description, price, cost_price, updated_at AS valid_from,
+    lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS valid_to,
+    lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) IS NULL AS is_current
+FROM starts
+"""
+
+SALES_FACT_TABLE = f"""
+SELECT i.id, i.order_id, i.product_id, i.quantity, i.price, i.cost_price, o.customer_name, o.status,
+    CAST(timezone('UTC', o.created_at) AS DATE) AS order_date, p.name AS product_name, p.price AS list_price,
+    CAST(i.price * i.quantity AS DECIMAL(15,2)) AS revenue,
+    CAST((i.price - i.cost_price) * i.quantity AS DECIMAL(15,2)) AS profit,
+    CAST((p.price - i.price) * i.quantity AS DECIMAL(15,2)) AS discount
+FROM ({LATEST_ITEMS}) i JOIN ({LATEST_ORDERS}) o ON o.id = i.order_id
+ASOF LEFT JOIN ({_PRODUCT_INSTANTS}) p ON p.id = i.product_id AND i.created_at >= p.updated_at
+"""

@@ -31,3 +31,8 @@ def order_items_as_of(spark: SparkSession, tables_dir: str,
     """The item table as it stood at ``at`` (default: now, i.e. every version)."""
     versions = read_table(spark, tables_dir, "item_versions")
     return ops.latest_items(ops.versions_as_of(versions, as_instant(at)))
+
+
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which name, description, price and cost each product had, and from when to when."""
+    return ops.product_periods(read_table(spark, tables_dir, "product_versions"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.functions.dates import as_date
 from ledgerflow.operators import sales as sales_ops
 from ledgerflow.plans.maintenance import refreshed_summary
-from ledgerflow.plans.sales import reporting_state
+from ledgerflow.plans.sales import reporting_state, sales_fact_table
 from ledgerflow.sinks import versioned
 
 SUMMARY_DDL = ("date date, total_orders long, total_items_sold long, total_revenue decimal(15,2), "
@@ -59,3 +59,9 @@ def seed_summary(spark: SparkSession, tables_dir: str, summary_root: str) -> Non
     """Start a summary store from the stored ``daily_sales_stats`` table."""
     from ledgerflow.sources.tables import read_table
     versioned.write_version(read_table(spark, tables_dir, "daily_sales_stats"), summary_root)
+
+
+def refresh_sales_facts(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Store the wide sales table under ``root`` in place of its earlier content and return it."""
+    version = versioned.write_version(sales_fact_table(spark, tables_dir), root)
+    return spark.read.parquet(f"{root}/v={version}")

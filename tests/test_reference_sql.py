@@ -28,6 +28,10 @@ CASES = [
     ("cdc_change_feed", capture.cdc_change_feed, R.CDC_CHANGE_FEED),
     ("cdc_schema_history", topics.cdc_schema_history, R.CDC_SCHEMA_HISTORY),
     ("daily_sales_refresh", maintenance.daily_sales_refresh, R.DAILY_SALES_REFRESH),
+    ("bought_together", sales.bought_together, R.BOUGHT_TOGETHER),
+    ("daily_summary_audit", sales.daily_summary_audit, R.DAILY_SUMMARY_AUDIT),
+    ("product_history", versions.product_history, R.PRODUCT_HISTORY),
+    ("sales_fact_table", sales.sales_fact_table, R.SALES_FACT_TABLE),
     ("order_status_transitions", sales.order_status_transitions, R.ORDER_STATUS_TRANSITIONS),
 ]
 
