@@ -62,6 +62,11 @@ def topic_records(messages: DataFrame, entity: str) -> DataFrame:
     return messages.filter(F.col("topic") == F.lit(ENTITY_TOPICS[entity]))
 
 
+def is_empty(payload: Column) -> Column:
+    """Whether a payload is null or ``{}`` and so carries no row."""
+    return payload.isNull() | payload.rlike(EMPTY_OBJECT)
+
+
 def with_image(messages: DataFrame) -> DataFrame:
     """Parse each payload once and locate its row image and change kind.
 
@@ -82,7 +87,7 @@ def with_image(messages: DataFrame) -> DataFrame:
         env.alias("_env"),
         F.when(env, env_op).when(deleted_flag, F.lit("d")).alias("op"),
         image.alias("_img"),
-        (payload.isNull() | payload.rlike(EMPTY_OBJECT)).alias("_skip"),
+        is_empty(payload).alias("_skip"),
         (v.isNotNull() & payload.rlike(OBJECT_START)).alias("_object"),
     )
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.dates import utc_date
 from ledgerflow.session import checkpoint_root
 
 DISORDER_SECONDS = 10
@@ -67,3 +68,12 @@ def late_counts_per_window(records: DataFrame, size: str = "1 hour") -> DataFram
                       F.col("records").cast("long").alias("records"),
                       F.col("late_records").cast("long").alias("late_records"),
                       "max_lateness_seconds")
+
+
+def late_share_by_partition(records: DataFrame) -> DataFrame:
+    """Per topic partition and UTC arrival day: counted records and the share that came too late."""
+    marked = with_watermark_seen(records.select("kafka_partition", "kafka_ts", "created_at"))
+    is_late = F.col("created_at") <= F.col("watermark")
+    per = marked.groupBy("kafka_partition", utc_date(F.col("kafka_ts")).alias("date")).agg(
+        F.count(F.lit(1)).alias("records"), F.count(F.when(is_late, F.lit(1))).alias("late_records"))
+    return per.withColumn("late_share", F.col("late_records") / F.col("records"))

@@ -14,17 +14,20 @@ watermark) are computed from the same records in batch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import changes as ch
-from ledgerflow.operators.lateness import late_counts_per_window, late_records
+from ledgerflow.operators import completeness
+from ledgerflow.operators.lateness import late_counts_per_window, late_records, late_share_by_partition
 from ledgerflow.session import default_parallelism, run_folder
 from ledgerflow.sinks.tables import read_batches
 from ledgerflow.sources.tables import read_table, spread, table_path
 from ledgerflow.sources.topics import read_topic_stream
 from ledgerflow.streaming import daily as daily_stream
-from ledgerflow.streaming import dedup, ingest, pipelines, state, windows
+from ledgerflow.streaming import dedup, ingest, pipelines, stalled, state, windows
 from ledgerflow.streaming.runner import run_to_end, start
 
 INGEST_DDL = {
@@ -213,3 +216,44 @@ def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = daily_stream.start_daily_sales(stream, f"{run}/state", f"{run}/checkpoint", once=True)
     run_to_end(query)
     return daily_stream.read_daily(spark, f"{run}/state")
+
+
+def hourly_late_share_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of item records that arrive too late, per topic partition and day, to find stalling partitions."""
+    return late_share_by_partition(_batch_counted(spark, tables_dir, False))
+
+
+def ingested_outcomes(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
+    """What became of each landed record in the tables that ``pipelines.start_cdc_ingest`` wrote under ``root``."""
+    position = "kafka_partition int, kafka_offset long"
+    stored = [read_batches(spark, f"{root}/{entity}", position).select(
+        F.lit(topic).alias("topic"), "kafka_partition", "kafka_offset") for entity, topic in ch.ENTITY_TOPICS.items()]
+    dead = [read_batches(spark, f"{root}/dead_letters/{entity}", f"topic string, {position}").select(*ch.RECORD_KEY)
+            for entity in ch.ENTITY_TOPICS]
+    return completeness.record_outcomes(messages, reduce(DataFrame.unionByName, stored),
+                                        reduce(DataFrame.unionByName, dead))
+
+
+def _ingested_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "ingest-audit")
+    for query in pipelines.start_cdc_ingest(topic_stream(spark, tables_dir), run, once=True):
+        run_to_end(query)
+    return ingested_outcomes(spark, read_table(spark, tables_dir, "cdc_messages"), run)
+
+
+def ingest_completeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest all three topics, then account for every landed record per topic partition."""
+    return completeness.partition_totals(_ingested_run(spark, tables_dir))
+
+
+def misplaced_ingest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest all three topics, then list each record that was lost or written twice."""
+    return completeness.misplaced_records(_ingested_run(spark, tables_dir))
+
+
+def stalled_orders_stream(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
+    """Orders still pending ``hours`` after they arrived."""
+    run = run_folder(spark, "stalled-orders")
+    run_to_end(stalled.start_stalled_orders(topic_stream(spark, tables_dir), f"{run}/alerts",
+                                            f"{run}/checkpoint", hours, once=True))
+    return stalled.read_alerts(spark, f"{run}/alerts")
