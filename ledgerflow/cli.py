@@ -5,12 +5,15 @@
     python -m ledgerflow.cli dedup-ingest --source PATH --table DIR --dead-letters DIR --checkpoint DIR
     python -m ledgerflow.cli hourly --source PATH --grouping order|shop|product [--first-only]
                                     --table DIR --checkpoint DIR
+    python -m ledgerflow.cli stalled-orders --source PATH --table DIR --checkpoint DIR [--hours N]
+    python -m ledgerflow.cli sales-facts --tables DIR --out DIR
     python -m ledgerflow.cli upsert-items --source PATH --state DIR --checkpoint DIR
     python -m ledgerflow.cli daily-stream --source PATH --state DIR --checkpoint DIR
     python -m ledgerflow.cli job NAME --tables DIR --out DIR
 
 ``--source`` is a landed topic folder or file, or the bootstrap servers with
-``--format kafka``. Without ``--once`` a stream runs until stopped; a restart
+``--format kafka``; with ``--first-only`` it is the table that ``dedup-ingest``
+fills. ``sales-facts`` replaces what an earlier run stored. Without ``--once`` a stream runs until stopped; a restart
 with the same checkpoint resumes where it left off.
 """
 
@@ -45,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--tables", required=True)
     r.add_argument("--summary", required=True)
     r.add_argument("--as-of")
-    for name in ("ingest", "dedup-ingest", "hourly", "upsert-items", "daily-stream"):
+    for name in ("ingest", "dedup-ingest", "hourly", "stalled-orders", "upsert-items", "daily-stream"):
         p = sub.add_parser(name)
         p.add_argument("--source", required=True)
         p.add_argument("--format", default="parquet")
@@ -57,6 +60,10 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--state")
         p.add_argument("--grouping", default="order")
         p.add_argument("--first-only", action="store_true")
+        p.add_argument("--hours", type=int, default=24)
+    f = sub.add_parser("sales-facts")
+    f.add_argument("--tables", required=True)
+    f.add_argument("--out", required=True)
     j = sub.add_parser("job")
     j.add_argument("name")
     j.add_argument("--tables", required=True)
@@ -68,6 +75,10 @@ def main(argv: list[str] | None = None) -> None:
         from ledgerflow.sinks.summary import refresh_daily_sales
         refresh_daily_sales(spark, args.tables, args.summary, as_of=args.as_of)
         return
+    if args.command == "sales-facts":
+        from ledgerflow.sinks.summary import refresh_sales_facts
+        refresh_sales_facts(spark, args.tables, args.out)
+        return
     if args.command == "job":
         for mod in JOB_MODULES:
             m = importlib.import_module(f"ledgerflow.plans.{mod}")
@@ -77,7 +88,7 @@ def main(argv: list[str] | None = None) -> None:
                 return
         raise SystemExit(f"unknown job {args.name}")
 
-    stream = _stream(spark, args)
+    stream = None if args.first_only else _stream(spark, args)
     if args.command == "ingest":
         from ledgerflow.streaming.pipelines import start_cdc_ingest
         queries = start_cdc_ingest(stream, args.root, once=args.once)
@@ -85,9 +96,13 @@ def main(argv: list[str] | None = None) -> None:
         from ledgerflow.streaming.pipelines import start_dedup_ingest
         queries = start_dedup_ingest(stream, args.table, args.dead_letters, args.checkpoint, once=args.once)
     elif args.command == "hourly":
-        from ledgerflow.streaming.pipelines import start_hourly
-        queries = [start_hourly(stream, args.grouping, args.table, args.checkpoint,
-                                first_only=args.first_only, once=args.once)]
+        from ledgerflow.streaming import dedup, pipelines, windows
+        records = (dedup.kept_stream(spark, args.source) if args.first_only
+                   else windows.counted_records(pipelines.item_records(stream)))
+        queries = [pipelines.start_hourly(records, args.grouping, args.table, args.checkpoint, once=args.once)]
+    elif args.command == "stalled-orders":
+        from ledgerflow.streaming.stalled import start_stalled_orders
+        queries = [start_stalled_orders(stream, args.table, args.checkpoint, args.hours, once=args.once)]
     elif args.command == "upsert-items":
         from ledgerflow.operators import changes as ch
         from ledgerflow.streaming import state

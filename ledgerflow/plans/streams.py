@@ -93,28 +93,31 @@ COUNTED_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "op", "id", "o
                    "quantity", "price", "cost_price", "created_at", "updated_at"]
 
 
-def _batch_counted(spark: SparkSession, tables_dir: str, first_only: bool) -> DataFrame:
+def _batch_counted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counted item records of a landed topic as a batch, copies removed
     from the decoded rows (a fraction of the payload bytes)."""
     recs = spread(ch.topic_records(read_table(spark, tables_dir, "cdc_messages"), "order_items"))
     decoded = ch.decode(recs, "order_items")
-    if first_only:
-        return dedup.first_arrivals_batch(dedup.candidates(decoded))
     return windows.counted_records(decoded).select(*COUNTED_COLUMNS).distinct()
 
 
-def run_hourly(spark: SparkSession, stream: DataFrame, records: DataFrame, keys: list[str],
+def run_hourly(spark: SparkSession, stream: DataFrame, records: DataFrame | None, keys: list[str],
                first_only: bool, label: str = "hourly") -> DataFrame:
     """Run the hourly stream to the end of its input, then close the open windows.
 
     ``records`` are the counted records of the same input as a batch
     DataFrame; windows that end after the final watermark are computed from
-    them, the rest come from what the stream appended.
+    them, the rest come from what the stream appended. With ``first_only``
+    both read the table of first arrivals, which is filled from ``stream`` first.
     """
     run = run_folder(spark, label)
     grouping = {(): "shop", ("order_id",): "order", ("product_id",): "product"}[tuple(keys)]
-    query = pipelines.start_hourly(stream, grouping, f"{run}/hourly", f"{run}/checkpoint",
-                                   first_only=first_only, once=True)
+    if first_only:
+        run_to_end(pipelines.start_first_arrivals(stream, f"{run}/kept", f"{run}/kept_checkpoint", once=True))
+        counted, records = dedup.kept_stream(spark, f"{run}/kept"), dedup.read_kept(spark, f"{run}/kept")
+    else:
+        counted = windows.counted_records(pipelines.item_records(stream))
+    query = pipelines.start_hourly(counted, grouping, f"{run}/hourly", f"{run}/checkpoint", once=True)
     run_to_end(query)
     ddl = HOURLY_DDL.format(keys="".join(f"{k} long, " for k in keys))
     emitted = spark.read.schema(ddl).parquet(f"{run}/hourly")
@@ -129,7 +132,7 @@ def run_hourly(spark: SparkSession, stream: DataFrame, records: DataFrame, keys:
 
 def _hourly(spark: SparkSession, tables_dir: str, keys: list[str], first_only: bool) -> DataFrame:
     return run_hourly(spark, topic_stream(spark, tables_dir),
-                      _batch_counted(spark, tables_dir, first_only), keys, first_only)
+                      None if first_only else _batch_counted(spark, tables_dir), keys, first_only)
 
 
 def hourly_order_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,18 +162,18 @@ def hourly_shop_sales_dedup_stream(spark: SparkSession, tables_dir: str) -> Data
 
 def hourly_sales_to_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-order hourly figures over every counted record, rolled up to days."""
-    hourly = windows.hourly_figures(_batch_counted(spark, tables_dir, False), ["order_id"])
+    hourly = windows.hourly_figures(_batch_counted(spark, tables_dir), ["order_id"])
     return windows.hourly_to_daily(hourly)
 
 
 def late_item_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted item records that arrive too late for the tolerance, with how far behind."""
-    return late_records(_batch_counted(spark, tables_dir, False))
+    return late_records(_batch_counted(spark, tables_dir))
 
 
 def late_events_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many counted item records each hour had and how many arrived too late."""
-    return late_counts_per_window(_batch_counted(spark, tables_dir, False))
+    return late_counts_per_window(_batch_counted(spark, tables_dir))
 
 
 def dedup_item_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +183,7 @@ def dedup_item_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     for query in pipelines.start_dedup_ingest(stream, f"{run}/items", f"{run}/dead_letters",
                                               f"{run}/checkpoint", once=True):
         run_to_end(query)
-    return spark.read.schema(dedup.KEPT_SCHEMA).parquet(f"{run}/items")
+    return dedup.read_kept(spark, f"{run}/items")
 
 
 def dedup_items_within_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,7 +223,7 @@ def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_late_share_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of item records that arrive too late, per topic partition and day, to find stalling partitions."""
-    return late_share_by_partition(_batch_counted(spark, tables_dir, False))
+    return late_share_by_partition(_batch_counted(spark, tables_dir))
 
 
 def ingested_outcomes(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:

@@ -65,8 +65,7 @@ def hourly_figures(items: DataFrame, keys: list[str], size: str = WINDOW) -> Dat
         divide_money(F.col("revenue"), F.col("orders")).alias("average_order_value"))
 
 
-def watermarked(counted: DataFrame, delay: str = DISORDER, drop_copies: bool = True,
-                size: str = WINDOW) -> DataFrame:
+def watermarked(counted: DataFrame, delay: str = DISORDER, size: str = WINDOW) -> DataFrame:
     """Apply the event-time watermark; drop redelivered copies of one record.
 
     A copy carries the same event time as its original, so both fall into one
@@ -74,11 +73,8 @@ def watermarked(counted: DataFrame, delay: str = DISORDER, drop_copies: bool = T
     copy, and a late record still counts while its window is open. The state
     holds the records of open windows only.
     """
-    df = counted.withWatermark("created_at", delay)
-    if not drop_copies:
-        return df
-    return df.groupBy(F.window("created_at", size).alias("window"), "order_id", "product_id",
-                      "kafka_partition", "kafka_offset").agg(
+    return counted.withWatermark("created_at", delay).groupBy(F.window("created_at", size).alias("window"), "order_id", "product_id",
+                                                               "kafka_partition", "kafka_offset").agg(
         *[F.first(c).alias(c) for c in ("quantity", "price", "cost_price")])
 
 

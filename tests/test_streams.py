@@ -19,7 +19,7 @@ from ledgerflow.plans import streams, topics
 from ledgerflow.operators import sales as sales_ops
 from ledgerflow.schemas import CDC_MESSAGES
 from ledgerflow.sources.topics import read_topic_stream
-from ledgerflow.streaming import dedup, windows
+from ledgerflow.streaming import dedup, pipelines, windows
 from tests import record_model as M
 
 ITEMS = "shop.sales.order_items"
@@ -49,13 +49,24 @@ STEPS = [
 ]
 
 
-def feed_stepwise(spark, build, steps=STEPS):
+def feed_stepwise(spark, build, steps=STEPS, mode="append"):
     folder = tempfile.mkdtemp(prefix="steps-", dir="/tmp")
     src = os.path.join(folder, "in")
     os.makedirs(src)
     stream = read_topic_stream(spark, src)
     query = build(stream).writeStream.format("memory").queryName(f"q{os.getpid()}{abs(hash(folder))}") \
-        .outputMode("append").option("checkpointLocation", os.path.join(folder, "ck")).start()
+        .outputMode(mode).option("checkpointLocation", os.path.join(folder, "ck")).start()
+    for rows in step_records(steps):
+        spark.createDataFrame(rows, CDC_MESSAGES).write.mode("append").parquet(src)
+        query.processAllAvailable()
+    out = spark.table(query.name)
+    progress = query.recentProgress
+    query.stop()
+    return out, progress
+
+
+def step_records(steps=STEPS):
+    """The topic records of each step; repeated ids of the third one are redelivered copies."""
     offset = 0
     first_offsets = {}
     for i, step in enumerate(steps):
@@ -67,12 +78,7 @@ def feed_stepwise(spark, build, steps=STEPS):
             first_offsets.setdefault(item_id, offset)
             rows.append(item_record(offset, item_id, order_id, t))
             offset += 1
-        spark.createDataFrame(rows, CDC_MESSAGES).write.mode("append").parquet(src)
-        query.processAllAvailable()
-    out = spark.table(query.name)
-    progress = query.recentProgress
-    query.stop()
-    return out, progress
+        yield rows
 
 
 def decoded_items(stream):
@@ -80,7 +86,8 @@ def decoded_items(stream):
 
 
 def test_first_arrival_dedup_keeps_every_id_once(spark):
-    out, _ = feed_stepwise(spark, lambda s: dedup.first_arrivals(dedup.candidates(decoded_items(s))))
+    out, _ = feed_stepwise(spark, lambda s: dedup.first_arrivals(dedup.candidates(decoded_items(s))),
+                           mode="update")
     assert sorted(r.id for r in out.collect()) == list(range(1, 9))
 
 
@@ -111,11 +118,17 @@ def test_repeats_within_the_bound_keep_records_that_repeat_nothing(spark):
 
 
 def test_hourly_shop_after_dedup_stepwise(spark):
-    build = lambda s: windows.hourly_figures(
-        windows.watermarked(dedup.first_arrivals(dedup.candidates(decoded_items(s))),
-                            drop_copies=False), [])
-    out, _ = feed_stepwise(spark, build)
-    got = {r.window_start.strftime("%H:%M"): (r.total_orders, r.total_items_sold) for r in out.collect()}
+    """Both streams restart before the late row and before the last one."""
+    work = tempfile.mkdtemp(prefix="kept-", dir="/tmp")
+    steps = list(step_records())
+    for rows in [sum(steps[:4], []), *steps[4:]]:
+        spark.createDataFrame(rows, CDC_MESSAGES).write.mode("append").parquet(f"{work}/in")
+        pipelines.start_first_arrivals(read_topic_stream(spark, f"{work}/in"), f"{work}/kept", f"{work}/ck1",
+                                       once=True).awaitTermination()
+        pipelines.start_hourly(dedup.kept_stream(spark, f"{work}/kept"), "shop", f"{work}/hourly", f"{work}/ck2",
+                               once=True).awaitTermination()
+    got = {r.window_start.strftime("%H:%M"): (r.total_orders, r.total_items_sold)
+           for r in spark.read.parquet(f"{work}/hourly").collect()}
     assert got == {"10:00": (2, 4), "11:00": (1, 2)}
 
 
@@ -178,9 +191,8 @@ def test_dedup_streams(spark, tables):
         first.setdefault(r["id"], r)
     got = {r.id: r.kafka_offset for r in streams.dedup_item_ingest(spark, d).collect()}
     assert got == {k: v["kafka_offset"] for k, v in first.items()}
-    hourly = streams.hourly_shop_sales_dedup_stream(spark, d)
-    units = sum(r.total_items_sold for r in hourly.collect())
-    assert units == sum(r["quantity"] for r in first.values())
+    for job in (streams.hourly_shop_sales_dedup_stream, streams.hourly_order_sales_dedup_stream):
+        assert sum(r.total_items_sold for r in job(spark, d).collect()) == sum(r["quantity"] for r in first.values())
 
 
 def test_upsert_state_equals_current_items(spark, tables):
@@ -361,9 +373,7 @@ def test_dedup_shop_stream_bounds_when_fed_in_arrival_order(spark, tables):
     src = os.path.join(work, "in")
     write_chunks(spark, os.path.join(d, "cdc_messages.parquet"), src, 10)
     stream = read_topic_stream(spark, src, max_files_per_trigger=1)
-    recs = ch.decode(ch.topic_records(spark.read.parquet(src), "order_items"), "order_items")
-    kept_batch = dedup.first_arrivals_batch(dedup.candidates(recs))
-    out = streams.run_hourly(spark, stream, kept_batch, [], True)
+    out = streams.run_hourly(spark, stream, None, [], True)
     got = {r.window_start: (r.total_orders, r.total_items_sold) for r in out.collect()}
 
     first = {}
