@@ -1,11 +1,12 @@
 """Main text of web pages by text density and the page's own sections.
 
 The standard library's parser streams over the markup and yields one line per
-block, with its characters and tags. The characters per tag are smoothed with a
-Gaussian over neighbouring lines, and lines above the page's mean form the
-dense clusters. The section of the page (article, main, or else the body) that
-holds most of the clusters' text is the main one; all its blocks are kept,
-short ones too, except those in menus, footers, adverts and the like.
+block, with its characters and tags. Menus, footers, adverts and the like are
+left out; a part that only looks like one by its class or id, but wraps an
+article, is not. The characters per tag are smoothed with a Gaussian over
+neighbouring lines, and lines above the page's mean form the dense clusters. The
+section of the page (article, main, or else the body) that holds most of the
+clusters' text is the main one; all its blocks are kept, short ones too.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,36 +33,67 @@ MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcr
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SECTIONS = ("article", "main", "body")
+STORIES = ("article", "main")
+SECTIONS = (*STORIES, "body")
+HEADINGS = {f"h{level}": level for level in range(1, 7)}
 # An open paragraph or item ends where its next sibling begins, and never holds a section.
 LOOSE = frozenset("p li dt dd tr td th thead tbody option h1 h2 h3 h4 h5 h6".split())
 
 
+class Line(NamedTuple):
+    """A block's text; ``sections`` and ``marks`` number the open sections and the open parts with a marked name."""
+
+    text: str
+    tags: int
+    linked: int
+    heading: int
+    sections: tuple[int, ...]
+    marks: tuple[int, ...]
+
+
+def length(lines: list[Line]) -> int:
+    return sum(len(line.text) for line in lines)
+
+
+class Section(NamedTuple):
+    """An article, main or body; ``own`` tells that it shares a mark with a part around it, as a comment does."""
+
+    tag: str
+    marks: tuple[int, ...]
+    own: bool
+    nested: bool
+
+
 class Lines(HTMLParser):
-    """Collects (text, tags, sections) per block outside the parts that are not content."""
+    """Collects the lines and sections of a page outside the elements that never hold content."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.open: list[tuple[str, bool, bool, bool]] = []
+        self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.tags = 0
+        self.tags = self.linked = self.heading = 0
+        self.link = False
         self.hidden = 0
-        self.sections: list[int] = []
-        self.seen = 0
+        self.inside: list[int] = []
+        self.sections: list[Section] = []
+        self.marks: list[int] = []
+        self.names: list[set[str]] = []
 
     def cut(self) -> None:
         """End the current line."""
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, tuple(self.sections)))
-        self.parts, self.tags = [], 0
+            self.lines.append(Line(text, self.tags, self.linked, self.heading, tuple(self.inside), tuple(self.marks)))
+        self.parts, self.tags, self.linked, self.heading = [], 0, 0, 0
 
     def close_last(self) -> str:
-        name, hide, section = self.open.pop()
+        name, hide, section, marked = self.open.pop()
         self.hidden -= hide
         if section:
-            self.sections.pop()
+            self.inside.pop()
+        if marked:
+            self.marks.pop()
         return name
 
     def handle_starttag(self, tag, attrs):
@@ -71,33 +104,70 @@ class Lines(HTMLParser):
             self.close_last()
         if tag == "br" or tag == "hr":
             self.parts.append(" ")
-        if tag in VOID or tag in INLINE or tag in LOOSE and not attrs:
-            if tag not in INLINE and tag not in VOID:
-                self.cut()
+        if tag == "a":
+            self.link = not (dict(attrs).get("href") or "#").startswith("#")
+        if tag in VOID or tag in INLINE:
             return
         self.cut()
+        self.heading = HEADINGS.get(tag, 0)
+        if tag in LOOSE and not attrs:
+            return
         words = set(re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
-        hide = tag in ASIDE or (tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open)) \
-            or (tag not in SECTIONS and not words.isdisjoint(MARKS))
+        hide = tag in ASIDE or (tag == "header" and not any(t in STORIES for t, *_ in self.open))
+        names = {word.rstrip("s") for word in words & MARKS}
         section = tag in SECTIONS
+        marked = bool(names) and not section
         if section:
-            self.seen += 1
-            self.sections.append(self.seen)
-        self.open.append((tag, hide, section))
+            own = tag == "article" and any(names & self.names[mark] for mark in self.marks)
+            nested = any(t == "article" for t, *_ in self.open)
+            self.inside.append(len(self.sections))
+            self.sections.append(Section(tag, tuple(self.marks), own, nested))
+        if marked:
+            self.marks.append(len(self.names))
+            self.names.append(names)
+        self.open.append((tag, hide, section, marked))
         self.hidden += hide
 
     def handle_endtag(self, tag):
         self.tags += 1
+        if tag == "a":
+            self.link = False
         if tag in INLINE:
             return
         self.cut()
-        if any(t == tag for t, _, _ in self.open):
+        if any(t == tag for t, *_ in self.open):
             while self.close_last() != tag:
                 pass
 
     def handle_data(self, data):
         if not self.hidden:
             self.parts.append(data)
+            self.linked += len(data) * self.link
+
+    def without(self, aside: set[int]) -> list[Line]:
+        """The lines outside the sections ``aside`` and outside marked parts, except those that wrap another section."""
+        wraps = {mark for i, s in enumerate(self.sections) if i not in aside and not s.nested for mark in s.marks}
+        return [line for line in self.lines if wraps.issuperset(line.marks) and aside.isdisjoint(line.sections)]
+
+    def content(self) -> list[Line]:
+        """The lines that are not menus, adverts, comments or teasers of other pages."""
+        own = {i for i, s in enumerate(self.sections) if s.own}
+        lines = self.without(own)
+        if own and 5 * length(lines) < length(everything := self.without(set())):
+            # Hardly anything else is there: the article only shares a name with its wrapper.
+            own, lines = set(), everything
+        size, linked = [0] * len(self.sections), [0] * len(self.sections)
+        for line in lines:
+            for i in line.sections:
+                size[i] += len(line.text)
+                linked[i] += line.linked
+        teasers = {i for i, s in enumerate(self.sections) if s.tag == "article" and 3 * linked[i] > size[i]}
+        if teasers:
+            # A page of nothing but teasers, or one long article full of links, is its own content.
+            rest = self.without(own | teasers)
+            if 2 * length(rest) >= length(lines):
+                return rest
+        return lines
 
 
 def smooth(values: np.ndarray, width: float = 1.0) -> np.ndarray:
@@ -114,20 +184,21 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.cut()
-    if not parser.lines:
+    lines = parser.content()
+    if not lines:
         return ""
-    density = smooth(np.array([len(text) / (1 + tags) for text, tags, _ in parser.lines]))
+    density = smooth(np.array([len(line.text) / (1 + line.tags) for line in lines]))
     dense = density >= min(density.mean(), density.max())
     held: Counter[int] = Counter()
-    for (text, _, sections), inside in zip(parser.lines, dense):
+    for line, inside in zip(lines, dense):
         if inside:
-            held.update({section: len(text) for section in sections})
+            held.update({section: len(line.text) for section in line.sections})
     if held:
         most = max(held.values())
         best = max(section for section, size in held.items() if size >= 0.8 * most)
-        return " ".join(text for text, _, sections in parser.lines if best in sections)
+        return " ".join(line.text for line in lines if best in line.sections)
     inside = np.flatnonzero(dense)
-    return " ".join(text for text, _, _ in parser.lines[inside[0]:inside[-1] + 1])
+    return " ".join(line.text for line in lines[inside[0]:inside[-1] + 1])
 
 
 def extract(pages: DataFrame) -> DataFrame:

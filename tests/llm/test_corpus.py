@@ -166,3 +166,21 @@ def test_main_text_leaves_out_what_is_not_the_article():
     <section class="comments">me too</section></article><footer>end</footer>"""
     assert main_text(page) == "A & B First long paragraph of the text. Short."
     assert main_text(None) == main_text("<p>") == ""
+
+
+STORY = "A long paragraph of plain text that tells the story."
+
+
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "no-sidebar", "search-page", "share", "related", "menu-open"])
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_main_text_keeps_an_article_in_a_wrapper_named_like_an_aside(name, tag):
+    page = f"""<body><div class="{name}"><{tag} class="{name}"><h1>Title</h1><p>{STORY}</p><div class="ad">Buy</div></{tag}>
+    <div class="sidebar">Links</div></div><div>Imprint</div></body>"""
+    assert main_text(page) == f"Title {STORY}"
+
+
+def test_main_text_leaves_out_comments_and_teasers_that_are_articles():
+    page = f"""<body><main><article><h1>Title</h1><p>{STORY}</p></article>
+    <section class="related"><h2>More</h2><article><h3><a href="/other">Another story</a></h3></article></section>
+    <div id="comments"><article class="comment"><p>me too</p></article></div></main></body>"""
+    assert main_text(page) == f"Title {STORY}"
