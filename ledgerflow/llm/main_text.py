@@ -3,16 +3,15 @@
 The standard library's parser streams over the markup and yields one line per
 block, with its characters and tags. Menus, footers, adverts and the like are
 left out; a part that only looks like one by its class or id, but wraps an
-article, is not. The characters per tag are smoothed with a Gaussian over
-neighbouring lines, and lines above the page's mean form the dense clusters. The
-section of the page (article, main, or else the body) that holds most of the
-clusters' text is the main one; all its blocks are kept, short ones too.
+article, is not. If the page's articles and main part hold nearly all of its
+text, they are the main text, with a headline and lead that stand before them.
+Text outside them counts where it is dense: the characters per tag are smoothed
+with a Gaussian over neighbouring lines and compared with the page's mean.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -179,7 +178,7 @@ def smooth(values: np.ndarray, width: float = 1.0) -> np.ndarray:
 
 
 def main_text(html: str | None) -> str:
-    """The text of a page's main section; empty if it has none."""
+    """The text of a page's articles and main part, or else of its body; empty if it has none."""
     parser = Lines()
     parser.feed(html or "")
     parser.close()
@@ -189,14 +188,17 @@ def main_text(html: str | None) -> str:
         return ""
     density = smooth(np.array([len(line.text) / (1 + line.tags) for line in lines]))
     dense = density >= min(density.mean(), density.max())
-    held: Counter[int] = Counter()
-    for line, inside in zip(lines, dense):
-        if inside:
-            held.update({section: len(line.text) for section in line.sections})
-    if held:
-        most = max(held.values())
-        best = max(section for section, size in held.items() if size >= 0.8 * most)
-        return " ".join(line.text for line in lines if best in line.sections)
+    story = np.array([any(parser.sections[i].tag in STORIES for i in line.sections) for line in lines])
+    size = np.array([len(line.text) for line in lines])
+    if story.any() and size[story].sum() >= 4 * size[dense & ~story].sum():
+        first = int(story.argmax())
+        if not lines[first].heading and not any(line.heading == 1 for line, own in zip(lines, story) if own):
+            # The headline and lead stand before the article.
+            titles = [i for i in range(first) if lines[i].heading == 1]
+            story[titles[-1] if titles else first:first] = True
+        return " ".join(line.text for line, own in zip(lines, story) if own)
+    if any(line.sections for line in lines):
+        return " ".join(line.text for line in lines if line.sections)
     inside = np.flatnonzero(dense)
     return " ".join(line.text for line in lines[inside[0]:inside[-1] + 1])
 

@@ -179,6 +179,14 @@ def test_main_text_keeps_an_article_in_a_wrapper_named_like_an_aside(name, tag):
     assert main_text(page) == f"Title {STORY}"
 
 
+def test_main_text_keeps_headline_lead_and_sibling_articles():
+    assert main_text(f"<body><main><h1>Title</h1><p>Lead.</p><article><p>{STORY * 9}</p></article></main>") == f"Title Lead. {STORY * 9}"
+    assert main_text(f"<body><p>Top</p><h1>Title</h1><p>Lead.</p><article><p>{STORY * 9}</p></article>") == f"Title Lead. {STORY * 9}"
+    parts = ["a" * 2000, *["b" * 150] * 10]
+    second = "".join(f"<p>{part}</p>" for part in parts[1:])
+    assert main_text(f"<body><article><p>{parts[0]}</p></article><article>{second}</article></body>") == " ".join(parts)
+
+
 def test_main_text_leaves_out_comments_and_teasers_that_are_articles():
     page = f"""<body><main><article><h1>Title</h1><p>{STORY}</p></article>
     <section class="related"><h2>More</h2><article><h3><a href="/other">Another story</a></h3></article></section>
