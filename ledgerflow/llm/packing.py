@@ -40,15 +40,16 @@ def byte_level_encoder(path: str):
     """An encoder with exactly the ids of the byte-level BPE tokenizer file at ``path``.
 
     Its merges are ranked by id, so the rank-based encoder gives the same ids
-    several times faster. Names of special tokens inside a text are plain text.
+    several times faster. The name of a special token inside a text is that
+    token, as it is for the file's own library.
     """
     import tiktoken
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    special = {t["content"] for t in spec.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     symbols = byte_symbols()
     ranks = {bytes(symbols[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class Windows:
@@ -144,7 +145,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
         for batch in slices(batches, "text"):
             placed: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(encoder.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 placed += windows.add((doc_id, ids), len(ids))
             if placed:
                 yield table(placed)

@@ -105,12 +105,15 @@ def test_packing_keeps_every_id_once(spark, docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    rows = packing.pack_documents(frame(spark, docs[:-1]), path, size=256, open_windows=4).collect()
+    end = "<|endoftext|>"
+    docs = [*docs[:-1], *((1000 + i, text, "x") for i, text in enumerate(
+        [end, f"one {end} two", f"a{end}{end}\n\n {end}  b", f"<|endoftext|{end}|>", "<|ENDOFTEXT|> <|endoftext"]))]
+    rows = packing.pack_documents(frame(spark, docs), path, size=256, open_windows=4).collect()
     parts, windows = collections.defaultdict(list), collections.defaultdict(list)
     for r in rows:
         parts[r.doc_id].append((r.start, r.ids))
         windows[r.sequence_id].append((r.offset, r.length))
-    for i, text, _ in docs[:-1]:
+    for i, text, _ in docs:
         ids = np.frombuffer(b"".join(raw for _, raw in sorted(parts[i])), "<u4").tolist()
         assert ids == [*plain.encode(text or "", add_special_tokens=False).ids, 1]
     for window in windows.values():
