@@ -18,10 +18,15 @@ from ledgerflow.llm.tables import share_package, small_or_shuffled, written
 LEAST_CONFIDENCE = 0.5
 
 
-def _without(spark: SparkSession, docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """docs less the rows whose doc_id is in the one-column table ids; nulls equal each other."""
-    gone = written(spark, ids.toDF("__id").distinct(), "dropped")
-    return docs.join(small_or_shuffled(gone), F.col("doc_id").eqNullSafe(F.col("__id")), "left_anti")
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """docs with a number of its own for each row, as a doc_id can be missing or on several rows."""
+    return written(spark, docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+
+
+def _without(spark: SparkSession, keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents of keyed less those whose number is in the one-column table rows."""
+    gone = written(spark, rows.toDF("__gone"), "dropped")
+    return keyed.join(small_or_shuffled(gone), F.col("__row") == F.col("__gone"), "left_anti").drop("__row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,30 +38,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one row of each group of equal texts."""
+    """Keep the row with the largest id of each group of equal texts."""
     share_package(spark)
-    rows = written(spark, exact_dedup.exact_duplicates(spark, docs), "copies").groupBy("doc_id").agg(
-        F.max("kept").alias("stays"), F.count("*").alias("times"))
-    rows = written(spark, rows, "copies")
-    once = _without(spark, docs, rows.where("NOT stays OR times > 1").select("doc_id"))
-    # A doc_id on several rows: one row of each of its texts.
-    repeated = small_or_shuffled(written(spark, rows.where("stays AND times > 1").selectExpr("doc_id as __id"), "repeated"))
-    several = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
-    return once.unionByName(several.dropDuplicates(["doc_id", "text"]))
+    keyed = _keyed(spark, docs)
+    rows = exact_dedup.exact_duplicates(
+        spark, keyed.select(F.struct("doc_id", "__row").alias("key"), "text"), id_column="key")
+    return _without(spark, keyed, rows.where("NOT kept").select("doc_id.__row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies; a missing id is the largest."""
     share_package(spark)
-    groups = metric_join.similar_documents(spark, docs)
-    return _without(spark, docs, groups.where("NOT (doc_id <=> component_id)").select("doc_id"))
+    keyed = _keyed(spark, docs)
+    groups = written(spark, metric_join.similar_documents(spark, keyed.select(F.col("__row").alias("doc_id"), "text"))
+                     .select(F.col("doc_id").alias("__row"), "component_id"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__row"))
+    stay = groups.join(keyed.select("doc_id", "__row"), "__row").groupBy("component_id").agg(first.alias("first")) \
+        .select("first.__row")
+    return _without(spark, keyed, groups.select("__row").join(stay, "__row", "left_anti"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Mask credentials in the texts; every document stays."""
     share_package(spark)
-    clean = secret_grammar.redact(spark, docs, secret_grammar.find_secrets(spark, docs))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    keyed = _keyed(spark, docs).withColumnsRenamed({"doc_id": "__doc_id", "__row": "doc_id"})
+    clean = secret_grammar.redact(spark, keyed, secret_grammar.find_secrets(spark, keyed)).drop("doc_id")
+    return clean.withColumnRenamed("__doc_id", "doc_id").select(docs.columns).withColumn(
+        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

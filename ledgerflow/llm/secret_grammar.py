@@ -213,7 +213,10 @@ def find_secrets(spark: SparkSession, docs: DataFrame, examples: int = 1500, lon
 
 
 def redact(spark: SparkSession, docs: DataFrame, found: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """docs with each found span of ``text`` replaced by ``mask``; overlapping spans count as one."""
+    """docs with each found span of ``text`` replaced by ``mask``; overlapping spans count as one.
+
+    ``found`` belongs to docs by doc_id, which must differ from row to row.
+    """
     spans = found.where("size(base) + size(learned) > 0").selectExpr(
         "doc_id as __id", "transform(concat(base, learned), s -> struct(s.start, s.end)) as __spans")
     names = docs.columns

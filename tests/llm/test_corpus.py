@@ -10,6 +10,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerflow.llm import exact_dedup, language_id, line_labels, metric_join, packing, phrase_dedup, pieces, secret_grammar
 from ledgerflow.llm.main_text import main_text
 from ledgerflow.llm.tables import share_package
@@ -195,3 +196,23 @@ def test_main_text_leaves_out_comments_and_teasers_that_are_articles():
     <section class="related"><h2>More</h2><article><h3><a href="/other">Another story</a></h3></article></section>
     <div id="comments"><article class="comment"><p>me too</p></article></div></main></body>"""
     assert main_text(page) == f"Title {STORY}"
+
+
+def test_pipeline_stages_treat_rows_without_or_with_repeated_ids_as_documents_of_their_own(spark):
+    pick = random.Random(8)
+    one, two, three, four = (" ".join(f"w{pick.randrange(9999)}" for _ in range(80)) for _ in range(4))
+    rows = [(None, one), (None, two), (None, one.upper()), (7, two), (7, three), (7, four), (3, three + " more"), (None, None)]
+    table = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long").repartition(3)
+
+    def left(stage, docs):
+        return collections.Counter((r.doc_id, (r.text or "").lower()) for r in stage(spark, docs, "").collect())
+
+    assert left(corpus_pipeline.drop_exact_copies, table) == collections.Counter(
+        [(None, one), (7, two), (7, three), (7, four), (3, three + " more"), (None, "")])
+    assert left(corpus_pipeline.drop_near_copies, table) == collections.Counter(
+        [(None, one), (7, two), (7, four), (3, three + " more"), (None, "")])
+    # Made-up credentials at different places of texts with the same id.
+    secret = [(i, f"{'x' * n} password=made{n}up") for n, i in enumerate([None, None, 5, 5])]
+    table = spark.createDataFrame([(i, t, len(t)) for i, t in secret], "doc_id long, text string, n_chars long")
+    assert left(corpus_pipeline.redact_secrets, table) == collections.Counter(
+        (i, f"{'x' * n} [secret]") for n, i in enumerate([None, None, 5, 5]))
