@@ -1,12 +1,10 @@
-"""Removal of passages that an earlier document already holds, by relative parsing.
-
-The corpus is its own reference: every run of ``window`` words is indexed by
-hash range, with the smallest doc_id in which it starts, and every document is
-looked up against every indexed range. Each document is then parsed greedily
-into factors, the longest runs in which each window occurs in some earlier
-document. Windows that cross the boundary of two references are looked up like
-all others, so a factor goes on wherever the repeated text does. Factors shorter
-than a window cannot arise; the rest are the spans to remove.
+"""Removal of passages that an earlier document already holds, by looking up word windows.
+
+Every run of ``window`` words is indexed by hash range, with the smallest doc_id
+in which it starts. A window that starts in an earlier document is a hit, and
+hits that touch or overlap are merged into the spans to remove. No text is
+matched greedily against reference blocks: the lookup finds exactly the windows
+in question, wherever in the corpus they occur first, in one exchange.
 """
 
 from __future__ import annotations
@@ -40,7 +38,7 @@ def _windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray
 
 
 def repeated_spans(spark: SparkSession, texts: DataFrame, window: int) -> DataFrame:
-    """(doc_id, starts, ends): the factors of each document, as word positions with exclusive ends."""
+    """(doc_id, starts, ends): the repeated spans of each document, as word positions with exclusive ends."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // (6 * RANGE)
 
