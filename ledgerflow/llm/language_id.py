@@ -23,6 +23,8 @@ from ledgerflow.llm.text import U64, Spans, mix, signed, slices
 
 UNKNOWN = "und"
 LONGEST = 5
+# Documents that a language teaches with, if it has them, however many languages there are.
+LEAST_DOCUMENTS = 50
 _letters = np.zeros(0, bool)
 
 
@@ -111,15 +113,39 @@ def bounded_sample(docs: DataFrame, key: Column, rows: int) -> DataFrame:
     return docs.where(place <= F.lit(last)) if last is not None else docs.limit(0)
 
 
+def shares(counts: dict[str, int], sample: int) -> dict[str, int]:
+    """Documents to draw per language: even shares, where what a small language lacks goes to the larger ones."""
+    drawn, left = {}, sample
+    for place, (lang, count) in enumerate(sorted(counts.items(), key=lambda item: (item[1], item[0]))):
+        drawn[lang] = min(count, max(left // (len(counts) - place), LEAST_DOCUMENTS))
+        left -= drawn[lang]
+    return drawn
+
+
+def sample_by_language(docs: DataFrame, sample: int) -> DataFrame:
+    """About ``sample`` labelled documents, of every language; only a count per language reaches the driver."""
+    counts = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
+    if not counts:
+        return docs.limit(0)
+    drawn = shares(counts, sample)
+    # Hashes are spread evenly, so a part of their range holds that part of a language's documents.
+    parts = docs.sparkSession.createDataFrame(
+        [(lang, n / counts[lang]) for lang, n in drawn.items()], "lang string, part double")
+    place = F.xxhash64("doc_id", "text") / F.lit(2.0**64) + 0.5
+    return docs.join(F.broadcast(parts), "lang").where((F.col("part") >= 1) | (place < F.col("part"))).drop("part")
+
+
 def train(spark: SparkSession, docs: DataFrame, sample: int = 6000, vocabulary: int = 100_000) -> LanguageModel:
     """Learn from a bounded sample of labelled documents (doc_id, text, lang).
 
-    ``sample`` bounds the documents, ``vocabulary`` the entries kept for words
-    and for each n-gram length, the most frequent first. Rows without a label
-    or a text teach nothing. Without any labelled row the model has no
-    languages.
+    ``sample`` bounds the documents, and each language has its share of them,
+    however rare it is. ``vocabulary`` bounds the entries kept for words and for
+    each n-gram length; those with the largest shares of their languages come
+    first. Rows without a label or a text teach nothing. Without any labelled
+    row the model has no languages.
     """
-    labelled = bounded_sample(docs.where("lang IS NOT NULL AND text IS NOT NULL"), F.col("doc_id"), sample)
+    labelled = sample_by_language(docs.where("lang IS NOT NULL AND text IS NOT NULL").select(
+        "doc_id", F.col("text").cast("string"), F.col("lang").cast("string")), sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -134,16 +160,20 @@ def train(spark: SparkSession, docs: DataFrame, sample: int = 6000, vocabulary:
                         [pa.array([name] * len(found), pa.string()), pa.array(np.full(len(found), size)),
                          pa.array(signed(found)), pa.array(times)], names=["lang", "size", "gram", "times"])
 
-    counts = written(spark, labelled.select("text", F.col("lang").cast("string")).mapInArrow(
+    counts = written(spark, labelled.select("text", "lang").mapInArrow(
         count, "lang string, size long, gram long, times long").groupBy("lang", "size", "gram")
         .agg(F.sum("times").alias("times")).groupBy("size", "gram")
-        .agg(F.sum("times").alias("total"), F.collect_list(F.struct("lang", "times")).alias("by")), "language-counts")
-    totals = {r.lang: r for r in counts.where("size = 0").select(F.explode("by").alias("by")).groupBy("by.lang")
+        .agg(F.collect_list(F.struct("lang", "times")).alias("by")), "language-counts")
+    totals = {r.lang: r.n for r in counts.where("size = 0").select(F.explode("by").alias("by")).groupBy("by.lang")
               .agg(F.sum("by.times").alias("n")).collect()}
     languages = sorted(totals)
     model = LanguageModel(languages, {}, {})
+    if not languages:
+        return model
+    words = F.create_map(*(F.lit(x) for lang in languages for x in (lang, float(totals[lang]))))
+    weight = F.aggregate("by", F.lit(0.0), lambda total, b: total + b.times / words[b.lang])
     for size in range(LONGEST + 1):
-        top = counts.where(F.col("size") == size).orderBy(F.desc("total"), "gram").limit(vocabulary).toArrow()
+        top = counts.where(F.col("size") == size).orderBy(F.desc(weight), "gram").limit(vocabulary).toArrow()
         if not top.num_rows:
             continue
         grams = top["gram"].to_numpy().view(U64)
@@ -152,7 +182,9 @@ def train(spark: SparkSession, docs: DataFrame, sample: int = 6000, vocabulary:
         row = np.repeat(np.arange(len(grams)), np.diff(by.offsets.to_numpy()))
         column = np.searchsorted(languages, by.flatten().field("lang").to_numpy(zero_copy_only=False).astype(str))
         table[row, column] = by.flatten().field("times").to_numpy()
-        rates = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(grams)))
+        # What a language lacks counts the same for all, so that one with few texts does not win by it.
+        share = table / np.maximum(table.sum(axis=0), 1)
+        rates = np.log(share + 0.5 / table.sum(axis=0).max())
         order = np.argsort(grams)
         model.hashes[size] = grams[order]
         model.scores[size] = (rates - rates.mean(axis=1, keepdims=True))[order].astype(np.float32)

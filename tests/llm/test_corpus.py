@@ -153,6 +153,23 @@ def test_languages_and_texts_without_letters(spark):
     assert got == {1: "en", 2: "de", 3: "und", 4: "und"}
 
 
+def test_a_rare_language_is_learned_and_leaves_the_frequent_ones_alone(spark):
+    share_package(spark)
+    pick = random.Random(4)
+    words = {lang: ["".join(pick.choices(letters, k=pick.randint(2, 8))) for _ in range(300)]
+             for lang, letters in (("aa", "abcdefghij"), ("bb", "fghijklmno"), ("rare", "klmnopqrst"))}
+
+    def text(lang):
+        return " ".join(pick.choices(words[lang], k=30))
+
+    langs = ["aa", "bb"] * 3000 + ["rare"] * 2
+    model = language_id.train(spark, spark.createDataFrame(
+        [(i, text(lang), lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string"), sample=200)
+    asked = ["aa", "bb", "rare"] * 50
+    assert model.languages == ["aa", "bb", "rare"]
+    assert model.predict([text(lang) for lang in asked])[0] == asked
+
+
 def test_empty_tables(spark):
     share_package(spark)
     none = spark.createDataFrame([], "doc_id long, text string, lang string, quality int")
