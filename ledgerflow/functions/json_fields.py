@@ -9,10 +9,11 @@ price decode differently).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import WIDE, money_from_base64, truncate_money
+from ledgerflow.functions.once import computed_once
 
 INT_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 NUMBER_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
@@ -20,15 +21,19 @@ DIGITS = r"^[0-9]+$"
 BASE64 = r"^[A-Za-z0-9+/]+={0,2}$"
 
 
-def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; NULL when the text is not exactly one valid JSON value.
+def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the JSON text of column ``text`` as a variant; NULL when the text is not exactly one valid JSON value.
 
-    The parser ignores what follows a complete value, so the text is read as
-    the only element of an array.
+    The parser ignores what follows a complete value. The text is therefore
+    read as the first of two array elements, the second being its own hash:
+    text that goes on after its value cannot end in that.
     """
-    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(elements, "$[1]", "variant").isNull(),
-                  F.try_variant_get(elements, "$[0]", "variant"))
+    mark = F.xxhash64(text)
+    array = F.concat(F.lit("["), F.col(text), F.lit(","), mark.cast("string"), F.lit("]"))
+    read = computed_once(df, {"_parts": F.try_variant_get(F.try_parse_json(array), "$", "array<variant>"), "_mark": mark})
+    parts = F.col("_parts")
+    whole = (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, 1), "$", "long") == F.col("_mark"))
+    return read.select(*df.columns, F.when(whole, F.get(parts, 0)).alias(name))
 
 
 def node(v: Column, path: str) -> Column:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import json_fields as J
+from ledgerflow.functions.once import computed_once
 from ledgerflow.functions.times import parse_change_time
 from ledgerflow.schemas import (ITEM_FIELDS, ITEMS_TOPIC, ORDER_FIELDS, ORDERS_TOPIC,
                                 PRODUCT_FIELDS, PRODUCTS_TOPIC)
@@ -75,21 +76,20 @@ def with_image(messages: DataFrame) -> DataFrame:
     a JSON object).
     """
     payload = F.col("payload")
-    df = messages.withColumn("_v", J.parse(payload))
+    df = J.with_parsed(messages, "payload", "_v")
     v = F.col("_v")
     env = J.node(v, "$.op").isNotNull()
     env_op = J.text(v, "$.op")
     deleted_flag = F.coalesce(J.text(v, "$.__deleted") == F.lit("true"), F.lit(False))
     image = F.when(env, F.when(env_op == F.lit("d"), J.node(v, "$.before"))
                    .otherwise(J.node(v, "$.after"))).otherwise(v)
-    return df.select(
-        *messages.columns, "_v",
-        env.alias("_env"),
-        F.when(env, env_op).when(deleted_flag, F.lit("d")).alias("op"),
-        image.alias("_img"),
-        is_empty(payload).alias("_skip"),
-        (v.isNotNull() & payload.rlike(OBJECT_START)).alias("_object"),
-    )
+    return computed_once(df, {
+        "_env": env,
+        "op": F.when(env, env_op).when(deleted_flag, F.lit("d")),
+        "_img": image,
+        "_skip": is_empty(payload),
+        "_object": v.isNotNull() & payload.rlike(OBJECT_START),
+    })
 
 
 NEEDS_KIND = {"key", "count", "money"}
@@ -158,9 +158,9 @@ def decode(messages: DataFrame, entity: str, item_defaults: Column | None = None
             values["quantity"] = (F.when(~F.col("_p_quantity"), F.lit(1).cast("long"))
                                   .when(F.col("_n_quantity"), F.lit(None).cast("long"))
                                   .otherwise(values["quantity"]))
-    typed = staged.select(*messages.columns, "op", "_object", *[values[f].alias(f) for f in fields])
+    typed = computed_once(staged, values)
     reason = reject_reason(F.col("_object"), F.col("id"), F.col("created_at"), F.col("updated_at"))
-    return typed.withColumn("reason", reason).drop("_object")
+    return typed.select(*messages.columns, "op", *fields, reason.alias("reason"))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

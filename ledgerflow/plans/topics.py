@@ -127,8 +127,8 @@ def cdc_schema_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schema-change events in log order, numbered per table."""
     from pyspark.sql import Window
     hist = read_table(spark, tables_dir, "schema_history").dropDuplicates(["kafka_offset"])
-    v = J.parse(F.col("payload"))
-    rows = hist.select(
+    v = F.col("_v")
+    rows = J.with_parsed(hist, "payload", "_v").select(
         "kafka_offset",
         J.text(v, "$.source.table").alias("table_name"),
         J.text(v, "$.ddl").alias("ddl"),

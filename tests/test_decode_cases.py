@@ -56,6 +56,11 @@ def test_defaults_and_text(spark):
     assert p.id == 7 and p.description == "" and p.name == "Product B"
 
 
+@pytest.mark.parametrize("tail", ["] junk", "]", ",2", "}", ", 1]"])
+def test_text_after_the_object_is_malformed(spark, tail):
+    assert decode_one(spark, json.dumps(item()) + tail).reason == "malformed_json"
+
+
 @pytest.mark.parametrize("payload", [None, "{}", " { } "])
 def test_null_and_empty_payloads_are_skipped(spark, payload):
     assert decode_one(spark, payload) is None

@@ -27,6 +27,12 @@ def test_decoding_and_sales_run_without_python(spark, tables):
         assert "PythonUDF" not in p and "ArrowEvalPython" not in p and "BatchEvalPython" not in p
 
 
+def test_each_payload_is_parsed_once(spark, tables):
+    for df in (topics.current_order_items(spark, tables["sf0.01"]), topics.dead_letter_messages(spark, tables["sf0.01"]),
+               topics.normalize_change_times(spark, tables["sf0.01"])):
+        assert df._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
+
+
 def test_daily_sales_has_no_expand(spark, tables):
     p = plan(sales.daily_sales(spark, tables["sf0.01"], lookback_days=None))
     assert "Expand" not in p
