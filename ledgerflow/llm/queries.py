@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import exact_dedup, language_id, line_labels, main_text, metric_join, packing, \
-    phrase_dedup, pieces, secret_grammar, toxicity
+from ledgerflow.llm import exact_dedup, hard_negatives, importance, language_id, line_labels, main_text, metric_join, \
+    packing, phrase_dedup, pieces, secret_grammar, token_counts, toxicity
 from ledgerflow.llm.tables import share_package
 from ledgerflow.sources.tables import read_table
 
@@ -111,3 +111,26 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_labels.judge(spark, documents(spark, tables_dir), model).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "content_share")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark texts, with the weight of every document."""
+    return importance.resample(spark, documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def hard_negative_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that a retrieval model is likely to confuse with the positives of every hundredth vector.
+
+    The label of every seventh vector is moved on by one, which stands for wrong labels.
+    """
+    share_package(spark)
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), moved.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.mine(spark, vectors, "id % 100 = 0")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a context of 1024 tokens."""
+    counts = token_counts.count_tokens(spark, documents(spark, tables_dir), tokenizer("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
