@@ -87,6 +87,20 @@ SCHEMA_HISTORY = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+# A landed topic whose keys and values are registry-framed Avro, and the registry.
+AVRO_MESSAGES = T.StructType([
+    *CDC_MESSAGES.fields[:4],
+    T.StructField("msg_key", T.BinaryType()),
+    T.StructField("payload", T.BinaryType()),
+])
+
+AVRO_SCHEMAS = T.StructType([
+    T.StructField("schema_id", T.LongType()),
+    T.StructField("subject", T.StringType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("schema", T.StringType()),
+])
+
 DEAD_LETTERS = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("kafka_partition", T.IntegerType()),
@@ -104,6 +118,8 @@ TABLE_SCHEMAS = {
     "migration_history": MIGRATION_HISTORY,
     "cdc_messages": CDC_MESSAGES,
     "schema_history": SCHEMA_HISTORY,
+    "avro_messages": AVRO_MESSAGES,
+    "avro_schemas": AVRO_SCHEMAS,
 }
 
 # Change topics of the shop database, one per captured table.
