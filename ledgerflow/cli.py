@@ -7,13 +7,19 @@
                                     --table DIR --checkpoint DIR
     python -m ledgerflow.cli stalled-orders --source PATH --table DIR --checkpoint DIR [--hours N]
     python -m ledgerflow.cli sales-facts --tables DIR --out DIR
+    python -m ledgerflow.cli store-state --tables DIR --state DIR
+    python -m ledgerflow.cli delete --tables DIR --state DIR
+    python -m ledgerflow.cli add-migrations --table PATH --names NAME...
+    python -m ledgerflow.cli add-products --tables DIR --table PATH
     python -m ledgerflow.cli upsert-items --source PATH --state DIR --checkpoint DIR
     python -m ledgerflow.cli daily-stream --source PATH --state DIR --checkpoint DIR
     python -m ledgerflow.cli job NAME --tables DIR --out DIR
 
 ``--source`` is a landed topic folder or file, or the bootstrap servers with
 ``--format kafka``; with ``--first-only`` it is the table that ``dedup-ingest``
-fills. ``sales-facts`` replaces what an earlier run stored. Without ``--once`` a stream runs until stopped; a restart
+fills. ``sales-facts`` replaces what an earlier run stored. ``delete`` applies the
+table ``delete_requests`` to the orders, items and products that ``store-state`` stored.
+``add-migrations`` and ``add-products`` append only what is not there yet. Without ``--once`` a stream runs until stopped; a restart
 with the same checkpoint resumes where it left off.
 """
 
@@ -22,6 +28,8 @@ from __future__ import annotations
 import argparse
 import importlib
 
+from pyspark.sql import functions as F
+
 from ledgerflow.session import build_session
 from ledgerflow.sources.topics import read_topic_stream
 from ledgerflow.schemas import ITEMS_TOPIC, ORDERS_TOPIC, PRODUCTS_TOPIC
@@ -64,6 +72,16 @@ def main(argv: list[str] | None = None) -> None:
     f = sub.add_parser("sales-facts")
     f.add_argument("--tables", required=True)
     f.add_argument("--out", required=True)
+    for name in ("store-state", "delete"):
+        d = sub.add_parser(name)
+        d.add_argument("--tables", required=True)
+        d.add_argument("--state", required=True)
+    m = sub.add_parser("add-migrations")
+    m.add_argument("--table", required=True)
+    m.add_argument("--names", nargs="+", required=True)
+    a = sub.add_parser("add-products")
+    a.add_argument("--tables", required=True)
+    a.add_argument("--table", required=True)
     j = sub.add_parser("job")
     j.add_argument("name")
     j.add_argument("--tables", required=True)
@@ -79,6 +97,25 @@ def main(argv: list[str] | None = None) -> None:
         from ledgerflow.sinks.summary import refresh_sales_facts
         refresh_sales_facts(spark, args.tables, args.out)
         return
+    if args.command in ("store-state", "delete"):
+        from ledgerflow.sinks import deletes
+        from ledgerflow.sources.tables import read_table
+        state = deletes.shop_state(args.state)
+        if args.command == "store-state":
+            deletes.store_state(spark, args.tables, state)
+        else:
+            deletes.delete_requested(spark, read_table(spark, args.tables, "delete_requests"), state)
+        return
+    if args.command == "add-migrations":
+        from ledgerflow.sinks.appends import append_migrations
+        append_migrations(spark, args.table, args.names)
+        return
+    if args.command == "add-products":
+        from ledgerflow.plans.topics import insert_if_absent_products
+        from ledgerflow.sinks.appends import append_absent
+        rows = insert_if_absent_products(spark, args.tables).withColumn("kafka_timestamp", F.current_timestamp())
+        append_absent(spark, rows, args.table)
+        return
     if args.command == "job":
         for mod in JOB_MODULES:
             m = importlib.import_module(f"ledgerflow.plans.{mod}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -78,6 +79,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library from where it lies; clusters install it on their workers."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    spark.sparkContext.environment.setdefault("PYTHONPATH", root)
+
+
 def scale_conf(input_bytes: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
     """Shuffle and scan settings for jobs reading about ``input_bytes``.
 

@@ -1,75 +1,105 @@
 """Daily sales kept current from the order and order-item change streams.
 
-One query reads both topics. Each micro-batch appends its changes to the
-order and item state tables (merge-on-read), finds the days the batch can
-affect (the old and new creation days of every touched order, including
-orders of touched items), recomputes only those days from state and writes
-the revised summary, in which days without sales no longer appear. The
-summary has one row per day, so it is replaced as a whole.
+One query reads both topics. The state holds every item and, per order, its
+header with the sums over its items. For each changed item its old amounts are
+subtracted from its order and the new ones added; for each changed order the
+same happens to its day. A micro-batch therefore reads and writes only the
+buckets of the rows it changes and the summary, which has one row per day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.dates import utc_date
+from ledgerflow.functions.money import line_cost, line_revenue
 from ledgerflow.operators import changes as ch
 from ledgerflow.operators import sales as sales_ops
-from ledgerflow.operators.joins import salted_join
-from ledgerflow.schemas import DAILY_SALES, ITEMS_TOPIC, ORDERS_TOPIC
-from ledgerflow.sinks import versioned
-from ledgerflow.streaming import state as st
+from ledgerflow.schemas import ITEM_FIELDS, ITEMS_TOPIC, ORDER_FIELDS, ORDERS_TOPIC
+from ledgerflow.sinks.buckets import StateTable
 from ledgerflow.streaming.runner import foreach_batch, start
+from ledgerflow.streaming.state import net_changes
 
-DAILY_DDL = ("date date, total_orders long, total_items_sold long, total_revenue decimal(15,2), "
-             "total_cost decimal(15,2), total_profit decimal(15,2), average_order_value decimal(15,2)")
+SUMS = ["units", "revenue", "cost"]
+SUMS_DDL = "units long, revenue decimal(38,2), cost decimal(38,2)"
 
 
-def _touched_orders(batch: DataFrame, old_items: DataFrame) -> DataFrame:
-    orders = ch.accepted(ch.decode(ch.topic_records(batch, "orders"), "orders")).select(
-        F.col("id").alias("order_id"))
-    items = ch.accepted(ch.decode(ch.topic_records(batch, "order_items"), "order_items"))
-    new_refs = items.select("order_id")
-    old_refs = old_items.join(items.select("id"), "id", "left_semi").select("order_id")
-    return orders.unionByName(new_refs).unionByName(old_refs).distinct()
+def state_tables(root: str, span: int = 1 << 16) -> tuple[StateTable, StateTable, StateTable]:
+    """Stored items, orders with the sums over their items, and sums per day."""
+    return (StateTable(f"{root}/items", "id long, op string, order_id long, quantity long, price decimal(15,2), "
+                       "cost_price decimal(15,2), kafka_offset long", "id", span),
+            StateTable(f"{root}/orders", "order_id long, op string, status string, created_at timestamp, kafka_offset long, "
+                       f"lines long, {SUMS_DDL}", "order_id", span),
+            StateTable(f"{root}/days", f"day long, total_orders long, {SUMS_DDL}", "day", span))
 
 
-def daily_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Merge one micro-batch into state and revise the days it affects."""
+def newest(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Per key, the row with the highest offset; deletes stay, so that an older record cannot undo them."""
+    best = rows.groupBy(key).agg(F.max_by(F.struct(*columns), "kafka_offset").alias("_b"))
+    return best.select(key, *[f"_b.{c}" for c in columns])
+
+
+def added_up(rows: DataFrame, key: str, sign: Column, counter: str, amounts: dict[str, Column]) -> DataFrame:
+    """Signed sums of ``amounts`` and, as ``counter``, of the rows themselves."""
+    types = {"units": "long", "revenue": "decimal(38,2)", "cost": "decimal(38,2)"}
+    return rows.groupBy(key).agg(F.sum(sign).cast("long").alias(counter),
+                                 *[F.sum(sign * a).cast(types[n]).alias(n) for n, a in amounts.items()])
+
+
+def daily_batch(batch: DataFrame, batch_id: int, root: str, span: int = 1 << 16) -> None:
+    """Take one micro-batch into the state and revise the days it affects."""
     spark = batch.sparkSession
-    orders_root, items_root, daily_root = f"{root}/orders", f"{root}/items", f"{root}/daily"
-    done = versioned.last_version(spark, daily_root)
-    if done is not None and batch_id <= done:
+    items, orders, days = state_tables(root, span)
+    if batch_id <= days.last_batch(spark):
         return
-    batch = batch.persist()
+
+    def changed(entity: str, fields: list[str]) -> DataFrame:
+        return net_changes(ch.accepted(ch.decode(ch.topic_records(batch, entity), entity)), fields).persist()
+
+    held = [changed("order_items", ITEM_FIELDS), changed("orders", ORDER_FIELDS)]
     try:
-        old_orders = st.read_state(spark, orders_root, st.state_ddl("orders"), upto=batch_id - 1)
-        old_items = st.read_state(spark, items_root, st.state_ddl("order_items"), upto=batch_id - 1)
-        touched = _touched_orders(batch, old_items).persist()
-        touched.count()
-        st.upsert_batch(batch, batch_id, "orders", orders_root)
-        st.upsert_batch(batch, batch_id, "order_items", items_root)
-        new_orders = st.read_state(spark, orders_root, st.state_ddl("orders"), upto=batch_id)
-        new_items = st.read_state(spark, items_root, st.state_ddl("order_items"), upto=batch_id)
-
-        def days_of(orders: DataFrame) -> DataFrame:
-            return orders.join(touched.withColumnRenamed("order_id", "id"), "id", "left_semi") \
-                .select(utc_date(F.col("created_at")).alias("date"))
-
-        days = days_of(old_orders).unionByName(days_of(new_orders)).distinct()
-        on_days = (new_orders.withColumn("date", utc_date(F.col("created_at")))
-                   .join(days, "date", "left_semi").drop("date"))
-        items_on_days = salted_join(new_items, on_days.select(F.col("id").alias("order_id")),
-                                    "order_id", "left_semi", "id")
-        revised = sales_ops.daily_sales(on_days, items_on_days, None, None)
-        old_daily = versioned.read_current(spark, daily_root, DAILY_DDL)
-        daily = old_daily.join(days, "date", "left_anti").unionByName(revised)
-        versioned.write_version(daily.select(*DAILY_SALES.fieldNames()), daily_root, batch_id)
-        touched.unpersist()
+        item_rest = [c for c in spark.createDataFrame([], items.ddl).columns if c != "id"]
+        touched = items.touched(held[0])
+        old = items.read(spark, touched, before=batch_id)
+        new = newest(old.unionByName(held[0].select(old.columns)), "id", item_rest)
+        items.replace(new, touched, batch_id)
+        new = items.read(spark, touched)
+
+        ids, kept = held[0].select("id"), F.col("op").isNull() | (F.col("op") != "d")
+        both = (old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+                .where(kept & F.col("order_id").isNotNull()).join(ids, "id", "left_semi"))
+        moved = added_up(both, "order_id", F.col("sign"), "lines", {
+            "units": F.col("quantity"), "revenue": line_revenue(F.col("price"), F.col("quantity")),
+            "cost": line_cost(F.col("cost_price"), F.col("quantity"))}).persist()
+        held.append(moved)
+
+        heads = held[1].select(F.col("id").alias("order_id"), "op", "status", "created_at", "kafka_offset")
+        order_ids = heads.select("order_id").union(moved.select("order_id")).distinct()
+        touched = orders.touched(order_ids)
+        old = orders.read(spark, touched, before=batch_id)
+        parts = old.unionByName(heads, allowMissingColumns=True).unionByName(moved, allowMissingColumns=True)
+        new = parts.groupBy("order_id").agg(
+            F.max_by(F.struct("op", "status", "created_at", "kafka_offset"), "kafka_offset").alias("_h"),
+            *[F.coalesce(F.sum(c), F.lit(0)).cast(old.schema[c].dataType).alias(c) for c in ("lines", *SUMS)])
+        orders.replace(new.select("order_id", "_h.*", "lines", *SUMS), touched, batch_id)
+        new = orders.read(spark, touched)
+
+        sold = kept & (F.col("status") == sales_ops.COMPLETED) & (F.col("lines") > 0)
+        both = (old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+                .where(sold).join(order_ids, "order_id", "left_semi")
+                .withColumn("day", F.unix_date(utc_date(F.col("created_at"))).cast("long")))
+        revised = added_up(both, "day", F.col("sign"), "total_orders", {c: F.col(c) for c in SUMS}).persist()
+        held.append(revised)
+        touched = days.touched(revised)
+        before = days.read(spark, touched, before=batch_id)
+        sums = before.unionByName(revised).groupBy("day").agg(
+            *[F.sum(c).cast(before.schema[c].dataType).alias(c) for c in ("total_orders", *SUMS)])
+        days.replace(sums.where("total_orders > 0"), touched, batch_id)
     finally:
-        batch.unpersist()
+        for table in held:
+            table.unpersist()
 
 
 def start_daily_sales(stream: DataFrame, root: str, checkpoint: str, once: bool = False) -> StreamingQuery:
@@ -82,6 +112,7 @@ def start_daily_sales(stream: DataFrame, root: str, checkpoint: str, once: bool
     return start(foreach_batch(records, each), checkpoint, once=once)
 
 
-def read_daily(spark, root: str) -> DataFrame:
-    """The current daily summary the stream maintains."""
-    return versioned.read_current(spark, f"{root}/daily", DAILY_DDL)
+def read_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The current daily summary the stream maintains; days without sales have no row."""
+    days = state_tables(root)[2].read(spark).withColumn("date", F.date_from_unix_date(F.col("day").cast("int"))).drop("day")
+    return sales_ops.finish_sales(days).select(*sales_ops.SALES_COLUMNS)
