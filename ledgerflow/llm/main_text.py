@@ -3,15 +3,17 @@
 The standard library's parser streams over the markup and yields one line per
 block, with its characters and tags. Menus, footers, adverts and the like are
 left out; a part that only looks like one by its class or id, but wraps an
-article, is not. If the page's articles and main part hold nearly all of its
-text, they are the main text, with a headline and lead that stand before them.
-Text outside them counts where it is dense: the characters per tag are smoothed
-with a Gaussian over neighbouring lines and compared with the page's mean.
+article, is not. The characters per tag are smoothed with a Gaussian over
+neighbouring lines; lines above a share of the page's mean form the content
+regions, and the text runs from the first to the last of them. If the page's articles and
+main part hold nearly all of the dense text, they mark its bounds instead, with a
+headline and lead that stand before them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from ledgerflow.llm.text import slices
 
 # Elements whose text is never part of an article.
-ASIDE = frozenset("head title script style noscript template nav footer aside form button select textarea iframe svg "
+ASIDE = frozenset("head title script style noscript template nav footer aside button select textarea iframe svg "
                   "canvas object audio video dialog menu".split())
 # Words in class, id or role that mark such a part.
 MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -31,7 +33,13 @@ MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcr
                   "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
+# Parts that hold no content unless an article lies in them, as on pages that are one form.
+FRAMES = ("form", "header")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Characters in one block from which it is prose and not a label.
+SENTENCES = 80
+# Density of the first and last line of a text, as a share of that of its typical line.
+LEAST_AT_ENDS = 0.3
 STORIES = ("article", "main")
 SECTIONS = (*STORIES, "body")
 HEADINGS = {f"h{level}": level for level in range(1, 7)}
@@ -78,6 +86,7 @@ class Lines(HTMLParser):
         self.sections: list[Section] = []
         self.marks: list[int] = []
         self.names: list[set[str]] = []
+        self.depth: Counter[str] = Counter()
 
     def cut(self) -> None:
         """End the current line."""
@@ -89,6 +98,7 @@ class Lines(HTMLParser):
     def close_last(self) -> str:
         name, hide, section, marked = self.open.pop()
         self.hidden -= hide
+        self.depth[name] -= 1
         if section:
             self.inside.pop()
         if marked:
@@ -112,19 +122,23 @@ class Lines(HTMLParser):
         if tag in LOOSE and not attrs:
             return
         words = set(re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
-        hide = tag in ASIDE or (tag == "header" and not any(t in STORIES for t, *_ in self.open))
+        hide = tag in ASIDE
+        in_story = any(self.depth[t] for t in STORIES)
         names = {word.rstrip("s") for word in words & MARKS}
+        if tag == "form" or (tag == "header" and not in_story):
+            names.add(tag)
         section = tag in SECTIONS
         marked = bool(names) and not section
         if section:
             own = tag == "article" and any(names & self.names[mark] for mark in self.marks)
-            nested = any(t == "article" for t, *_ in self.open)
+            nested = self.depth["article"] > 0
             self.inside.append(len(self.sections))
             self.sections.append(Section(tag, tuple(self.marks), own, nested))
         if marked:
             self.marks.append(len(self.names))
             self.names.append(names)
         self.open.append((tag, hide, section, marked))
+        self.depth[tag] += 1
         self.hidden += hide
 
     def handle_endtag(self, tag):
@@ -134,7 +148,7 @@ class Lines(HTMLParser):
         if tag in INLINE:
             return
         self.cut()
-        if any(t == tag for t, *_ in self.open):
+        if self.depth[tag]:
             while self.close_last() != tag:
                 pass
 
@@ -152,6 +166,10 @@ class Lines(HTMLParser):
         """The lines that are not menus, adverts, comments or teasers of other pages."""
         own = {i for i, s in enumerate(self.sections) if s.own}
         lines = self.without(own)
+        if not lines:
+            # Without an article, a form that holds whole sentences is the page itself.
+            prose = [line for line in self.lines if all(self.names[m] <= set(FRAMES) for m in line.marks)]
+            return prose if any(len(line.text) >= SENTENCES for line in prose) else []
         if own and 5 * length(lines) < length(everything := self.without(set())):
             # Hardly anything else is there: the article only shares a name with its wrapper.
             own, lines = set(), everything
@@ -178,7 +196,7 @@ def smooth(values: np.ndarray, width: float = 1.0) -> np.ndarray:
 
 
 def main_text(html: str | None) -> str:
-    """The text of a page's articles and main part, or else of its body; empty if it has none."""
+    """The main text of a page; empty if it has none."""
     parser = Lines()
     parser.feed(html or "")
     parser.close()
@@ -197,9 +215,12 @@ def main_text(html: str | None) -> str:
             titles = [i for i in range(first) if lines[i].heading == 1]
             story[titles[-1] if titles else first:first] = True
         return " ".join(line.text for line, own in zip(lines, story) if own)
-    if any(line.sections for line in lines):
-        return " ".join(line.text for line in lines if line.sections)
-    inside = np.flatnonzero(dense)
+    # Plain pages have hardly any sparse lines, so that half the mean separates them from a menu too.
+    region = density >= density.mean() / 2
+    # Smoothing lifts the lines next to dense ones; at the ends of the text they must be dense themselves or a heading.
+    own = np.array([len(line.text) / (1 + line.tags) for line in lines])
+    ends = np.array([line.heading > 0 for line in lines]) | (own >= LEAST_AT_ENDS * np.median(own[region]))
+    inside = np.flatnonzero(region & ends)
     return " ".join(line.text for line in lines[inside[0]:inside[-1] + 1])
 
 

@@ -52,6 +52,20 @@ def byte_level_encoder(path: str):
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.lru_cache(maxsize=4)
+def library_encoder(path: str):
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(path)
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """The ids of a text; one that the faster encoder cannot split, such as a million blanks, goes to the file's own library."""
+    try:
+        return byte_level_encoder(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(library_encoder(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class Windows:
     """Open windows of one task; ``add`` and ``close`` yield finished (sequence, offset, piece) triples."""
 
@@ -129,7 +143,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
     empty table gives no rows, and other columns are ignored.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer_file)
         windows = Windows(size, open_windows, least_cut, TaskContext.get().partitionId() << 33)
 
         def table(placed: list[tuple]) -> pa.RecordBatch:
@@ -145,7 +158,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
         for batch in slices(batches, "text"):
             placed: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(tokenizer_file, text or ""), end_id).astype("<u4")
                 placed += windows.add((doc_id, ids), len(ids))
             if placed:
                 yield table(placed)
