@@ -30,9 +30,15 @@ def _without(spark: SparkSession, keyed: DataFrame, rows: DataFrame) -> DataFram
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without letters or in no known language; ``lang`` becomes the language found."""
+    """Drop texts without letters or in no known language; ``lang`` becomes the language found.
+
+    Without any labelled text no language is known, and every document stays as it is.
+    """
     share_package(spark)
-    found = language_id.identify(spark, docs, language_id.train(spark, docs))
+    model = language_id.train(spark, docs)
+    if not model.languages:
+        return docs
+    found = language_id.identify(spark, docs, model)
     kept = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_CONFIDENCE))
     return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
