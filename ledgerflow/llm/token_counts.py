@@ -100,7 +100,7 @@ def counted_words(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         count, "word string, documents long, pieces long")
 
 
-def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer_file: str, frequent: int = 100_000) -> DataFrame:
+def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer_file: str, frequent: int = 500_000) -> DataFrame:
     """Tokens and UTF-8 bytes of every row's whole text: (doc_id, n_bytes, n_tokens).
 
     The counts are those of the tokenizers library without added tokens; the
