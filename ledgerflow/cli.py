@@ -9,6 +9,8 @@
     python -m ledgerflow.cli sales-facts --tables DIR --out DIR
     python -m ledgerflow.cli store-state --tables DIR --state DIR
     python -m ledgerflow.cli delete --tables DIR --state DIR
+    python -m ledgerflow.cli store-sales-tables --tables DIR [--database NAME]
+    python -m ledgerflow.cli prune --tables DIR --out DIR [--keep-days N]
     python -m ledgerflow.cli add-migrations --table PATH --names NAME...
     python -m ledgerflow.cli add-products --tables DIR --table PATH
     python -m ledgerflow.cli upsert-items --source PATH --state DIR --checkpoint DIR
@@ -76,6 +78,13 @@ def main(argv: list[str] | None = None) -> None:
         d = sub.add_parser(name)
         d.add_argument("--tables", required=True)
         d.add_argument("--state", required=True)
+    b = sub.add_parser("store-sales-tables")
+    b.add_argument("--tables", required=True)
+    b.add_argument("--database", default="shop")
+    k = sub.add_parser("prune")
+    k.add_argument("--tables", required=True)
+    k.add_argument("--out", required=True)
+    k.add_argument("--keep-days", type=int, default=30)
     m = sub.add_parser("add-migrations")
     m.add_argument("--table", required=True)
     m.add_argument("--names", nargs="+", required=True)
@@ -106,6 +115,14 @@ def main(argv: list[str] | None = None) -> None:
         else:
             deletes.delete_requested(spark, read_table(spark, args.tables, "delete_requests"), state)
         return
+    if args.command == "store-sales-tables":
+        from ledgerflow.sinks.tables_ddl import store_sales_tables
+        store_sales_tables(spark, args.tables, args.database)
+        return
+    if args.command == "prune":
+        from ledgerflow.sinks.prune import prune_versions
+        prune_versions(spark, args.tables, args.out, args.keep_days)
+        return
     if args.command == "add-migrations":
         from ledgerflow.sinks.appends import append_migrations
         append_migrations(spark, args.table, args.names)

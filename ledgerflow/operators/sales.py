@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import lookback_start, utc_date
@@ -180,7 +180,6 @@ def status_transitions(order_versions: DataFrame) -> DataFrame:
     repeats count once. The window is partitioned by order id, so each task
     only ever holds one order's versions at a time.
     """
-    from pyspark.sql import Window
     from ledgerflow.operators.versions import ORDER_TIE_BREAK, VERSION_ORDER
     order = [F.col(c).asc_nulls_first() for c in VERSION_ORDER + ORDER_TIE_BREAK]
     w = Window.partitionBy("id").orderBy(*order)
@@ -191,6 +190,28 @@ def status_transitions(order_versions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("long").alias("transitions")))
 
 
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Per month in which customers first bought, how many of them bought in each month from then on.
+
+    A customer is a name without regard to case and outer spaces; orders without
+    a name are left out. Months without buyers have a row too, up to the last
+    month with an order.
+    """
+    month = F.trunc(utc_date(F.col("created_at")), "month")
+    bought = completed_orders(orders).select(F.lower(F.trim("customer_name")).alias("customer"), month.alias("month")).where(
+        "customer <> ''").distinct()
+    # One row per month and cohort from here on.
+    active = bought.join(bought.groupBy("customer").agg(F.min("month").alias("cohort_month")), "customer").groupBy(
+        "cohort_month", "month").agg(F.count(F.lit(1)).alias("active"))
+    last = active.withColumn("last", F.max("month").over(Window.partitionBy()))
+    cohorts = last.where("month = cohort_month").select("cohort_month", F.col("active").alias("customers"), "last")
+    months = F.explode(F.sequence("cohort_month", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    grid = cohorts.select("cohort_month", months, "customers")
+    bought_again = F.coalesce("active", F.lit(0))
+    return grid.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", "month", "customers", bought_again.alias("active"), (bought_again / F.col("customers")).alias("retention"))
+
+
 def sales_facts(orders: DataFrame, items: DataFrame, product_periods: DataFrame) -> DataFrame:
     """Every current item with its order, its product as it was at the sale, and the discount given.
 

@@ -36,6 +36,18 @@ def latest_by(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     return best.select(*[F.col(key) if c == key else picked[c].alias(c) for c in cols])
 
 
+def needed_versions(versions: DataFrame, order: list[str], cutoff: Column) -> DataFrame:
+    """The versions that are current at some instant from ``cutoff`` on, each with how many rows it stands for in ``_stored``.
+
+    All versions up to the cutoff compete for one place, later ones only with
+    those of the same instant: one aggregation finds them all.
+    """
+    rest = [c for c in versions.columns if c not in ("id", *order)]
+    best = versions.groupBy("id", F.greatest("updated_at", cutoff).alias("_from")).agg(
+        F.max(F.struct(*order, *rest)).alias("_best"), F.count(F.lit(1)).alias("_stored"))
+    return best.select("id", "_best.*", "_stored").select(*versions.columns, "_stored")
+
+
 def latest_items(item_versions: DataFrame) -> DataFrame:
     """Current version per item id."""
     return latest_by(item_versions, "id", VERSION_ORDER + ITEM_TIE_BREAK)

@@ -13,6 +13,8 @@ from ledgerflow.operators import sales as sales_ops
 from ledgerflow.plans.sales import reporting_state
 from ledgerflow.plans.topics import max_id
 from ledgerflow.schemas import DAILY_SALES
+from ledgerflow.session import run_folder
+from ledgerflow.sinks.prune import prune_versions
 from ledgerflow.sources.tables import read_table
 
 DEFAULT_MIGRATIONS = ["initial_setup"]
@@ -34,6 +36,11 @@ def record_migrations(spark: SparkSession, tables_dir: str, names: list[str] | N
     return migrations_after_insert(spark, existing, DEFAULT_MIGRATIONS if names is None else names, now)
 
 
+def prune_version_tables(spark: SparkSession, tables_dir: str, keep_days: int = 30) -> DataFrame:
+    """What pruning keeps of every order and item; the new tables go to a fresh folder of this run."""
+    return prune_versions(spark, tables_dir, run_folder(spark, "pruned"), keep_days)
+
+
 def refreshed_summary(stored: DataFrame, computed: DataFrame, start_day: dt.date,
                       skip_if_empty: bool = True) -> DataFrame:
     """The summary with every row dated on or after ``start_day`` replaced by

@@ -313,3 +313,16 @@ SELECT i.id, i.order_id, i.product_id, i.quantity, i.price, i.cost_price, o.cust
 FROM ({LATEST_ITEMS}) i JOIN ({LATEST_ORDERS}) o ON o.id = i.order_id
 ASOF LEFT JOIN ({_PRODUCT_INSTANTS}) p ON p.id = i.product_id AND i.created_at >= p.updated_at
 """
+
+CUSTOMER_RETENTION = f"""
+WITH bought AS (SELECT DISTINCT lower(trim(customer_name)) AS customer,
+                       CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month
+                FROM ({LATEST_ORDERS}) WHERE status = 'completed' AND trim(customer_name) <> ''),
+     won AS (SELECT customer, min(month) AS cohort_month FROM bought GROUP BY customer),
+     months AS (SELECT CAST(unnest(generate_series((SELECT min(month) FROM bought), (SELECT max(month) FROM bought),
+                                                   INTERVAL 1 MONTH)) AS DATE) AS month)
+SELECT w.cohort_month, m.month, count(DISTINCT w.customer) AS customers, count(DISTINCT b.customer) AS active,
+       count(DISTINCT b.customer) / count(DISTINCT w.customer) AS retention
+FROM won w JOIN months m ON m.month >= w.cohort_month LEFT JOIN bought b ON b.customer = w.customer AND b.month = m.month
+GROUP BY ALL
+"""

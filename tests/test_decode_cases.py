@@ -113,3 +113,11 @@ def test_item_defaults_apply_only_to_absent_keys(spark):
     assert rows[0].quantity == 1 and rows[0].created_at == now and rows[0].reason is None
     assert rows[1].quantity is None and rows[1].reason is None
     assert rows[2].reason == "bad_timestamp"
+
+
+def test_an_object_of_unknown_fields_reads_as_a_map(spark):
+    from pyspark.sql import functions as F
+    from ledgerflow.functions.json_fields import record_keys, record_map
+    rows = spark.createDataFrame([('{"b": 1, "a": {"c": null}}',), ("[1]",)], "t string").select(
+        record_map(F.col("t")).alias("fields"), record_keys(F.col("t")).alias("names")).collect()
+    assert rows[0].fields == {"b": "1", "a": '{"c":null}'} and rows[0].names == ["b", "a"] and rows[1].names is None

@@ -64,3 +64,18 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 * 2 ** 40)
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2 ** 40 // (128 << 20)
     assert scale_conf(1)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_stored_sales_tables_join_without_a_shuffle(spark, tables):
+    from ledgerflow.sinks.tables_ddl import store_sales_tables, stored_daily_sales
+    from tests.compare import rows_of_spark
+    store_sales_tables(spark, tables["sf0.001"], "bucketed", buckets=4)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        daily = stored_daily_sales(spark, "bucketed")
+        p = plan(daily)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in p and "Exchange" not in p.split("SortMergeJoin")[1]
+    assert rows_of_spark(daily) == rows_of_spark(sales.daily_sales(spark, tables["sf0.001"], lookback_days=None))

@@ -30,6 +30,7 @@ CASES = [
     ("daily_sales_refresh", maintenance.daily_sales_refresh, R.DAILY_SALES_REFRESH),
     ("bought_together", sales.bought_together, R.BOUGHT_TOGETHER),
     ("daily_summary_audit", sales.daily_summary_audit, R.DAILY_SUMMARY_AUDIT),
+    ("customer_retention", sales.customer_retention, R.CUSTOMER_RETENTION),
     ("product_history", versions.product_history, R.PRODUCT_HISTORY),
     ("sales_fact_table", sales.sales_fact_table, R.SALES_FACT_TABLE),
     ("order_status_transitions", sales.order_status_transitions, R.ORDER_STATUS_TRANSITIONS),
