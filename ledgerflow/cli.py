@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--tables", required=True)
     r.add_argument("--summary", required=True)
     r.add_argument("--as-of")
-    for name in ("ingest", "dedup-ingest", "hourly", "stalled-orders", "upsert-items", "daily-stream"):
+    for name in ("ingest", "dedup-ingest", "hourly", "stalled-orders", "missing-orders", "upsert-items", "daily-stream"):
         p = sub.add_parser(name)
         p.add_argument("--source", required=True)
         p.add_argument("--format", default="parquet")
@@ -71,6 +71,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--grouping", default="order")
         p.add_argument("--first-only", action="store_true")
         p.add_argument("--hours", type=int, default=24)
+        p.add_argument("--minutes", type=int, default=60)
     f = sub.add_parser("sales-facts")
     f.add_argument("--tables", required=True)
     f.add_argument("--out", required=True)
@@ -157,6 +158,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "stalled-orders":
         from ledgerflow.streaming.stalled import start_stalled_orders
         queries = [start_stalled_orders(stream, args.table, args.checkpoint, args.hours, once=args.once)]
+    elif args.command == "missing-orders":
+        from ledgerflow.streaming.missing_orders import start_missing_orders
+        queries = [start_missing_orders(stream, args.table, args.checkpoint, args.minutes, once=args.once)]
     elif args.command == "upsert-items":
         from ledgerflow.operators import changes as ch
         from ledgerflow.streaming import state

@@ -326,3 +326,21 @@ SELECT w.cohort_month, m.month, count(DISTINCT w.customer) AS customers, count(D
 FROM won w JOIN months m ON m.month >= w.cohort_month LEFT JOIN bought b ON b.customer = w.customer AND b.month = m.month
 GROUP BY ALL
 """
+
+PRICE_CHANGE_EFFECT = f"""
+WITH changes AS (SELECT id AS product_id, valid_from AS changed_at, lag(price) OVER (PARTITION BY id ORDER BY valid_from) AS old_price,
+                        price AS new_price FROM ({PRODUCT_HISTORY})),
+     sales AS (SELECT i.product_id, o.created_at, i.quantity, i.price * i.quantity AS revenue
+               FROM ({LATEST_ITEMS}) i JOIN ({LATEST_ORDERS}) o ON o.id = i.order_id WHERE o.status = 'completed')
+SELECT c.product_id, c.changed_at, c.old_price, c.new_price,
+       CAST(coalesce(sum(s.quantity) FILTER (s.created_at < c.changed_at), 0) AS BIGINT) AS units_before,
+       CAST(coalesce(sum(s.quantity) FILTER (s.created_at >= c.changed_at), 0) AS BIGINT) AS units_after,
+       CAST(coalesce(sum(s.revenue) FILTER (s.created_at < c.changed_at), 0) AS DECIMAL(15,2)) AS revenue_before,
+       CAST(coalesce(sum(s.revenue) FILTER (s.created_at >= c.changed_at), 0) AS DECIMAL(15,2)) AS revenue_after
+FROM changes c LEFT JOIN sales s ON s.product_id = c.product_id
+    AND s.created_at >= c.changed_at - INTERVAL 14 DAY AND s.created_at < c.changed_at + INTERVAL 14 DAY
+WHERE c.old_price <> c.new_price
+    AND c.changed_at - INTERVAL 14 DAY >= (SELECT min(created_at) FROM order_versions)
+    AND c.changed_at + INTERVAL 14 DAY <= (SELECT max(created_at) FROM order_versions)
+GROUP BY ALL
+"""

@@ -27,7 +27,7 @@ from ledgerflow.sinks.tables import read_batches
 from ledgerflow.sources.tables import read_table, spread, table_path
 from ledgerflow.sources.topics import read_topic_stream
 from ledgerflow.streaming import daily as daily_stream
-from ledgerflow.streaming import dedup, ingest, pipelines, stalled, state, windows
+from ledgerflow.streaming import dedup, ingest, missing_orders, pipelines, stalled, state, windows
 from ledgerflow.streaming.runner import run_to_end, start
 
 INGEST_DDL = {
@@ -260,3 +260,11 @@ def stalled_orders_stream(spark: SparkSession, tables_dir: str, hours: int = 24)
     run_to_end(stalled.start_stalled_orders(topic_stream(spark, tables_dir), f"{run}/alerts",
                                             f"{run}/checkpoint", hours, once=True))
     return stalled.read_alerts(spark, f"{run}/alerts")
+
+
+def missing_order_alerts_stream(spark: SparkSession, tables_dir: str, minutes: int = 60) -> DataFrame:
+    """New order items whose order has not arrived ``minutes`` after them."""
+    run = run_folder(spark, "missing-orders")
+    run_to_end(missing_orders.start_missing_orders(topic_stream(spark, tables_dir), f"{run}/alerts",
+                                                   f"{run}/checkpoint", minutes, once=True))
+    return missing_orders.read_alerts(spark, f"{run}/alerts")

@@ -13,11 +13,12 @@ from ledgerflow.operators import completeness
 from ledgerflow.plans import streams
 from ledgerflow.schemas import CDC_MESSAGES
 from ledgerflow.sources.topics import read_topic_stream
-from ledgerflow.streaming import stalled
+from ledgerflow.streaming import missing_orders, stalled
 from ledgerflow.streaming.runner import run_to_end
 from tests import record_model as M
 
 ORDERS = "shop.sales.orders"
+ITEMS = "shop.sales.order_items"
 
 
 def stalled_model(records, hours=24):
@@ -68,6 +69,52 @@ def test_stalled_orders_fall_due_once_over_many_restarts(spark, tables):
     assert got == stalled_model(records)
 
 
+def missing_model(records, minutes=60):
+    """{id: (order, arrived, due)} of the items whose order has no record up to the due time."""
+    until = min(max(r["kafka_ts"] for r in records if r["topic"] == topic) for topic in (ORDERS, ITEMS))
+    there, opening = {}, {}
+    for r in M.decoded(records, ORDERS):
+        if not r["reason"]:
+            there[r["id"]] = min(there.get(r["id"], r["kafka_ts"]), r["kafka_ts"])
+    for r in M.decoded(records, ITEMS):
+        if not r["reason"] and (r["id"] not in opening or r["kafka_offset"] < opening[r["id"]]["kafka_offset"]):
+            opening[r["id"]] = r
+    out = {}
+    for r in opening.values():
+        due = r["kafka_ts"] + dt.timedelta(minutes=minutes)
+        came = there.get(r["order_id"])
+        if r["op"] != "d" and due <= until and (came is None or came > due):
+            out[r["id"]] = (r["order_id"], r["kafka_ts"].replace(tzinfo=None), due.replace(tzinfo=None))
+    return out
+
+
+def missing_by_id(df):
+    rows = df.collect()
+    assert len({r.id for r in rows}) == len(rows)
+    return {r.id: (r.order_id, r.arrived_at, r.due_at) for r in rows}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_missing_orders_equal_model(spark, tables, scale):
+    want = missing_model(M.load(os.path.join(tables[scale], "cdc_messages.parquet")))
+    assert missing_by_id(streams.missing_order_alerts_stream(spark, tables[scale])) == want and want
+
+
+def test_missing_orders_fall_due_once_over_restarts(spark, tables):
+    """The topics in four parts by arrival, each read after a restart, then the first part again."""
+    records = sorted(M.load(os.path.join(tables["sf0.01"], "cdc_messages.parquet")), key=lambda r: r["kafka_ts"])
+    work = tempfile.mkdtemp(prefix="missing-", dir="/tmp")
+    size = len(records) // 4 + 1
+    parts = [records[i:i + size] for i in range(0, len(records), size)]
+    for n, part in enumerate([*parts, parts[0]]):
+        rows = [tuple(r[f] for f in CDC_MESSAGES.fieldNames()) for r in part]
+        spark.createDataFrame(rows, CDC_MESSAGES).coalesce(1).write.parquet(f"{work}/in/part{n}")
+        run_to_end(missing_orders.start_missing_orders(read_topic_stream(spark, f"{work}/in/*"), f"{work}/alerts",
+                                                       f"{work}/checkpoint", once=True))
+    want = missing_model(records)
+    assert missing_by_id(missing_orders.read_alerts(spark, f"{work}/alerts")) == want and want
+
+
 def test_late_shares_add_up_to_the_late_records(spark, tables):
     rows = streams.hourly_late_share_by_partition(spark, tables["odd"]).collect()
     late = Counter(r.kafka_partition for r in streams.late_item_events(spark, tables["odd"]).collect())

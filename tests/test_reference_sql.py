@@ -31,6 +31,7 @@ CASES = [
     ("bought_together", sales.bought_together, R.BOUGHT_TOGETHER),
     ("daily_summary_audit", sales.daily_summary_audit, R.DAILY_SUMMARY_AUDIT),
     ("customer_retention", sales.customer_retention, R.CUSTOMER_RETENTION),
+    ("price_change_effect", sales.price_change_effect, R.PRICE_CHANGE_EFFECT),
     ("product_history", versions.product_history, R.PRODUCT_HISTORY),
     ("sales_fact_table", sales.sales_fact_table, R.SALES_FACT_TABLE),
     ("order_status_transitions", sales.order_status_transitions, R.ORDER_STATUS_TRANSITIONS),
