@@ -1,9 +1,11 @@
 """Quality rules on text, and a line labeller that tells content from boilerplate.
 
-A linear-chain conditional random field looks at each line's make-up (length,
-case, symbols, repetition) and at the label of the line before it. Viterbi
-decoding gives the likeliest labels of all lines together; a document is kept
-if enough of its words stand in content lines.
+A linear-chain conditional random field looks at each line's make-up and place
+(length, case, symbols, repetition, first or last line) and at the label of the
+line before it. It learns from labelled documents: lines that many of them share
+are boilerplate, and so is all of a bad text. Viterbi decoding gives the likeliest
+labels of all lines together; a document is kept if enough of its words stand in
+content lines.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from ledgerflow.llm.text import SPACE, SYMBOL_VALUES, U64, Spans, mix, slices, s
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
-FEATURES = 14
+FEATURES = 17
 
 
 def per(sums: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -34,10 +36,11 @@ def running(flags: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Measured:
-    """Counts per document, and the features and word counts of all lines with a word."""
+    """Counts per document, and the features, word counts and hashes of all lines with a word."""
 
     counts: dict[str, np.ndarray]
     lines: np.ndarray
+    line_hashes: np.ndarray
     line_words: np.ndarray
     first_line: np.ndarray
 
@@ -70,7 +73,8 @@ def measure(column: pa.Array) -> Measured:
     in_line = np.searchsorted(words.starts, ends) - word_at
     starts, ends, word_at, in_line = (a[in_line > 0] for a in (starts, ends, word_at, in_line))
     owner = np.searchsorted(edges, starts, side="right") - 1
-    keys = mix(Spans(SYMBOL_VALUES[data]).hashes(starts, ends) + owner.astype(U64) * U64(0x9E3779B97F4A7C15))
+    hashes = Spans(SYMBOL_VALUES[data]).hashes(starts, ends)
+    keys = mix(hashes + owner.astype(U64) * U64(0x9E3779B97F4A7C15))
     _, first, back, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     again = np.ones(len(keys), bool)
     again[first] = False
@@ -85,15 +89,18 @@ def measure(column: pa.Array) -> Measured:
     def share(sums):
         return (sums[ends] - sums[starts]) / length
 
+    by_doc = np.searchsorted(owner, np.arange(n_docs + 1))
+    begins, stops = np.isin(np.arange(len(owner)), by_doc[:-1]), np.isin(np.arange(len(owner)) + 1, by_doc[1:])
+    longest = np.maximum.reduceat(in_line, np.flatnonzero(begins))[np.cumsum(begins) - 1] if len(owner) else in_line
     echoed = (echo[word_at + in_line] - echo[word_at]) / np.maximum(in_line, 1)
     rows = np.column_stack([
         np.ones(len(starts)), np.log1p(in_line) / 5, in_line < 4, in_line > 25, length / np.maximum(in_line, 1) / 10,
         share(upper), share(upper) > 0.4, share(digits), np.minimum(share(symbols) * 5, 2), np.minimum(share(marks) * 5, 2),
-        times[back] > 1, again, echoed, last == 46]).astype(np.float32)
-    by_doc = np.searchsorted(owner, np.arange(n_docs + 1))
+        times[back] > 1, again, echoed, last == 46, begins & ~stops, stops & ~begins,
+        in_line / np.maximum(longest, 1)]).astype(np.float32)
     counts = {"n_words": n_words, "word_chars": per(letters, edges), "n_symbols": per(symbols, edges),
               "n_dup_lines": per(running(again), by_doc), "n_repeat_words": per(echo, words.first)}
-    return Measured(counts, rows, in_line, by_doc)
+    return Measured(counts, rows, hashes, in_line, by_doc)
 
 
 def steps(first: np.ndarray) -> Iterator[np.ndarray]:
@@ -158,26 +165,55 @@ def fit(rows: np.ndarray, first: np.ndarray, truth: np.ndarray, rounds: int = 25
     return LineModel(parameters[:-4], parameters[-4:].reshape(2, 2))
 
 
-def train(spark: SparkSession, docs: DataFrame, sample: int = 3000) -> LineModel:
-    """Fit on docs (doc_id, text, quality 0 or 1): the lines of good texts are content, those of bad ones are not.
+def shared_lines(hashes: np.ndarray, first: np.ndarray, least: int = 3) -> np.ndarray:
+    """Which lines are boilerplate: they stand in ``least`` or more documents, mostly between other neighbours.
 
-    ``sample`` bounds the labelled documents used. Without any, every line counts as content.
+    The lines of copied documents come with the same neighbours each time and stay content.
+    """
+    at = np.arange(len(hashes))
+    owner = np.searchsorted(first, at, side="right") - 1
+    edge = U64(0)
+    before = np.where(np.isin(at, first), edge, np.roll(hashes, 1))
+    after = np.where(np.isin(at + 1, first), edge, np.roll(hashes, -1))
+    around = mix(mix(before + hashes) + after * U64(3))
+
+    def different(other: np.ndarray) -> np.ndarray:
+        """For every line, how many different values of ``other`` its text comes with."""
+        pairs = np.unique(np.column_stack([hashes, other.astype(U64)]), axis=0)
+        texts, times = np.unique(pairs[:, 0], return_counts=True)
+        return times[np.searchsorted(texts, hashes)]
+
+    documents = different(owner)
+    return (documents >= least) & (2 * different(around) > documents)
+
+
+def train(spark: SparkSession, docs: DataFrame, sample: int = 3000, longest: int = 300) -> LineModel:
+    """Fit on docs (doc_id, text, quality 0 or 1).
+
+    Content are the lines of good texts, apart from those that several texts
+    share. ``sample`` bounds the labelled documents used; those of more than
+    ``longest`` lines teach nothing, so that the fit takes bounded time. Without
+    labelled documents every line counts as content.
     """
     usable = bounded_sample(docs.where("quality IS NOT NULL AND text IS NOT NULL"), F.col("doc_id"), sample)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = measure(batch.column("text"))
-            parts = [found.lines[a:b].tobytes() for a, b in zip(found.first_line[:-1], found.first_line[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary()), batch.column("quality")], names=["rows", "quality"])
+            ends = [(a, b if b - a <= longest else a) for a, b in zip(found.first_line[:-1], found.first_line[1:])]
+            parts = [pa.array([of[a:b].tobytes() for a, b in ends], pa.binary()) for of in (found.lines, found.line_hashes)]
+            yield pa.RecordBatch.from_arrays([*parts, batch.column("quality")], names=["rows", "hashes", "quality"])
 
     table = usable.selectExpr("cast(text as string) text", "cast(quality as int) quality").mapInArrow(
-        read, "rows binary, quality int").where("length(rows) > 0").toArrow()
+        read, "rows binary, hashes binary, quality int").where("length(rows) > 0").toArrow()
     if not table.num_rows:
         return LineModel(np.eye(1, FEATURES)[0], np.zeros((2, 2)))
-    parts = [np.frombuffer(raw, np.float32).reshape(-1, FEATURES) for raw in table["rows"].to_pylist()]
+    rows = np.frombuffer(b"".join(table["rows"].to_pylist()), np.float32).reshape(-1, FEATURES)
+    parts = [np.frombuffer(raw, U64) for raw in table["hashes"].to_pylist()]
     length = [len(p) for p in parts]
-    return fit(np.concatenate(parts), running(length), np.repeat(table["quality"].to_numpy(), length))
+    first = running(length)
+    good = np.repeat(table["quality"].to_numpy(), length)
+    return fit(rows, first, good * ~shared_lines(np.concatenate(parts), first))
 
 
 def judge(spark: SparkSession, docs: DataFrame, model: LineModel, least_content: float = 0.5) -> DataFrame:
