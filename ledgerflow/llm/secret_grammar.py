@@ -3,8 +3,8 @@
 The patterns find assigned values, access keys and long hexadecimal strings.
 Their values are the labelled examples from which probabilistic automata are
 inferred: a prefix tree over character classes whose states are merged while a
-Hoeffding bound finds their continuations compatible. Every other token that
-could be a credential is scored by how much likelier its format is under a
+Hoeffding bound finds their continuations compatible. Every other token as long
+as the shortest example is scored by how much likelier its format is under a
 credential automaton than under the automaton of ordinary tokens.
 """
 
@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,11 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 DIGIT = re.compile(r"[0-9]")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{6,}")
+# Formats: digits, hexadecimal and other letters by case, punctuation of tokens as it is, all else a blank.
+FORMATS = bytes(ord("d") if c in b"0123456789" else ord("x") if c in b"abcdef" else ord("X") if c in b"ABCDEF" else
+                ord("l") if 97 <= c <= 122 else ord("L") if 65 <= c <= 90 else c if c in b"+/_.=-" else 32 for c in range(256))
+FORMAT = re.compile(rb"[^ ]{6,}")
 KINDS = ("assign", "access", "hex")
 LEARNED = "format"
 _WORDS = ("pass", "secret", "token", "api")
@@ -46,19 +52,20 @@ def find_base(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
-def find_candidates(text: str, taken: list[tuple[str, int, int, str]]) -> list[tuple[int, int, str]]:
-    """Tokens of 16 or more credential characters with a digit and a letter, outside the spans already taken."""
-    if not DIGIT.search(text):
-        return []
-    return [(*m.span(), m[0]) for m in CANDIDATE.finditer(text)
-            if DIGIT.search(m[0]) and not all(c in "0123456789.-+/=_" for c in m[0])
-            and not any(m.start() < end and start < m.end() for _, start, end, _ in taken)]
+def outside(tokens: Iterable[re.Match], taken: list[tuple[str, int, int, str]]) -> Iterator[re.Match]:
+    """The tokens that touch none of the spans already taken; both come by start."""
+    at = reach = 0
+    for token in tokens:
+        while at < len(taken) and taken[at][1] < token.end():
+            reach = max(reach, taken[at][2])
+            at += 1
+        if reach <= token.start():
+            yield token
 
 
 def symbols(value: str) -> str:
-    """The format of a value: digits, hexadecimal and other letters by case, punctuation as it is."""
-    return "".join("d" if c.isdigit() else "x" if c in "abcdef" else "l" if c.islower() else
-                   "X" if c in "ABCDEF" else "L" if c.isupper() else c for c in value)
+    """The format of a value."""
+    return value.encode().translate(FORMATS).decode()
 
 
 class Automaton:
@@ -142,9 +149,13 @@ class Automaton:
 
 
 class FormatModel:
-    """Credential automata by kind against the automaton of ordinary tokens."""
+    """Credential automata by kind against the automaton of ordinary tokens.
 
-    def __init__(self, labelled: dict[str, list[str]], ordinary: list[str], margin: float = 0.15):
+    ``margin`` is how much likelier a character must be as part of a credential,
+    ``odds`` how many ordinary tokens there may be for each credential.
+    """
+
+    def __init__(self, labelled: dict[str, list[str]], ordinary: list[str], margin: float = 0.15, odds: float = 1e4):
         self.credentials = []
         for _, values in sorted(labelled.items()):
             if values:
@@ -153,15 +164,37 @@ class FormatModel:
                 rates = sorted(automaton.log_likelihood(f) / len(f) for f in forms)
                 self.credentials.append((automaton, rates[len(rates) // 100] - margin))
         self.ordinary = Automaton(map(symbols, ordinary))
-        self.margin = margin
+        self.margin, self.evidence = margin, math.log(odds)
+        self.least = min((len(v) for values in labelled.values() for v in values), default=0)
+        self.judged: dict[bytes, bool] = {}
 
-    def is_credential(self, value: str) -> bool:
-        """Whether a credential format explains the value about as well as its examples, and clearly better than
+    def explains(self, form: str) -> bool:
+        """Whether a credential format explains ``form`` about as well as its examples, and clearly better than
         the format of ordinary tokens does."""
-        form = symbols(value)
+        if len(form) < self.least or not self.credentials:
+            return False
         rates = [(a.log_likelihood(form) / len(form), least) for a, least in self.credentials]
         best = max((rate for rate, least in rates if rate >= least), default=-math.inf)
-        return best - self.ordinary.log_likelihood(form) / len(form) > self.margin
+        gain = best - self.ordinary.log_likelihood(form) / len(form)
+        return gain > self.margin and gain * len(form) > self.evidence
+
+    def is_credential(self, form: bytes) -> bool:
+        """``explains``, remembering the answers for formats of common length."""
+        known = self.judged.get(form)
+        if known is None:
+            known = self.explains(form.decode())
+            if len(form) <= 64:
+                if len(self.judged) >= 200_000:
+                    self.judged.clear()
+                self.judged[form] = known
+        return known
+
+    def find(self, text: str, taken: list[tuple[str, int, int, str]]) -> list[tuple[int, int]]:
+        """Where tokens with the format of a credential stand in ``text``, outside the spans already taken."""
+        forms = set(FORMAT.findall(text.encode("utf-8", "replace").translate(FORMATS)))
+        found = {form for form in forms if self.is_credential(form)}
+        return [m.span() for m in outside(TOKEN.finditer(text), taken)
+                if m[0].encode().translate(FORMATS) in found] if found else []
 
 
 def find_secrets(spark: SparkSession, docs: DataFrame, examples: int = 1500, longest: int = 128) -> DataFrame:
@@ -169,47 +202,47 @@ def find_secrets(spark: SparkSession, docs: DataFrame, examples: int = 1500, lon
 
     ``base`` holds the fixed patterns' spans and ``learned`` further tokens
     whose format is that of a credential. Positions count code points, ends
-    are exclusive. A null text is empty. The grammar is inferred from at most
-    ``examples`` distinct values per kind of up to ``longest`` characters;
-    every candidate of every text is scored. Without labelled examples nothing
+    are exclusive. A null or empty text has no spans; repeated rows, and rows
+    that share an id or have none, each get their own row; other columns are
+    ignored. The grammar is inferred from at most ``examples`` distinct values
+    per kind of up to ``longest`` characters; every token of every text that is
+    as long as the shortest of them is scored. Without labelled examples nothing
     is learned and ``learned`` is empty.
     """
-    span = "array<struct<kind string, start long, end long, value string>>"
+    texts = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
-                                   ("value", pa.string())]))
-        names = ("kind", "start", "end", "value")
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The values that the patterns find, and some other tokens from a random place of each text."""
         for batch in slices(batches, "text"):
-            base, other = [], []
-            for text in batch.column("text").to_pylist():
-                found = find_base(text or "")
-                base.append([dict(zip(names, f)) for f in found])
-                other.append([dict(zip(names, (LEARNED, *c))) for c in find_candidates(text or "", found)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(base, kind), pa.array(other, kind)],
-                                             names=["doc_id", "base", "other"])
+            rows = set()
+            for text in filter(None, batch.column("text").to_pylist()):
+                found = find_base(text)
+                rows.update((kind, value) for kind, _, _, value in found if len(value) <= longest)
+                place = zlib.crc32(text.encode("utf-8", "replace")) % len(text)
+                rows.update((LEARNED, m[0]) for m in islice(outside(TOKEN.finditer(text, place), found), 4) if len(m[0]) <= longest)
+            kinds, values = zip(*sorted(rows)) if rows else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], names=["kind", "value"])
 
-    found = written(spark, docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-                    .mapInArrow(scan, f"doc_id long, base {span}, other {span}"), "secret-spans")
+    labelled = written(spark, texts.mapInArrow(label, "kind string, value string").distinct(), "secret-examples")
 
-    def sample(column: str, kind: str) -> list[str]:
-        values = found.where(F.size(column) > 0).select(F.explode(column).alias("s")) \
-            .where((F.col("s.kind") == kind) & (F.length("s.value") <= longest)).select("s.value").distinct()
-        return [r.value for r in values.orderBy(F.xxhash64("value")).limit(examples).collect()]
+    def sample(kind: str) -> list[str]:
+        return [r.value for r in labelled.where(F.col("kind") == kind).orderBy(F.xxhash64("value")).limit(examples).collect()]
 
-    model = spark.sparkContext.broadcast(FormatModel({k: sample("base", k) for k in KINDS}, sample("other", LEARNED)))
+    model = spark.sparkContext.broadcast(FormatModel({k: sample(k) for k in KINDS}, sample(LEARNED)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            accepted = [[s for s in spans if model.value.is_credential(s["value"])]
-                        for spans in batch.column("other").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("base"), pa.array(accepted, batch.column("other").type)],
-                names=["doc_id", "base", "learned"])
-
-    plain = F.size("other") == 0
-    rest = found.where(~plain).mapInArrow(score, f"doc_id long, base {span}, learned {span}")
-    return found.where(plain).select("doc_id", "base", F.col("other").alias("learned")).unionByName(rest)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+        for batch in slices(batches, "text"):
+            base, learned = [], []
+            for text in batch.column("text").to_pylist():
+                found = find_base(text or "")
+                base.append([{"kind": k, "start": a, "end": b} for k, a, b, _ in found])
+                learned.append([{"kind": LEARNED, "start": a, "end": b} for a, b in model.value.find(text or "", found)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(base, kind), pa.array(learned, kind)],
+                                             names=["doc_id", "base", "learned"])
+
+    span = "array<struct<kind string, start long, end long>>"
+    return texts.mapInArrow(scan, f"doc_id long, base {span}, learned {span}")
 
 
 def redact(spark: SparkSession, docs: DataFrame, found: DataFrame, mask: str = "[secret]") -> DataFrame:
