@@ -72,6 +72,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--first-only", action="store_true")
         p.add_argument("--hours", type=int, default=24)
         p.add_argument("--minutes", type=int, default=60)
+        p.add_argument("--dropped", help="table that counts the late rows of each batch")
     f = sub.add_parser("sales-facts")
     f.add_argument("--tables", required=True)
     f.add_argument("--out", required=True)
@@ -143,6 +144,9 @@ def main(argv: list[str] | None = None) -> None:
                 return
         raise SystemExit(f"unknown job {args.name}")
 
+    if args.dropped:
+        from ledgerflow.streaming.dropped import DroppedRows
+        spark.streams.addListener(DroppedRows(spark, args.dropped))
     stream = None if args.first_only else _stream(spark, args)
     if args.command == "ingest":
         from ledgerflow.streaming.pipelines import start_cdc_ingest
