@@ -2,10 +2,14 @@
 
 The Jaccard distance of word-shingle sets is a metric. Unrelated documents are
 all about equally far apart, so pivots cannot part them; an exact step brings
-related ones together first. A linked partner lacks at most a fixed share of a
-document's shingles, so of any more than that, taken in one order for all
-documents, both must hold one in common. Shingles found in the fewest documents
-come first, and documents that meet under one form a family.
+related ones together first. The range of shingle hashes is cut into more parts
+than linked sets can have differences, so in some parts both hold exactly the
+same shingles. The content of a part is a key. A linked partner lacks at most a
+fixed number of a document's keys, so of any more than that, taken in one order
+for all documents, both must hold one in common. Keys found in the fewest
+documents come first, and documents that meet under one form a family. A key
+stands for several shingles, so unrelated documents hardly ever meet, even in a
+corpus so large that most single shingles occur in many documents.
 
 Within a family, pivots create Voronoi regions: each point goes to its nearest
 pivot, and also to any region that the triangle inequality cannot rule out,
@@ -33,7 +37,7 @@ PIVOTS = 8
 # Shingles and points that one task joins at a time; larger families are joined block by block.
 BLOCK_SHINGLES, BLOCK_POINTS = 1 << 20, 8192
 
-# Documents of one parcel from which a shingle counts as frequent everywhere.
+# Documents of one parcel from which a key counts as frequent everywhere.
 FREQUENT = 256
 NO_ID = (1 << 63) - 1
 
@@ -55,28 +59,57 @@ def point(shingles: np.ndarray) -> np.uint64:
 
 
 class Routing:
-    """Shingles under which any two sets with at least ``percent`` per cent Jaccard similarity can meet.
-
-    A partner lacks at most ``lack`` of a set's shingles. A fixed part of the
-    hash range usually holds clearly more than that and is all that is sent
-    (even keys). Sets with too few shingles there also send all of them (odd
-    keys), so that two such sets meet too.
+    """Keys under which any two different sets with at least ``percent`` per cent Jaccard similarity can meet.
+
+    Sizes are dealt into classes so wide that linked sets are in the same class
+    or in neighbouring ones. A set has keys for two levels: one shared with the
+    class below, one with the class above. Of each level, a linked partner lacks
+    at most a known number of keys. The few sets that have no more keys than
+    that also send all their single shingles, so that two such sets meet too.
+    The last two bits of a key tell its kind: an even or odd level, or a shingle.
     """
 
+    KINDS = 3
+
     def __init__(self, percent: int):
         self.percent = percent
-        self.limit = U64(min(2.5 * (100 - percent) / 100, 1 - 2**-53) * 2**64)
-
-    def lack(self, size: int) -> int:
-        return size * (100 - self.percent) // 100
-
-    def keys(self, shingles: np.ndarray) -> tuple[np.ndarray, int]:
-        """The keys of a sorted set, and how many of them are even."""
-        some = int(np.searchsorted(shingles, self.limit))
-        even = mix(shingles[:some]) & ~U64(1)
-        if some > self.lack(len(shingles)):
-            return even, some
-        return np.concatenate([even, mix(shingles + U64(1)) | U64(1)]), some
+        bounds = [1]
+        while bounds[-1] < 1 << 40:
+            bounds.append(100 * bounds[-1] // percent + 1)
+        self.bounds = np.array(bounds)
+
+    def keys(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The keys of sorted sets, the number of the set that each belongs to, and by set and kind how many keys
+        there are and how many of them a linked partner may lack."""
+        sizes = np.array([len(s) for s in sets], np.int64)
+        shingles, owner = np.concatenate([np.zeros(0, U64), *sets]), np.repeat(np.arange(len(sets)), sizes)
+        mixed = mix(shingles)
+        own = np.maximum(np.searchsorted(self.bounds, sizes, side="right") - 1, 0)
+        sent, lack = np.zeros((2, len(sets), self.KINDS), np.int64)
+        keys, owners, short = [], [], np.zeros(len(sets), bool)
+        for level in (own, own + 1):
+            # Differences between linked sets of which the smaller one is in the lower class; with none they are equal.
+            most = (100 - self.percent) * (self.bounds[level] - 1) // self.percent
+            parts = (most + most // 4 + 2).astype(U64)
+            used = np.flatnonzero(most[owner] > 0)
+            if not len(used):
+                continue
+            at = owner[used]
+            part = (shingles[used] >> U64(32)) * parts[at] >> U64(32)
+            starts = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (at[1:] != at[:-1]))))
+            at, kind = at[starts], level % 2
+            content = np.add.reduceat(mixed[used], starts) + mix(level.astype(U64) + U64(1))[at]
+            keys.append(mix(content) & ~U64(3) | kind[at].astype(U64))
+            owners.append(at)
+            rows, count = np.arange(len(sets)), np.bincount(at, minlength=len(sets))
+            sent[rows, kind] = count
+            lack[rows, kind] = np.minimum(most, (100 - self.percent) * sizes // self.percent)
+            short |= (count > 0) & (count <= lack[rows, kind])
+        single = short[owner]
+        keys.append(mix(shingles[single] + U64(1)) & ~U64(3) | U64(2))
+        owners.append(owner[single])
+        sent[short, 2], lack[short, 2] = sizes[short], (sizes * (100 - self.percent) // 100)[short]
+        return np.concatenate(keys), np.concatenate(owners), sent, lack
 
 
 class Family:
@@ -158,31 +191,36 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 5, perc
     """
     texts = docs.selectExpr(f"coalesce(cast(doc_id as long), {NO_ID}) doc_id", "cast(text as string) text")
     routing = Routing(percent)
+    spares = [f"spare{kind}" for kind in range(routing.KINDS)]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = list(shingle_sets(batch.column("text"), words))
-            keys = [routing.keys(s) for s in sets]
+            _, _, sent, lack = routing.keys(sets)
+            # Of a kind's keys, as many as this can be left out and one in common with every linked partner remains.
+            spare = sent - lack - 1
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(signed(np.array([point(s) for s in sets], U64))),
-                 pa.array([even for _, even in keys], pa.int64()), pa.array([len(k) for k, _ in keys], pa.int64())],
-                names=["doc_id", "size", "point", "even", "sent"])
+                 pa.array(signed(np.array([point(s) for s in sets], U64))), pa.array(sent.sum(axis=1)),
+                 *(pa.array(spare[:, kind]) for kind in range(routing.KINDS))],
+                names=["doc_id", "size", "point", "sent", *spares])
 
-    measured = written(spark, texts.mapInArrow(measure, "doc_id long, size long, point long, even long, sent long"), "points")
+    measured = written(spark, texts.mapInArrow(
+        measure, f"doc_id long, size long, point long, sent long, {', '.join(f'{s} long' for s in spares)}"), "points")
     buckets = 1 + (measured.agg(F.sum("sent")).first()[0] or 0) // RANGE
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", TEXT):
-            keys = [routing.keys(s)[0] for part in slices(iter([batch]), "text")
-                    for s in shingle_sets(part.column("text"), words)]
-            docs = np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k in keys])
-            keys = np.concatenate(keys)
+            dealt = []
+            for part in slices(iter([batch]), "text"):
+                keys, owner, _, _ = routing.keys(list(shingle_sets(part.column("text"), words)))
+                dealt.append((keys, part.column("doc_id").to_numpy()[owner]))
+            keys, docs = map(np.concatenate, zip(*dealt))
             order = np.argsort(keys, kind="stable")
             keys, docs = keys[order], docs[order]
             first = np.concatenate(([True], keys[1:] != keys[:-1]))[:len(keys)]
             times = np.diff(np.append(np.flatnonzero(first), len(keys)))
-            # A very frequent shingle is answered here, and one mark tells the other tasks.
+            # A very frequent key is answered here, and one mark tells the other tasks.
             frequent = np.repeat(times >= FREQUENT, times)
             sent = first | ~frequent
             yield parcels(keys[sent], docs[sent], frequent[sent], buckets)
@@ -202,11 +240,11 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 5, perc
                                              names=["doc_id", "key", "times"])
 
     shared = by_range(texts.mapInArrow(deal, PARCEL)).mapInArrow(count, "doc_id long, key long, times long")
-    # Shingles of no other document are known to be lacking; the next ones, rarest first, must hold a common one.
+    # Keys of no other document are known to be lacking; the next ones, rarest first, must hold a common one.
     rarest = F.sort_array(F.collect_list(F.struct("times", "key")))
-    lacking = F.when(F.col("odd") == 1, F.col("size")).otherwise(F.col("even")) - F.size("keys")
-    most = F.floor(F.col("size") * (100 - percent) / 100) + 1 - lacking
-    meeting = written(spark, shared.groupBy("doc_id", F.col("key").bitwiseAND(1).alias("odd")).agg(rarest.alias("keys"))
+    most = F.size("keys") - F.element_at(F.array(*spares), F.col("kind") + 1)
+    kind = F.col("key").bitwiseAND(3).cast("int").alias("kind")
+    meeting = written(spark, shared.groupBy("doc_id", kind).agg(rarest.alias("keys"))
                       .join(measured, "doc_id").where(most > 0)
                       .select("point", F.explode(F.slice("keys", F.lit(1), most.cast("int"))).alias("key"))
                       .select("point", "key.key").distinct(), "meeting")

@@ -90,6 +90,36 @@ def test_families_join_exactly_by_pivots():
     assert len(set(zip(root, found))) == len(set(root)) == len(set(found))
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_linked_sets_always_meet_under_a_key(percent):
+    pick = np.random.default_rng(percent)
+    routing, links = metric_join.Routing(percent), 0
+    for size in np.exp(pick.uniform(0, 6, 3000)).astype(int):
+        changed = pick.integers(0, size * (100 - percent) // percent + 2)
+        removed = min(pick.integers(0, changed + 1), size - 1)
+        pool = pick.integers(0, 1 << 64, size + changed, dtype=np.uint64)
+        sets = [np.unique(pool[:size]), np.unique(pool[removed:size + changed - removed])]
+        shared = len(np.intersect1d(*sets))
+        if percent * (len(sets[0]) + len(sets[1]) - shared) <= 100 * shared < 100 * max(map(len, sets)):
+            keys, owner, sent, lack = routing.keys(sets)
+            assert np.bincount(owner, minlength=2).tolist() == sent.sum(axis=1).tolist()
+            first = [{k for kind in range(3) for k in np.sort(keys[(owner == i) & (keys % 4 == kind)])[:lack[i, kind] + 1]}
+                     for i in (0, 1)]
+            assert first[0] & first[1]
+            links += 1
+    assert links > 500
+
+
+def test_unrelated_documents_are_not_compared_when_all_their_shingles_are_common(spark, monkeypatch):
+    share_package(spark)
+    pick, tables, write = random.Random(8), {}, metric_join.written
+    monkeypatch.setattr(metric_join, "written", lambda s, rows, label: tables.setdefault(label, write(s, rows, label)))
+    texts = [" ".join(pick.choices("abcdefgh", k=150)) for _ in range(300)]
+    rows = metric_join.similar_documents(spark, frame(spark, [(i, t, "x") for i, t in enumerate([*texts, texts[7] + " a"])]), 3, 90)
+    assert {r.doc_id: r.component_id for r in rows.collect()} == {**{i: i for i in range(300)}, 300: 7}
+    assert tables["carriers"].count() < 30
+
+
 def test_repeated_passages_equal_brute_force(spark, docs):
     words = {i: (t or "").encode().split() for i, t, _ in docs}
     first = {}
