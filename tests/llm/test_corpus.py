@@ -120,6 +120,15 @@ def test_unrelated_documents_are_not_compared_when_all_their_shingles_are_common
     assert tables["carriers"].count() < 30
 
 
+def test_near_copies_are_dropped_without_comparing_unrelated_documents(spark, monkeypatch):
+    pick, tables, write = random.Random(9), {}, metric_join.written
+    monkeypatch.setattr(metric_join, "written", lambda s, rows, label: tables.setdefault(label, write(s, rows, label)))
+    texts = [" ".join(pick.choices("abcdefgh", k=600)) for _ in range(2000)]
+    docs = frame(spark, [(i, t, "x") for i, t in enumerate([*texts, texts[7] + " a"])])
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == set(range(2000))
+    assert tables["carriers"].count() < 100
+
+
 def test_repeated_passages_equal_brute_force(spark, docs):
     words = {i: (t or "").encode().split() for i, t, _ in docs}
     first = {}
