@@ -16,6 +16,11 @@ pivot, and also to any region that the triangle inequality cannot rule out,
 whose pivot is at most two thresholds further away. Regions are joined
 recursively and exactly. Points already connected need no further comparison,
 so groups of copies cost about one pass each instead of all their pairs.
+
+Versions of one text lie too close together for regions. They are described by
+what sets them apart from a centre, the shingles that most of them have. How far
+two points are from each other follows from their distances to the centre and
+from the differences they have in common, which are few.
 """
 
 from __future__ import annotations
@@ -34,6 +39,8 @@ from ledgerflow.llm.text import U64, mix, signed, slices, split_words, window_ha
 
 LEAF = 64
 PIVOTS = 8
+# Points of all regions together, as a multiple of the points dealt into them, up to which regions are used.
+OVERLAP = 1.5
 # Shingles and points that one task joins at a time; larger families are joined block by block.
 BLOCK_SHINGLES, BLOCK_POINTS = 1 << 20, 8192
 
@@ -128,29 +135,36 @@ class Family:
         """Shingles that each point shares with the pivot."""
         own = self.codes[self.starts[pivot]:self.starts[pivot] + self.sizes[pivot]]
         self.marks[own] = 1
-        if len(points) == len(self.sizes):
-            shared = np.add.reduceat(self.marks[self.codes], self.starts)
-        else:
-            sizes = self.sizes[points]
-            ends = np.cumsum(sizes)
-            at = np.arange(ends[-1]) + np.repeat(self.starts[points] - ends + sizes, sizes)
-            shared = np.add.reduceat(self.marks[self.codes[at]], ends - sizes)
+        codes, starts = self._codes(points)
+        shared = np.add.reduceat(self.marks[codes], starts)
         self.marks[own] = 0
         return shared
 
+    def _codes(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of the points one after the other, and where each point starts."""
+        if len(points) == len(self.sizes):
+            return self.codes, self.starts
+        sizes = self.sizes[points]
+        starts = np.cumsum(sizes) - sizes
+        return self.codes[np.arange(sizes.sum()) + np.repeat(self.starts[points] - starts, sizes)], starts
+
+    def _connect(self, point: int, points: np.ndarray, shared: np.ndarray, union: np.ndarray) -> None:
+        """Join the point with those of the points that are within the threshold."""
+        linked = np.unique(self.root[points[100 * shared >= self.percent * union]])
+        if len(linked) > 1 or (len(linked) and linked[0] != self.root[point]):
+            linked = np.union1d(linked, self.root[[point]])
+            self.root[np.isin(self.root, linked)] = linked[0]
+
     def distances(self, pivot: int, points: np.ndarray) -> np.ndarray:
         """Jaccard distances to the pivot; points within the threshold are joined with it."""
         shared = self._shared(pivot, points)
         union = self.sizes[points] + self.sizes[pivot] - shared
-        linked = np.unique(self.root[points[100 * shared >= self.percent * union]])
-        if len(linked) > 1 or (len(linked) and linked[0] != self.root[pivot]):
-            linked = np.union1d(linked, self.root[[pivot]])
-            self.root[np.isin(self.root, linked)] = linked[0]
+        self._connect(pivot, points, shared, union)
         return 1 - shared / union
 
-    def join(self, points: np.ndarray | None = None) -> np.ndarray:
+    def join(self) -> np.ndarray:
         """Connect all linked points; returns for each the first point of its component."""
-        pending = [np.arange(len(self.sizes)) if points is None else points]
+        pending = [np.arange(len(self.sizes))]
         reach = 2 * (100 - self.percent) / 100 + 1e-9
         while pending:
             points = pending.pop()
@@ -160,24 +174,50 @@ class Family:
                 near = far.min(axis=0)
                 rest = ~np.isin(points, pivots)
                 regions = [points[rest & (row - near <= reach)] for row in far]
-                if max(map(len, regions)) <= 0.7 * len(points):
+                # Regions that overlap much would repeat the work at every level.
+                if max(map(len, regions)) <= 0.7 * len(points) and sum(map(len, regions)) <= OVERLAP * len(points):
                     pending += [r for r in regions if len(r) > 1]
                     continue
                 points = points[rest]
-            self._join_directly(points)
+            self._join_by_differences(points)
         return self.root
 
-    def _join_directly(self, points: np.ndarray) -> None:
-        """Compare points one by one with the others; those of the largest component meet all others anyway."""
-        while len(points) > 1:
-            roots, members = np.unique(self.root[points], return_inverse=True)
-            if len(roots) == 1:
-                return
-            times = np.bincount(members)
-            at = int(np.argmin(times[members]))
-            pivot = points[at]
-            points = np.delete(points, at)
-            self.distances(pivot, points[self.root[points] != self.root[pivot]])
+    def _join_by_differences(self, points: np.ndarray) -> None:
+        """Compare each point with all others by their differences from the points' centre."""
+        if len(np.unique(self.root[points])) == 1:
+            return
+        count, sizes = len(points), self.sizes[points]
+        _, codes = np.unique(self._codes(points)[0], return_inverse=True)
+        owner = np.repeat(np.arange(count), sizes)
+        central = 2 * np.bincount(codes) > count
+        column = np.cumsum(central) - 1
+        inside = central[codes]
+        lacking = np.ones((count, int(central.sum())), bool)
+        lacking[owner[inside], column[codes[inside]]] = False
+        lacks, lacked = np.nonzero(lacking)
+        owner = np.concatenate((owner[~inside], lacks))
+        codes = np.concatenate((codes[~inside], np.flatnonzero(central)[lacked]))
+        differences = np.bincount(owner, minlength=count)
+
+        # Differences of a single point are in common with no other.
+        times = np.bincount(codes, minlength=len(central))
+        owner, codes = owner[times[codes] > 1], codes[times[codes] > 1]
+        having = owner[np.argsort(codes, kind="stable")]
+        ends = np.cumsum(np.where(times > 1, times, 0))
+        codes = codes[np.argsort(owner, kind="stable")]
+        last = np.cumsum(np.bincount(owner, minlength=count))
+
+        # All that are not connected with the innermost point are compared with every point.
+        order = np.argsort(differences, kind="stable")
+        for at in order:
+            if at != order[0] and self.root[points[at]] == self.root[points[order[0]]]:
+                continue
+            own = codes[last[at - 1] if at else 0:last[at]]
+            others = [having[end - n:end] for end, n in zip(ends[own].tolist(), times[own].tolist())]
+            common = np.bincount(np.concatenate(others), minlength=count) if others else 0
+            apart = differences + differences[at] - 2 * common
+            both = sizes + sizes[at]
+            self._connect(points[at], points, (both - apart) // 2, (both + apart) // 2)
 
 
 def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -90,6 +90,26 @@ def test_families_join_exactly_by_pivots():
     assert len(set(zip(root, found))) == len(set(root)) == len(set(found))
 
 
+def test_versions_of_one_text_are_linked_without_reading_all_their_shingles_for_each(monkeypatch):
+    pick, passes, shared = np.random.default_rng(4), [], metric_join.Family._shared
+    text = pick.integers(0, 1 << 40, 300).astype(np.uint64)
+    sets = []
+    for edits in pick.integers(0, 80, 400):
+        version = text.copy()
+        version[pick.integers(0, 300, edits)] = pick.integers(0, 1 << 40, edits)
+        sets.append(np.unique(version))
+    monkeypatch.setattr(metric_join.Family, "_shared", lambda *args: passes.append(1) or shared(*args))
+    root, contents = metric_join.Family(sets, 80).join(), [set(s.tolist()) for s in sets]
+    expected = list(range(len(sets)))
+    for i, a in enumerate(contents):
+        for j, b in enumerate(contents[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b) and expected[i] != expected[j]:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if e == high else e for e in expected]
+    assert root.tolist() == expected and 50 < len(set(expected)) < 350
+    assert len(passes) <= 2 * metric_join.PIVOTS
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90])
 def test_linked_sets_always_meet_under_a_key(percent):
     pick = np.random.default_rng(percent)
