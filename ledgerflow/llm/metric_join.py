@@ -288,9 +288,11 @@ def similar_documents(spark: SparkSession, docs: DataFrame, words: int = 5, perc
                       .join(measured, "doc_id").where(most > 0)
                       .select("point", F.explode(F.slice("keys", F.lit(1), most.cast("int"))).alias("key"))
                       .select("point", "key.key").distinct(), "meeting")
-    lowest = meeting.groupBy("key").agg(F.min("point").alias("lowest"))
-    families = connected_components(spark, meeting.join(lowest, "key").where("point <> lowest")
-                                    .select(F.col("point").alias("a"), F.col("lowest").alias("b")))
+    lowest = meeting.groupBy("key").agg(F.min("point").alias("lowest"), F.count("*").alias("points")).where("points > 1")
+    # A point meets the lowest one under each of its keys. Tied to the least of these, they need few edges.
+    met = meeting.join(lowest, "key").groupBy("point").agg(F.collect_set("lowest").alias("met"))
+    families = connected_components(spark, met.select(
+        F.explode(F.array_union("met", F.array("point"))).alias("a"), F.array_min("met").alias("b")))
 
     carriers = written(spark, measured.where("size > 0").groupBy("point").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size")).join(

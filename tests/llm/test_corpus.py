@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from ledgerflow.llm import exact_dedup, language_id, line_labels, metric_join, packing, phrase_dedup, pieces, secret_grammar
+from ledgerflow.llm import (
+    components, exact_dedup, language_id, line_labels, metric_join, packing, phrase_dedup, pieces, secret_grammar)
 from ledgerflow.llm.main_text import main_text
 from ledgerflow.llm.tables import share_package
 
@@ -149,6 +150,31 @@ def test_near_copies_are_dropped_without_comparing_unrelated_documents(spark, mo
     assert tables["carriers"].count() < 100
 
 
+def test_versions_of_one_text_need_few_edges_to_meet(spark, monkeypatch):
+    pick, graphs, connect = random.Random(11), [], metric_join.connected_components
+    monkeypatch.setattr(metric_join, "connected_components", lambda s, edges: graphs.append(edges) or connect(s, edges))
+    text, rows = [f"w{i}" for i in range(300)], []
+    for i in range(300):
+        version = list(text)
+        for at in pick.sample(range(300), 12):
+            version[at] = f"v{pick.randrange(40)}"
+        rows.append((i, " ".join(version), "x"))
+    metric_join.similar_documents(spark, frame(spark, rows), 5, 80)
+    assert graphs[0].where("a <> b").distinct().count() <= 4 * len(rows)
+
+
+def test_components_of_chains_and_stars(spark):
+    pick = random.Random(12)
+    names = pick.sample(range(-10 ** 12, 10 ** 12), 400)
+    chain = [(i, i + 1) for i in range(200)]
+    star = [(names[0], name) for name in names[1:200]]
+    loose = [(names[i], names[i + 1]) for i in range(200, 399)]
+    found = components.connected_components(spark, spark.createDataFrame([*chain, *star, *loose, (5, 5)], "a long, b long"))
+    assert dict(map(tuple, found.collect())) == {
+        **dict.fromkeys(range(201), 0), **dict.fromkeys(names[:200], min(names[:200])),
+        **dict.fromkeys(names[200:], min(names[200:]))}
+
+
 def test_repeated_passages_equal_brute_force(spark, docs):
     words = {i: (t or "").encode().split() for i, t, _ in docs}
     first = {}
