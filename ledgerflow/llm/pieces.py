@@ -3,9 +3,10 @@
 The model file is parsed here and rebuilt: its normaliser, the metaspace mark
 for blanks, its piece scores as unigram weights or merge ranks, and the byte
 pieces for characters without a piece. Texts are cut before blanks, which no
-piece crosses, so each distinct word is encoded once per batch, several threads
-at a time. The first text of each batch is also encoded by the original
-library, and any difference stops the job.
+piece crosses, so each distinct word is encoded once per batch. Words are
+encoded on the thread of their task: Spark already keeps every core busy, and a
+pool of threads takes about twice the processor time. The first text of each
+batch is also encoded by the original library, and any difference stops the job.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ class Codec:
     """Encoder and decoder with the ids of a SentencePiece model file."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, models
+        from tokenizers import models
         with open(path, "rb") as file:
             raw = file.read()
         self.path = path
@@ -79,11 +80,10 @@ class Codec:
             merges = [(scores[i], i, usable[n[:cut]], usable[n[cut:]], n[:cut], n[cut:]) for n, i in usable.items()
                       for cut in range(1, len(n)) if n[:cut] in usable and n[cut:] in usable]
             merges.sort(key=lambda m: (-m[0], m[1], m[2], m[3]))
-            model = models.BPE(ids, [m[4:] for m in merges], unk_token=self.names[unknown], fuse_unk=True,
-                               byte_fallback=byte_fallback)
+            self.model = models.BPE(ids, [m[4:] for m in merges], unk_token=self.names[unknown], fuse_unk=True,
+                                    byte_fallback=byte_fallback)
         else:
-            model = models.Unigram(list(zip(self.names, scores)), unknown, byte_fallback)
-        self.tokenizer = Tokenizer(model)
+            self.model = models.Unigram(list(zip(self.names, scores)), unknown, byte_fallback)
         self.crossed = any(re.search(f"[^{BLANK}]{BLANK}", n) for n, k in zip(self.names, kinds) if k in (NORMAL, USER))
         self.words = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
         self.known: dict[str, np.ndarray] = {}
@@ -105,9 +105,8 @@ class Codec:
         split = [[t] if self.crossed and t else self.words.findall(t) for t in map(self.normalize, texts)]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set(chain.from_iterable(split)) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        for word in set(chain.from_iterable(split)) - self.known.keys():
+            self.known[word] = np.array([piece.id for piece in self.model.tokenize(word)], "<u4").tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
 
     def decode(self, ids: np.ndarray) -> str:

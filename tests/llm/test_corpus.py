@@ -6,6 +6,7 @@ import collections
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -217,6 +218,15 @@ def test_pieces_equal_the_original_library_and_decode_back():
         assert codec.decode(codec.encode([text])[0]) == text
 
 
+def test_pieces_are_found_on_the_thread_of_the_task():
+    codec = pieces.Codec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [" ".join(f"word{i}x{j}" for j in range(100)) for i in range(200)]
+    process, thread = time.process_time(), time.thread_time()
+    codec.encode(texts)
+    process, thread = time.process_time() - process, time.thread_time() - thread
+    assert thread > 0.7 * process
+
+
 def test_secrets_and_their_redaction(spark):
     share_package(spark)
     key, code = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
