ingest_completeness_audit: ingestion reads and decodes each batch once

Symptom: Topic ingestion, which the audit runs for all three topics, read each batch a second time to find its highest offsets, and from the second batch on it also decoded the batch again.
Evidence: Stages that only took a maximum read all shuffled payloads again; and because the cached rows depended on the offset files below the table's path, Spark dropped them as soon as the table was written.
Fix: The highest offsets now come from the rows already decoded, which keep empty records for this, and the earlier offsets (one row per topic partition) are held as local rows instead of a file scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 609 -> 738 s, shuffle 0.69 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.40 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 2645 -> 2216 s, shuffle 4.29 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 21.67 -> 8.47 GB, longest task 83 -> 64 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 828 -> 724 s, shuffle 0.69 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.40 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -44,6 +44,7 @@ ENTITY_FIELDS = {"products": PRODUCT_FIELDS, "orders": ORDER_FIELDS, "order_item
 ENTITY_TOPICS = {"products": PRODUCTS_TOPIC, "orders": ORDERS_TOPIC, "order_items": ITEMS_TOPIC}
 
 REASONS = ["malformed_json", "bad_id", "bad_timestamp"]
+EMPTY = "empty"
 EMPTY_OBJECT = r"^\s*\{\s*\}\s*$"
 OBJECT_START = r"^\s*\{"
 
@@ -136,18 +137,21 @@ def reject_reason(obj: Column, rid: Column, created: Column, updated: Column) ->
             .when(created.isNull() | updated.isNull(), F.lit("bad_timestamp")))
 
 
-def decode(messages: DataFrame, entity: str, item_defaults: Column | None = None) -> DataFrame:
+def decode(messages: DataFrame, entity: str, item_defaults: Column | None = None,
+           keep_empty: bool = False) -> DataFrame:
     """Decode records of ``entity`` ('products', 'orders' or 'order_items').
 
     Returns every non-skipped record with its typed row fields, ``op``, record
     identity, ``kafka_ts``, ``payload`` and ``reason`` (NULL when accepted).
     With ``item_defaults`` (a timestamp), the operational table defaults apply
     instead: an absent quantity is 1 (JSON null stays NULL) and absent times
-    take that timestamp.
+    take that timestamp. With ``keep_empty``, skipped records stay, with the
+    reason ``EMPTY``.
     """
     fields = ENTITY_FIELDS[entity]
-    df = with_image(messages).filter(~F.col("_skip"))
-    staged = df.select(*messages.columns, "op", "_env", "_object",
+    df = with_image(messages)
+    df = df if keep_empty else df.filter(~F.col("_skip"))
+    staged = df.select(*messages.columns, "op", "_env", "_object", "_skip",
                        *field_parts(fields, F.col("_img"), presence=item_defaults is not None))
     env = F.col("_env")
     values = {f: field_value(f, env) for f in fields}
@@ -160,6 +164,8 @@ def decode(messages: DataFrame, entity: str, item_defaults: Column | None = None
                                   .otherwise(values["quantity"]))
     typed = computed_once(staged, values)
     reason = reject_reason(F.col("_object"), F.col("id"), F.col("created_at"), F.col("updated_at"))
+    if keep_empty:
+        reason = F.when(F.col("_skip"), F.lit(EMPTY)).otherwise(reason)
     return typed.select(*messages.columns, "op", *fields, reason.alias("reason"))
 
 

@@ -19,6 +19,7 @@ from ledgerflow.sinks.tables import write_batch
 from ledgerflow.sources.tables import read_if_written
 from ledgerflow.streaming.runner import foreach_batch, start
 
+PARTITION = ["topic", "kafka_partition"]
 OFFSETS = "_offsets"
 OFFSETS_DDL = "topic string, kafka_partition int, stored long, batch_id long"
 
@@ -28,39 +29,44 @@ def ingest_columns(entity: str) -> list[str]:
     return [*ch.ENTITY_FIELDS[entity], "kafka_timestamp", "op", "kafka_partition", "kafka_offset"]
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, entity: str, table_path: str,
+def ingest_batch(batch: DataFrame, before: DataFrame, batch_id: int, entity: str, table_path: str,
                  dead_letter_path: str) -> None:
-    """Decode one micro-batch once; write accepted rows and dead letters to its partition."""
-    decoded = ch.decode(batch, entity).withColumn(
+    """Decode one micro-batch once; write accepted rows and dead letters to its partition,
+    then the highest offsets, given those ``before`` the batch."""
+    # Empty records are kept for their offsets, so that the batch need not be read again for these.
+    decoded = ch.decode(batch, entity, keep_empty=True).withColumn(
         "kafka_timestamp", F.current_timestamp()).persist()
     try:
         # Copies within the batch decode to identical rows and are removed here.
         write_batch(ch.accepted(decoded).select(*ingest_columns(entity)).distinct(), table_path,
                     batch_id, sort_by=["id"])
-        write_batch(ch.rejected(decoded).distinct(), dead_letter_path, batch_id)
+        write_batch(ch.rejected(decoded).filter(F.col("reason") != ch.EMPTY).distinct(), dead_letter_path, batch_id)
+        after = before.unionByName(decoded.select(*PARTITION, F.col("kafka_offset").alias("stored"))).groupBy(
+            *PARTITION).agg(F.max("stored").alias("stored"), F.lit(int(batch_id)).cast("long").alias("batch_id"))
+        # Two slots in turn: a replayed batch still finds what was stored before it.
+        after.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/{OFFSETS}/slot={batch_id % 2}")
     finally:
         decoded.unpersist()
 
 
 def stored_offsets(spark: SparkSession, table_path: str, batch_id: int) -> DataFrame:
-    """(topic, kafka_partition, stored): the highest offsets stored before the batch."""
+    """(topic, kafka_partition, stored): the highest offsets stored before the batch.
+
+    These few rows are held locally: Spark drops cached results that read files below
+    a path it writes to, and would decode the batch again after the table's write.
+    """
     marks = read_if_written(spark, f"{table_path}/{OFFSETS}/slot={(batch_id + 1) % 2}", OFFSETS_DDL)
-    marks = spark.createDataFrame([], OFFSETS_DDL) if marks is None else marks
-    return marks.filter(F.col("batch_id") < batch_id).drop("batch_id")
+    marks = spark.createDataFrame([], OFFSETS_DDL).limit(0) if marks is None else marks
+    return spark.createDataFrame(marks.filter(F.col("batch_id") < batch_id).drop("batch_id").toArrow())
 
 
 def start_ingest(stream: DataFrame, entity: str, table_path: str, dead_letter_path: str,
                  checkpoint: str, once: bool = False) -> StreamingQuery:
     """Start ingesting ``entity``'s topic from ``stream`` into ``table_path``."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark, partition = batch.sparkSession, ["topic", "kafka_partition"]
-        before = stored_offsets(spark, table_path, batch_id)
-        new = batch.join(F.broadcast(before), partition, "left").filter(
+        before = stored_offsets(batch.sparkSession, table_path, batch_id)
+        new = batch.join(F.broadcast(before), PARTITION, "left").filter(
             "stored IS NULL OR kafka_offset > stored").select(batch.columns)
-        after = before.unionByName(new.groupBy(*partition).agg(F.max("kafka_offset").alias("stored"))) \
-            .groupBy(*partition).agg(F.max("stored").alias("stored"), F.lit(int(batch_id)).cast("long").alias("batch_id"))
-        ingest_batch(new, batch_id, entity, table_path, dead_letter_path)
-        # Two slots in turn: a replayed batch still finds what was stored before it.
-        after.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/{OFFSETS}/slot={batch_id % 2}")
+        ingest_batch(new, before, batch_id, entity, table_path, dead_letter_path)
 
     return start(foreach_batch(ch.topic_records(stream, entity), each), checkpoint, once=once)

@@ -44,6 +44,40 @@ def test_a_lagging_partition_and_a_redelivered_copy_are_stored_exactly_once(spar
     assert got == [(0, o) for o in range(4)] + [(1, o) for o in range(5)]
 
 
+def test_each_batch_is_read_once_and_its_highest_offsets_are_kept(spark, tmp_path):
+    """Accepted, rejected and empty records, some of them twice; empty ones come last in both partitions."""
+    source = tmp_path / "in"
+    source.mkdir()
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def odd(partition, offset, payload):
+        return (*record(partition, offset, 3)[:5], payload)
+
+    def positions(path):
+        return sorted((r.kafka_partition, r.kafka_offset) for r in read_batches(spark, str(tmp_path / path)).collect())
+
+    first = [record(0, 0, 2), record(0, 0, 2), odd(0, 1, "{broken"), odd(0, 1, "{broken"), odd(0, 2, None),
+             record(1, 0, 2), odd(1, 1, '{"id": null}'), odd(1, 2, " { } ")]
+    second = [odd(0, 2, None), record(0, 3, 4), odd(1, 1, '{"id": null}'), odd(2, 0, "{}")]
+    marks = []
+    for number, part in enumerate([first, second]):
+        landed(spark, part).coalesce(1).write.parquet(str(source / f"part{number}"))
+        stream = read_topic_stream(spark, f"{source}/*")
+        run_to_end(ingest.start_ingest(stream.mapInArrow(counted, stream.schema), "order_items",
+                                       str(tmp_path / "table"), str(tmp_path / "dead"), str(tmp_path / "checkpoint"), once=True))
+        marks.append(sorted(tuple(r) for r in ingest.stored_offsets(spark, str(tmp_path / "table"), number + 1).collect()))
+    assert positions("table") == [(0, 0), (0, 3), (1, 0)]
+    assert positions("dead") == [(0, 1), (1, 1)]
+    assert marks == [[(ITEMS_TOPIC, 0, 2), (ITEMS_TOPIC, 1, 2)],
+                     [(ITEMS_TOPIC, 0, 3), (ITEMS_TOPIC, 1, 2), (ITEMS_TOPIC, 2, 0)]]
+    assert seen.value == len(first) + len(second)
+
+
 def test_deleted_items_stay_deleted_after_compaction(spark, tmp_path):
     root = os.fspath(tmp_path / "state")
     for batch, change in enumerate([record(0, 0, 1, item=7), record(0, 1, 2, "d", item=7), record(0, 0, 1, item=7)]):
