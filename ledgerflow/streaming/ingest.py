ingest_completeness_audit: ingestion carries only columns that it stores

Symptom: Topic ingestion, which the audit runs for all three topics, shuffled message keys and arrival times and cached every payload, although its tables store none of these for accepted records.
Evidence: The streams' shuffles held all six columns of the landed records, and the cached rows of each batch held them again beside the decoded fields.
Fix: Keys and arrival times are dropped before the shuffle, so the scan skips them too, and payloads are cached only for records that are not stored as rows, as dead letters need them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 609 -> 738 s, shuffle 0.69 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.40 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 2645 -> 2216 s, shuffle 4.29 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 21.67 -> 8.47 GB, longest task 83 -> 64 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 828 -> 724 s, shuffle 0.69 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.40 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -34,8 +34,10 @@ def ingest_batch(batch: DataFrame, before: DataFrame, batch_id: int, entity: str
     """Decode one micro-batch once; write accepted rows and dead letters to its partition,
     then the highest offsets, given those ``before`` the batch."""
     # Empty records are kept for their offsets, so that the batch need not be read again for these.
-    decoded = ch.decode(batch, entity, keep_empty=True).withColumn(
-        "kafka_timestamp", F.current_timestamp()).persist()
+    # Only dead letters store the payload, so that of other records is not cached.
+    decoded = ch.decode(batch, entity, keep_empty=True).withColumns({
+        "kafka_timestamp": F.current_timestamp(),
+        "payload": F.when(F.col("reason").isNotNull(), F.col("payload"))}).persist()
     try:
         # Copies within the batch decode to identical rows and are removed here.
         write_batch(ch.accepted(decoded).select(*ingest_columns(entity)).distinct(), table_path,
@@ -69,4 +71,6 @@ def start_ingest(stream: DataFrame, entity: str, table_path: str, dead_letter_pa
             "stored IS NULL OR kafka_offset > stored").select(batch.columns)
         ingest_batch(new, before, batch_id, entity, table_path, dead_letter_path)
 
-    return start(foreach_batch(ch.topic_records(stream, entity), each), checkpoint, once=once)
+    # Message keys and arrival times are stored nowhere, so they are not read either.
+    records = ch.topic_records(stream, entity).select(*ch.RECORD_KEY, "payload")
+    return start(foreach_batch(records, each), checkpoint, once=once)

@@ -78,6 +78,26 @@ def test_each_batch_is_read_once_and_its_highest_offsets_are_kept(spark, tmp_pat
     assert seen.value == len(first) + len(second)
 
 
+def test_columns_that_are_stored_nowhere_are_not_read(spark, tmp_path):
+    source = tmp_path / "in"
+    source.mkdir()
+    landed(spark, [record(0, 0, 2), (*record(0, 1, 2)[:5], "{broken")]).coalesce(1).write.parquet(str(source / "part0"))
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    stream = read_topic_stream(spark, f"{source}/*").withColumn("msg_key", counted("msg_key")).withColumn(
+        "kafka_ts", counted(F.col("kafka_ts").cast("string")).cast("timestamp"))
+    run_to_end(ingest.start_ingest(stream, "order_items", str(tmp_path / "table"), str(tmp_path / "dead"),
+                                   str(tmp_path / "checkpoint"), once=True))
+    assert [r.kafka_offset for r in read_batches(spark, str(tmp_path / "table")).collect()] == [0]
+    assert [(r.kafka_offset, r.payload) for r in read_batches(spark, str(tmp_path / "dead")).collect()] == [(1, "{broken")]
+    assert read.value == 0
+
+
 def test_deleted_items_stay_deleted_after_compaction(spark, tmp_path):
     root = os.fspath(tmp_path / "state")
     for batch, change in enumerate([record(0, 0, 1, item=7), record(0, 1, 2, "d", item=7), record(0, 0, 1, item=7)]):
